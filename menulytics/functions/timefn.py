@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 # Zoneless wire text with unpadded fields, e.g. 2024-05-3 19:5:7. A 'Z' is
 # appended before parsing so the text is read as UTC whatever the session zone.
 PLAIN_TIME_PATTERN = "y-M-d H:m:sX"
-# ISO-8601 text with an explicit offset, e.g. 2024-05-03T21:05:07+02:00.
+PLAIN_TIME_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+# ISO-8601 text with an explicit offset, e.g. 2024-05-03T21:05:07+02:00 or
+# 2024-05-03T19:05:07.250Z.
 OFFSET_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+OFFSET_TIME_SHAPE = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?([+-][0-9]{2}:[0-9]{2}|Z)$"
+)
 # How the app writes event time on the wire: month and hour two digits;
 # day, minute and second unpadded.
 WIRE_TIME_PATTERN = "yyyy-MM-d HH:m:s"
@@ -66,19 +71,30 @@ def parse_event_time(text: Column) -> Column:
     UTC; ISO text with an offset is that instant. Anything else, including a
     date past month end such as June 31, gives null.
     """
-    plain = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(PLAIN_TIME_PATTERN))
-    zoned = F.try_to_timestamp(text, F.lit(OFFSET_TIME_PATTERN))
-    return F.coalesce(plain, zoned)
+    return F.coalesce(_plain(text), _zoned(text))
+
+
+def _plain(text: Column) -> Column:
+    return F.when(
+        text.rlike(PLAIN_TIME_SHAPE),
+        F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(PLAIN_TIME_PATTERN)),
+    )
+
+
+def _zoned(text: Column) -> Column:
+    return F.when(
+        text.rlike(OFFSET_TIME_SHAPE), F.try_to_timestamp(text, F.lit(OFFSET_TIME_PATTERN))
+    )
 
 
 def plain_time_ok(text: Column) -> Column:
     """True when ``text`` is a valid zoneless wire time."""
-    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(PLAIN_TIME_PATTERN)).isNotNull()
+    return _plain(text).isNotNull()
 
 
 def offset_time_ok(text: Column) -> Column:
     """True when ``text`` is a valid ISO time with an explicit offset."""
-    return F.try_to_timestamp(text, F.lit(OFFSET_TIME_PATTERN)).isNotNull()
+    return _zoned(text).isNotNull()
 
 
 def wire_time_text(ts: Column | str) -> Column:

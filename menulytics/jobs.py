@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from menulytics.plans import report
+from menulytics.operators import records
+from menulytics.plans import quality, report
 from menulytics.sources import tables
 
 
@@ -137,3 +138,42 @@ def login_order_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def average_monthly_signups(spark: SparkSession, root: str) -> DataFrame:
     return report.average_monthly_signups(_events(spark, root))
+
+
+# ---------------------------------------------------------------- topic audits
+
+
+def _records(spark: SparkSession, root: str) -> DataFrame:
+    return tables.topic_records(spark, root)
+
+
+def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quarantine(_records(spark, root))
+
+
+def dedupe_replayed_records(spark: SparkSession, root: str) -> DataFrame:
+    return records.dedupe_replayed_records(_records(spark, root))
+
+
+def retry_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return records.find_retries(_records(spark, root))
+
+
+def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.ingest_reconciliation(_records(spark, root))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_arrival_report(_records(spark, root))
+
+
+def event_time_quality(spark: SparkSession, root: str) -> DataFrame:
+    return quality.event_time_quality(_records(spark, root))
+
+
+def uid_quality(spark: SparkSession, root: str) -> DataFrame:
+    return quality.uid_quality(_events(spark, root), _orders(spark, root))
+
+
+def events_by_client(spark: SparkSession, root: str) -> DataFrame:
+    return quality.events_by_client(_events(spark, root), _orders(spark, root))
