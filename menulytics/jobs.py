@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from menulytics import schemas
 from menulytics.operators import records
 from menulytics.plans import quality, report
-from menulytics.sources import tables
+from menulytics.session import run_dir
+from menulytics.sources import tables, topic
+from menulytics.streaming import ingest
+from menulytics.streaming.ingest import BOUNDED_TRIGGER, IngestLayout
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -177,3 +181,81 @@ def uid_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def events_by_client(spark: SparkSession, root: str) -> DataFrame:
     return quality.events_by_client(_events(spark, root), _orders(spark, root))
+
+
+# ---------------------------------------------------------------- ingest
+
+
+def topic_stream(spark: SparkSession, root: str, **options) -> DataFrame:
+    """The stored topic records under ``root`` as a streaming source."""
+    return topic.read_topic_stream(spark, root, file_glob="topic_records.parquet", **options)
+
+
+def _read_landed(spark: SparkSession, path: str, schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
+
+
+def _target_counts(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    parts = [
+        _read_landed(spark, layout.orders, schemas.APP_ORDERS).select(F.lit("orders").alias("target")),
+        _read_landed(spark, layout.events, schemas.APP_EVENTS).select(F.lit("events").alias("target")),
+        _read_landed(spark, layout.quarantine, schemas.QUARANTINE).select(F.lit("rejected").alias("target")),
+    ]
+    targets = spark.createDataFrame([("orders",), ("events",), ("rejected",)], "target string")
+    landed = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    counts = landed.groupBy("target").agg(F.count(F.lit(1)).alias("cnt"))
+    return targets.join(counts, "target", "left").select(
+        "target", F.coalesce(F.col("cnt"), F.lit(0)).alias("cnt")
+    )
+
+
+def ingest_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the topic into a new orders table (rejects quarantined) and
+    return the landed rows."""
+    layout = IngestLayout(run_dir(spark, "ingest_orders"))
+    queries = ingest.ingest_orders(
+        topic_stream(spark, root),
+        layout.orders,
+        layout.checkpoint("orders"),
+        BOUNDED_TRIGGER,
+        on_bad="quarantine",
+        quarantine_path=layout.quarantine,
+        quarantine_checkpoint=layout.checkpoint("quarantine"),
+    )
+    ingest.await_all(queries)
+    return _read_landed(spark, layout.orders, schemas.APP_ORDERS)
+
+
+def ingest_events(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the topic into a new events table (rejects quarantined) and
+    return the landed rows."""
+    layout = IngestLayout(run_dir(spark, "ingest_events"))
+    queries = ingest.ingest_events(
+        topic_stream(spark, root),
+        layout.events,
+        layout.checkpoint("events"),
+        BOUNDED_TRIGGER,
+        on_bad="quarantine",
+        quarantine_path=layout.quarantine,
+        quarantine_checkpoint=layout.checkpoint("quarantine"),
+    )
+    ingest.await_all(queries)
+    return _read_landed(spark, layout.events, schemas.APP_EVENTS)
+
+
+def ingest_all(spark: SparkSession, root: str) -> DataFrame:
+    """Fan the topic out to orders, events and quarantine; rows per target."""
+    layout = IngestLayout(run_dir(spark, "ingest_all"))
+    ingest.await_all(ingest.ingest_all(topic_stream(spark, root), layout.root, BOUNDED_TRIGGER))
+    return _target_counts(spark, layout)
+
+
+def resume_ingest(spark: SparkSession, root: str, restarts: int = 2) -> DataFrame:
+    """Run the fan-out ingest, then restart it on the same checkpoints; the
+    restarts find every record already landed and add nothing."""
+    layout = IngestLayout(run_dir(spark, "resume_ingest"))
+    for _ in range(1 + restarts):
+        ingest.await_all(ingest.ingest_all(topic_stream(spark, root), layout.root, BOUNDED_TRIGGER))
+    return _target_counts(spark, layout)

@@ -52,7 +52,7 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/menulytics/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -61,13 +61,13 @@ def _fs_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS, object store)."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = fs_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty when it is absent."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = fs_path(spark, path)
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
@@ -75,13 +75,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def total_bytes(spark: SparkSession, path: str) -> int:
     """Total size in bytes of the files under ``path``."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = fs_path(spark, path)
     return int(fs.getContentSummary(hpath).getLength())
 
 
 def data_file_count(spark: SparkSession, path: str) -> int:
     """Number of data files under ``path``, not counting hidden or marker files."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = fs_path(spark, path)
     it = fs.listFiles(hpath, True)
     n = 0
     while it.hasNext():
