@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from menulytics import schemas
-from menulytics.operators import records
+from menulytics.operators import records, requests
 from menulytics.plans import quality, report
 from menulytics.session import run_dir
 from menulytics.sources import tables, topic
@@ -259,3 +259,51 @@ def resume_ingest(spark: SparkSession, root: str, restarts: int = 2) -> DataFram
     for _ in range(1 + restarts):
         ingest.await_all(ingest.ingest_all(topic_stream(spark, root), layout.root, BOUNDED_TRIGGER))
     return _target_counts(spark, layout)
+
+
+# ---------------------------------------------------------------- request log
+
+
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    return tables.http_requests(spark, root)
+
+
+def _routes(spark: SparkSession, root: str) -> DataFrame:
+    return tables.route_map(spark, root)
+
+
+def parse_query_arguments(spark: SparkSession, root: str) -> DataFrame:
+    return requests.parse_query_arguments(_requests(spark, root))
+
+
+def requests_to_events(spark: SparkSession, root: str) -> DataFrame:
+    return requests.requests_to_events(_requests(spark, root), _routes(spark, root))
+
+
+def unroutable_requests(spark: SparkSession, root: str) -> DataFrame:
+    return requests.unroutable_requests(_requests(spark, root), _routes(spark, root))
+
+
+def assign_user_ids(spark: SparkSession, root: str) -> DataFrame:
+    return requests.assign_user_ids(_requests(spark, root), _routes(spark, root))
+
+
+def merge_headers(spark: SparkSession, root: str) -> DataFrame:
+    return requests.merge_headers(_requests(spark, root), _routes(spark, root))
+
+
+def publish_requests(spark: SparkSession, root: str) -> DataFrame:
+    return requests.encode_events(_requests(spark, root), _routes(spark, root))
+
+
+def requests_to_landed_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Request log -> JSON records on a file topic -> fan-out ingest into
+    the events and orders tables (and quarantine); rows per target."""
+    work = run_dir(spark, "requests_to_landed_tables")
+    topic_path = f"{work}/topic"
+    records = topic.as_envelope(requests.encode_events(_requests(spark, root), _routes(spark, root)))
+    topic.publish(records, topic_path)
+    layout = IngestLayout(f"{work}/landed")
+    stream = topic.read_topic_stream(spark, topic_path)
+    ingest.await_all(ingest.ingest_all(stream, layout.root, BOUNDED_TRIGGER))
+    return _target_counts(spark, layout)
