@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from menulytics import schemas
 from menulytics.operators import records, requests
-from menulytics.plans import quality, report
+from menulytics.plans import approximate, quality, report, users
 from menulytics.session import run_dir
 from menulytics.sources import tables, topic
 from menulytics.streaming import ingest
@@ -307,3 +307,53 @@ def requests_to_landed_tables(spark: SparkSession, root: str) -> DataFrame:
     stream = topic.read_topic_stream(spark, topic_path)
     ingest.await_all(ingest.ingest_all(stream, layout.root, BOUNDED_TRIGGER))
     return _target_counts(spark, layout)
+
+
+# ---------------------------------------------------------------- users
+
+
+def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    return users.user_activity_summary(_events(spark, root), _orders(spark, root))
+
+
+def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return users.daily_active_users(_events(spark, root), _orders(spark, root))
+
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return users.user_sessions(_events(spark, root), _orders(spark, root))
+
+
+def distinct_user_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return users.distinct_user_conversion(_events(spark, root), _orders(spark, root))
+
+
+def searchers_without_orders(spark: SparkSession, root: str) -> DataFrame:
+    return users.searchers_without_orders(_events(spark, root), _orders(spark, root))
+
+
+def idle_logins(spark: SparkSession, root: str) -> DataFrame:
+    return users.idle_logins(_events(spark, root), _orders(spark, root))
+
+
+def weekly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return users.weekly_retention_cohorts(_events(spark, root), _orders(spark, root))
+
+
+def time_to_first_order(spark: SparkSession, root: str) -> DataFrame:
+    return users.time_to_first_order(_events(spark, root), _orders(spark, root))
+
+
+# ---------------------------------------------------------------- approximate
+
+
+def approx_distinct_buyers_by_menu(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_distinct_buyers_by_menu(_orders(spark, root))
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_price_quantiles(_orders(spark, root))
+
+
+def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_daily_active_users(_events(spark, root), _orders(spark, root))
