@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from menulytics import schemas
-from menulytics.operators import records, requests
+from menulytics.operators import maintenance, records, requests
 from menulytics.plans import approximate, quality, report, users
 from menulytics.session import run_dir
-from menulytics.sources import tables, topic
+from menulytics.sources import catalog, export, tables, topic
 from menulytics.streaming import ingest
 from menulytics.streaming.ingest import BOUNDED_TRIGGER, IngestLayout
 
@@ -357,3 +357,110 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     return approximate.approx_daily_active_users(_events(spark, root), _orders(spark, root))
+
+
+# ---------------------------------------------------------------- catalog and files
+
+
+def _landed_locations(root: str) -> dict[str, str]:
+    return {name: tables.table_path(root, name) for name in catalog.LANDED_TABLES}
+
+
+def _registered_session(spark: SparkSession, root: str) -> SparkSession:
+    """A new session (own current database and temporary views) whose
+    current database is new and holds the landed tables."""
+    import uuid
+
+    session = spark.newSession()
+    name = f"menu_app_{uuid.uuid4().hex[:12]}"
+    catalog.use_database(session, name, f"{run_dir(spark, 'catalog')}/{name}.db")
+    catalog.register_landed_tables(session, _landed_locations(root))
+    return session
+
+
+def register_landed_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Register both landed tables; rows and filled user agents read back
+    through the catalog."""
+    from pyspark.sql import functions as F
+
+    session = _registered_session(spark, root)
+    parts = [
+        catalog.read_table(session, name).agg(
+            F.lit(name).alias("table_name"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.count("user_agent").alias("user_agent_filled"),
+        )
+        for name in catalog.LANDED_TABLES
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def describe_landed_tables(spark: SparkSession, root: str) -> DataFrame:
+    session = _registered_session(spark, root)
+    parts = [catalog.describe_table(session, name) for name in catalog.LANDED_TABLES]
+    return parts[0].unionByName(parts[1])
+
+
+def list_tables(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.list_tables(_registered_session(spark, root))
+
+
+ADHOC_SQL = """
+SELECT s.description AS menu_search, s.cnt AS count_searches, o.cnt AS count_orders,
+       round(CAST(o.cnt AS DOUBLE) / s.cnt, 3) AS order_ratio
+FROM (SELECT description, count(uid) AS cnt FROM app_events WHERE event_type = 'menu_search' GROUP BY description) s
+JOIN (SELECT description, count(uid) AS cnt FROM app_orders GROUP BY description) o
+  ON s.description = o.description
+"""
+
+
+def adhoc_sql_views(spark: SparkSession, root: str, sql: str = ADHOC_SQL) -> DataFrame:
+    """Name the landed tables as views in a new session and run ``sql``."""
+    session = spark.newSession()
+    return catalog.query_views(
+        session, sql, app_events=_events(session, root), app_orders=_orders(session, root)
+    )
+
+
+def export_orders_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the orders table to CSV and read the export back."""
+    path = f"{run_dir(spark, 'export_orders_csv')}/app_orders_csv"
+    export.export_csv(_orders(spark, root), path)
+    return export.read_csv_export(spark, path, schemas.APP_ORDERS)
+
+
+def compact_landed_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite both landed tables into fewer, larger files; rows before and
+    after."""
+    from pyspark.sql import functions as F
+
+    work = run_dir(spark, "compact_landed_tables")
+    parts = []
+    for name, schema in catalog.LANDED_TABLES.items():
+        source = tables.table_path(root, name)
+        target = f"{work}/{name}"
+        maintenance.compact(spark, source, target, schema)
+        before = spark.read.schema(schema).parquet(source).agg(F.count(F.lit(1)).alias("rows_before"))
+        after = spark.read.schema(schema).parquet(target).agg(F.count(F.lit(1)).alias("rows_after"))
+        parts.append(before.crossJoin(after).select(F.lit(name).alias("table_name"), "rows_before", "rows_after"))
+    return parts[0].unionByName(parts[1])
+
+
+def partition_landed_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite both landed tables partitioned by UTC event date; rows per
+    table and date read back from the partitioned folders."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import DateType, StructField, StructType
+
+    work = run_dir(spark, "partition_landed_by_date")
+    parts = []
+    for name, schema in catalog.LANDED_TABLES.items():
+        target = f"{work}/{name}"
+        maintenance.partition_by_date(tables.read_table(spark, root, name), target)
+        with_date = StructType(schema.fields + [StructField("event_date", DateType())])
+        parts.append(
+            spark.read.schema(with_date).parquet(target)
+            .groupBy("event_date").agg(F.count(F.lit(1)).alias("cnt"))
+            .select(F.lit(name).alias("table_name"), "event_date", "cnt")
+        )
+    return parts[0].unionByName(parts[1])
