@@ -15,7 +15,8 @@ from menulytics.operators import maintenance, records, requests
 from menulytics.plans import approximate, quality, report, users
 from menulytics.session import run_dir
 from menulytics.sources import catalog, export, tables, topic
-from menulytics.streaming import ingest
+from menulytics.streaming import ingest, live
+from menulytics.streaming.commit import VersionedTable
 from menulytics.streaming.ingest import BOUNDED_TRIGGER, IngestLayout
 
 
@@ -464,3 +465,66 @@ def partition_landed_by_date(spark: SparkSession, root: str) -> DataFrame:
             .select(F.lit(name).alias("table_name"), "event_date", "cnt")
         )
     return parts[0].unionByName(parts[1])
+
+
+# ---------------------------------------------------------------- running metrics
+
+CONVERSION_SCHEMA = "menu_search string, count_searches bigint, count_orders bigint, order_ratio double"
+
+
+def _run_versions(spark: SparkSession, root: str, name: str, build, schema) -> DataFrame:
+    work = run_dir(spark, name)
+    query = live.write_result_versions(
+        build(topic_stream(spark, root)), f"{work}/result", f"{work}/_checkpoint", BOUNDED_TRIGGER
+    )
+    ingest.await_all([query])
+    return VersionedTable(f"{work}/result").read(spark, schema)
+
+
+def stream_counts_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Running count of routable records per event type, to the end of the topic."""
+    return _run_versions(spark, root, "stream_counts_by_type", live.running_counts_by_type, live.COUNTS_BY_TYPE)
+
+
+def stream_conversion_by_menu(spark: SparkSession, root: str) -> DataFrame:
+    """Running search-to-order conversion per menu, to the end of the topic."""
+    return _run_versions(
+        spark, root, "stream_conversion_by_menu", live.running_conversion_by_menu, CONVERSION_SCHEMA
+    )
+
+
+def _run_append(spark: SparkSession, root: str, name: str, build) -> DataFrame:
+    work = run_dir(spark, name)
+    result = build(topic_stream(spark, root))
+    query = ingest.write_parquet_stream(result, f"{work}/result", f"{work}/_checkpoint", BOUNDED_TRIGGER)
+    ingest.await_all([query])
+    return spark.read.schema(result.schema).parquet(f"{work}/result")
+
+
+def stream_hourly_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly event-time windows per type, closed by the watermark."""
+    return _run_append(spark, root, "stream_hourly_windows", live.hourly_windows)
+
+
+def stream_session_windows(spark: SparkSession, root: str) -> DataFrame:
+    """User sessions on the stream, emitted once the watermark passes them."""
+    return _run_append(spark, root, "stream_session_windows", live.session_windows)
+
+
+def stream_dedupe_retries(spark: SparkSession, root: str) -> DataFrame:
+    """Fan-out ingest of the topic with retries and re-deliveries dropped
+    within ten seconds; rows per target."""
+    layout = IngestLayout(run_dir(spark, "stream_dedupe_retries"))
+    deduped = live.dedupe_retries(topic_stream(spark, root))
+    ingest.await_all(ingest.ingest_all(deduped, layout.root, BOUNDED_TRIGGER))
+    return _target_counts(spark, layout)
+
+
+def daily_metrics_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Daily counts per event type merged from the stream batch by batch."""
+    work = run_dir(spark, "daily_metrics_upsert")
+    query = live.daily_metrics_upsert(
+        topic_stream(spark, root), f"{work}/daily", f"{work}/_checkpoint", BOUNDED_TRIGGER
+    )
+    ingest.await_all([query])
+    return VersionedTable(f"{work}/daily").read(spark, live.DAILY_METRICS)

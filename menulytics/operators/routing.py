@@ -93,18 +93,42 @@ def _landed_columns(schema) -> list[Column]:
     return out
 
 
-def _rows_for(classified: DataFrame, target: str, columns: list[Column]) -> DataFrame:
-    """The rows of one target, projected to ``columns``.
+def select_rows(classified: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
+    """The classified rows meeting ``condition``, projected to ``columns``.
 
     The selection is a generator (``inline``) rather than a filter: Catalyst
     pushes a filter below the projection that parses the payload, which would
     parse each kept record's JSON a second time.
     """
     row = F.struct(*columns)
-    keep = F.when(F.col("target") == target, F.array(row)).otherwise(F.array())
+    keep = F.when(condition, F.array(row)).otherwise(F.array())
     return classified.select(F.inline(keep))
 
 
+def _rows_for(classified: DataFrame, target: str, columns: list[Column]) -> DataFrame:
+    return select_rows(classified, F.col("target") == target, columns)
+
+
+def routable_fields(records: DataFrame) -> DataFrame:
+    """Every routable record (orders and events alike) with the fields the
+    running metrics use: target, event_type, uid, description, event time
+    and record time."""
+    c = classify_records(records)
+    payload = F.col("payload")
+    return select_rows(
+        c,
+        F.col("target") != "rejected",
+        [
+            F.col("target"),
+            F.col("event_type"),
+            json_text(payload, "uid").alias("uid"),
+            json_text(payload, "description").alias("description"),
+            event_time(payload).alias("event_time"),
+            F.col("timestamp").alias("record_time"),
+        ],
+    )
+
+
 def to_orders(classified: DataFrame) -> DataFrame:
     """Typed orders-table rows of the classified records routed to orders."""
     return _rows_for(classified, "orders", _landed_columns(schemas.APP_ORDERS))

@@ -46,7 +46,9 @@ p AS (SELECT *,
              THEN timezone('UTC', try_strptime(ts_text, '%Y-%m-%d %H:%M:%S')) END AS plain_ts,
         CASE WHEN ts_type = 'VARCHAR' AND regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?([+-][0-9]{2}:[0-9]{2}|Z)')
              THEN try_strptime(replace(ts_text, 'Z', '+00:00'), ['%Y-%m-%dT%H:%M:%S%z', '%Y-%m-%dT%H:%M:%S.%f%z']) END AS offset_ts FROM t),
-routed AS (SELECT *, coalesce(plain_ts, offset_ts) AS event_time FROM p)
+routed AS (SELECT *, coalesce(plain_ts, offset_ts) AS event_time,
+        CASE WHEN reason IS NULL THEN json_extract_string(txt, '$.uid') END AS uid,
+        CASE WHEN reason IS NULL THEN json_extract_string(txt, '$.description') END AS description FROM p)
 """
 
 
