@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from menulytics import schemas
 from menulytics.operators import maintenance, records, requests
-from menulytics.plans import approximate, quality, report, users
+from menulytics.plans import approximate, propensity, quality, report, users
 from menulytics.session import run_dir
 from menulytics.sources import catalog, export, tables, topic
 from menulytics.streaming import ingest, live
@@ -528,3 +528,11 @@ def daily_metrics_upsert(spark: SparkSession, root: str) -> DataFrame:
     )
     ingest.await_all([query])
     return VersionedTable(f"{work}/daily").read(spark, live.DAILY_METRICS)
+
+
+# ---------------------------------------------------------------- model
+
+
+def order_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Searching users scored by their modelled likelihood to order."""
+    return propensity.order_propensity(_events(spark, root), _orders(spark, root))
