@@ -92,16 +92,23 @@ def _shaped(requests: DataFrame, routes: DataFrame) -> DataFrame:
         "order_fields",
     )
     joined = reqs.join(r, reqs["path"] == r["route_path"], "left")
-    matches = F.filter(query_arguments(F.col("url")), lambda a: a["name"] == F.col("arg_name"))
+    # Only names are decoded per piece; the chosen piece's value once.
+    matches = F.filter(
+        _pieces(url_query(F.col("url"))),
+        lambda p: form_decode(F.substring_index(p, "=", 1)) == F.col("arg_name"),
+    )
     first = F.get(matches, 0)
+    joined = joined.withColumn("_arg", F.when(F.col("arg_name").isNotNull(), first))
+    arg_value = form_decode(_raw_value(F.col("_arg")))
+    joined = joined.withColumn("_arg_value", arg_value)
     reason = (
         F.when(F.col("route_path").isNull(), F.lit("unknown_path"))
         .when(F.col("arg_name").isNull(), F.lit(None).cast("string"))
-        .when(first.isNull(), F.lit("missing_argument"))
-        .when(~first["value_ok"], F.lit("bad_encoding"))
+        .when(F.col("_arg").isNull(), F.lit("missing_argument"))
+        .when(F.col("_arg_value").isNull(), F.lit("bad_encoding"))
     )
     description = (
-        F.when(F.col("arg_name").isNotNull(), first["value"])
+        F.when(F.col("arg_name").isNotNull(), F.col("_arg_value"))
         .when(F.col("uid_rule") == UID_NONE, F.lit("default"))
         .otherwise(F.col("detail"))
     )
@@ -167,7 +174,12 @@ def _range_bucket(col: Column, splits: list[float]) -> Column:
     return build(0, len(splits))
 
 
-def number_in_order(df: DataFrame, order_col: str, start: int = 0, buckets: int = 256) -> DataFrame:
+MAX_RANGES = 1024
+"""Upper bound on the ranges used for numbering; it keeps the comparison
+tree that assigns a row to its range at most ten levels deep."""
+
+
+def number_in_order(df: DataFrame, order_col: str, start: int = 0, buckets: int | None = None) -> DataFrame:
     """Add ``user_number``: start, start+1, ... in ascending ``order_col``
     (unique), with no gaps, without sorting everything in one task.
 
@@ -175,8 +187,11 @@ def number_in_order(df: DataFrame, order_col: str, start: int = 0, buckets: int
     (``buckets`` - 1 split points, the only values the driver sees), each
     range is numbered by a window, and each range starts after the rows of
     all earlier ranges. The split points only balance the work; the
-    numbering is exact whatever they are.
+    numbering is exact whatever they are. By default there is one range
+    per shuffle partition (at most ``MAX_RANGES``).
     """
+    if buckets is None:
+        buckets = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
     quantiles = [i / buckets for i in range(1, buckets)]
     splits = sorted(set(df.approxQuantile(order_col, quantiles, 0.001))) if buckets > 1 else []
     keyed = df.withColumn("_range", _range_bucket(F.col(order_col).cast("double"), splits))
@@ -233,10 +248,14 @@ def payload_entries(events: DataFrame) -> Column:
         lambda h: F.struct(h["name"].alias("name"), h["value"].alias("value"), F.lit(False).alias("is_price")),
     )
     entries = F.concat(present, headers)
-    return F.filter(
+    names = F.transform(entries, lambda e: e["name"])
+    # Most payloads repeat no name; only those that do pay for the
+    # pairwise last-wins filter.
+    last_wins = F.filter(
         entries,
         lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries) + 1), lambda x: x["name"] == e["name"]),
     )
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_wins)
 
 
 def merge_headers(requests: DataFrame, routes: DataFrame, start: int = 0) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from menulytics.functions import uid_class
 from menulytics.functions.payload import event_time, event_time_kind
-from menulytics.operators.routing import classify_records, quarantine_records
+from menulytics.operators.routing import classify_records, quarantine_records, select_rows
 
 # Lateness buckets of (record time - event time), upper bounds in seconds.
 LAG_BUCKETS = [("under_1m", 60), ("under_1h", 3_600), ("under_1d", 86_400)]
@@ -86,8 +86,10 @@ FROM routed GROUP BY partition"""
 )
 
 
-def _routable(records: DataFrame) -> DataFrame:
-    return classify_records(records).where(F.col("reason").isNull())
+def _routable(records: DataFrame, *columns: Column) -> DataFrame:
+    """Routable records projected to ``columns`` (payload parsed once)."""
+    c = classify_records(records)
+    return select_rows(c, F.col("reason").isNull(), list(columns))
 
 
 def lag_bucket(record_time: Column, ev_time: Column) -> Column:
@@ -102,10 +104,12 @@ def lag_bucket(record_time: Column, ev_time: Column) -> Column:
 
 def late_arrival_report(records: DataFrame) -> DataFrame:
     """Routable records per event type and lateness bucket."""
-    r = _routable(records)
-    return r.groupBy(
-        "event_type", lag_bucket(F.col("timestamp"), event_time(F.col("payload"))).alias("bucket")
-    ).agg(F.count(F.lit(1)).alias("cnt"))
+    r = _routable(
+        records,
+        F.col("event_type"),
+        lag_bucket(F.col("timestamp"), event_time(F.col("payload"))).alias("bucket"),
+    )
+    return r.groupBy("event_type", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 LATE_ARRIVAL_REPORT_SQL = (
@@ -125,7 +129,7 @@ SELECT event_type, bucket, count(*) AS cnt FROM l GROUP BY ALL"""
 def event_time_quality(records: DataFrame) -> DataFrame:
     """Routable records per event type by the state of their event-time
     field: missing, bad, with an offset, or plain."""
-    r = _routable(records).withColumn("kind", event_time_kind(F.col("payload")))
+    r = _routable(records, F.col("event_type"), event_time_kind(F.col("payload")).alias("kind"))
     k = F.col("kind")
     return r.groupBy("event_type").agg(
         F.count(F.lit(1)).alias("records"),
