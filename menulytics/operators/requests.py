@@ -216,11 +216,14 @@ def assign_user_ids(requests: DataFrame, routes: DataFrame, start: int = 0) -> D
 
 
 def _events_with_ids(requests: DataFrame, routes: DataFrame, start: int = 0) -> DataFrame:
+    """Routable requests with registrations numbered in place: only the
+    registration rows go through the numbering; the other events are not
+    joined or shuffled again."""
     shaped = _shaped(requests, routes).where(F.col("reason").isNull())
-    ids = assign_user_ids(requests, routes, start).select("request_id", F.col("uid").alias("assigned_uid"))
-    return shaped.join(ids, "request_id", "left").withColumn(
-        "uid", F.when(F.col("uid_rule") == UID_ASSIGNED, F.col("assigned_uid")).otherwise(F.col("uid"))
-    )
+    assigned = F.col("uid_rule") == UID_ASSIGNED
+    numbered = number_in_order(shaped.where(assigned), "request_id", start)
+    numbered = numbered.withColumn("uid", format_uid(F.col("user_number"))).drop("user_number")
+    return shaped.where(~assigned).unionByName(numbered)
 
 
 def _entry(name: str, value: Column, is_price: bool = False) -> Column:
