@@ -589,3 +589,27 @@ WITH m AS (SELECT date_trunc('month', event_timestamp AT TIME ZONE 'UTC') AS ym,
            FROM app_events WHERE event_type = 'create_profile' AND event_timestamp IS NOT NULL GROUP BY ALL)
 SELECT count(*) AS months, avg(cnt) AS avg_signups FROM m
 """
+
+
+# Runs of white space collapsed to one space when normalizing search text.
+_SPACE_RUN = r"[ \t\r\n]+"
+
+
+def normalized_searches(events: DataFrame) -> DataFrame:
+    """Searches per menu term after collapsing white space, trimming and
+    lower-casing, so 'Pizza', ' pizza' and 'PIZZA ' count together.
+    ``spellings`` is the number of distinct raw texts merged into a term."""
+    term = F.lower(F.trim(F.regexp_replace("description", _SPACE_RUN, " ")))
+    return (
+        filter_event_types(events, [SEARCH])
+        .where(F.col("description").isNotNull())
+        .groupBy(term.alias("menu_term"))
+        .agg(F.count(F.lit(1)).alias("searches"), F.count_distinct("description").alias("spellings"))
+    )
+
+
+NORMALIZED_SEARCHES_SQL = r"""
+SELECT lower(trim(regexp_replace(description, '[ \t\r\n]+', ' ', 'g'))) AS menu_term,
+  count(*) AS searches, count(DISTINCT description) AS spellings
+FROM app_events WHERE event_type = 'menu_search' AND description IS NOT NULL GROUP BY 1
+"""

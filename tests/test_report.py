@@ -36,6 +36,7 @@ CASES = [
     (jobs.peak_window_share, report.PEAK_WINDOW_SHARE_SQL, ["event_type", "in_window", "cnt", "share"]),
     (jobs.login_order_correlation, report.LOGIN_ORDER_CORRELATION_SQL, ["correlation"]),
     (jobs.average_monthly_signups, report.AVERAGE_MONTHLY_SIGNUPS_SQL, ["months", "avg_signups"]),
+    (jobs.normalized_searches, report.NORMALIZED_SEARCHES_SQL, ["menu_term", "searches", "spellings"]),
 ]
 
 
