@@ -156,8 +156,14 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
     return tables.topic_records(spark, root)
 
 
+def _records_to_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Topic records for audits that parse every payload: spread over the
+    cores first when the scan is narrower than the session."""
+    return tables.spread(tables.topic_records(spark, root))
+
+
 def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quarantine(_records(spark, root))
+    return quality.quarantine(_records_to_parse(spark, root))
 
 
 def dedupe_replayed_records(spark: SparkSession, root: str) -> DataFrame:
@@ -169,15 +175,15 @@ def retry_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return quality.ingest_reconciliation(_records(spark, root))
+    return quality.ingest_reconciliation(_records_to_parse(spark, root))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.late_arrival_report(_records(spark, root))
+    return quality.late_arrival_report(_records_to_parse(spark, root))
 
 
 def event_time_quality(spark: SparkSession, root: str) -> DataFrame:
-    return quality.event_time_quality(_records(spark, root))
+    return quality.event_time_quality(_records_to_parse(spark, root))
 
 
 def uid_quality(spark: SparkSession, root: str) -> DataFrame:

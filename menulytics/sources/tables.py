@@ -57,3 +57,15 @@ def http_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def route_map(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "route_map")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over the session's cores before CPU-heavy work
+    (JSON or URL parsing) when its scan yields fewer partitions than there
+    are cores, e.g. one large file with a single row group. Inputs that
+    already have enough partitions, as any large table does, are returned
+    unchanged, so no shuffle is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -15,12 +15,22 @@ from pyspark.sql.streaming import StreamingQuery
 from menulytics import schemas
 
 
-def kafka_source_options(bootstrap: str, topic: str = schemas.TOPIC, **extra: str) -> dict[str, str]:
+def kafka_source_options(
+    bootstrap: str,
+    topic: str = schemas.TOPIC,
+    min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
+    **extra: str,
+) -> dict[str, str]:
     """Options for reading the topic from Kafka, from the earliest offset.
 
     A new query (no checkpoint) starts at the earliest offset so records
     published before the ingest started are not missed; with a checkpoint,
     Spark resumes from the saved offsets and ignores this option.
+    ``min_partitions`` splits each micro-batch's offset ranges over at least
+    that many tasks (a topic with few partitions would otherwise be parsed
+    by few cores) and ``max_offsets_per_trigger`` bounds a micro-batch, e.g.
+    for a backfill of a long backlog.
     """
     opts = {
         "kafka.bootstrap.servers": bootstrap,
@@ -28,6 +38,10 @@ def kafka_source_options(bootstrap: str, topic: str = schemas.TOPIC, **extra: st
         "startingOffsets": "earliest",
         "failOnDataLoss": "true",
     }
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     opts.update(extra)
     return opts
 
