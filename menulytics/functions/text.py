@@ -32,8 +32,9 @@ def format_uid(n: Column) -> Column:
     )
 
 
-# A valid user id: 'A' followed by five or more ASCII digits, nothing else.
-VALID_UID_PATTERN = "^A[0-9]{5,}$"
+# A valid user id: 'A' followed by five or more ASCII digits, nothing else
+# (\z, not $, which would also accept a trailing newline).
+VALID_UID_PATTERN = r"^A[0-9]{5,}\z"
 
 
 def uid_class(uid: Column) -> Column:

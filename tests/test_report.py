@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from menulytics import jobs
 from menulytics.plans import report
 from tests.oracle import assert_same, spark_rows
@@ -72,3 +74,13 @@ def test_ratio_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([(1001, 2000), (1, 3), (2, 3), (5, 0), (0, 7), (7, 2)], "n long, d long")
     got = [r[0] for r in df.select(rounded_ratio(F.col("n"), F.col("d"))).collect()]
     assert got == [0.501, 0.333, 0.667, None, 0.0, 3.5]
+
+
+def test_uid_classes(spark):
+    from menulytics.functions import uid_class
+
+    # Made-up user ids, including lookalikes of valid ones.
+    ids = ["A00317", "A123456", "na", None, "a00317", " A01168 ", "A0031", "A00317\n", "A\u0663\u0663\u0663\u0663\u0663", "NA"]
+    df = spark.createDataFrame([(u,) for u in ids], "uid string")
+    got = [r[0] for r in df.select(uid_class(F.col("uid"))).collect()]
+    assert got == ["valid", "valid", "na", "null", "malformed", "malformed", "malformed", "malformed", "malformed", "malformed"]
