@@ -40,6 +40,18 @@ def _cnt() -> Column:
     return F.count(F.lit(1)).alias("cnt")
 
 
+def sort_rows(df: DataFrame, *keys: str | Column) -> DataFrame:
+    """Sort on several keys in mixed directions, nulls always last. A name
+    prefixed with '-' sorts descending; a Column is used as given."""
+    order = []
+    for k in keys:
+        if isinstance(k, str):
+            order.append(F.desc_nulls_last(k[1:]) if k.startswith("-") else F.asc_nulls_last(k))
+        else:
+            order.append(k)
+    return df.orderBy(*order)
+
+
 # --------------------------------------------------------------------------
 # Row counts and value counts
 
@@ -106,11 +118,7 @@ SELECT DISTINCT 'app_orders', event_type, description FROM app_orders
 def coupon_usage(orders: DataFrame) -> DataFrame:
     """Orders per menu and coupon flag, menu ascending and 'Yes' before
     'No', nulls last."""
-    return (
-        orders.groupBy("description", "coupon")
-        .agg(_cnt())
-        .orderBy(F.asc_nulls_last("description"), F.desc_nulls_last("coupon"))
-    )
+    return sort_rows(orders.groupBy("description", "coupon").agg(_cnt()), "description", "-coupon")
 
 
 COUPON_USAGE_SQL = """
@@ -122,11 +130,8 @@ ORDER BY description ASC NULLS LAST, coupon DESC NULLS LAST
 
 def orders_by_menu_hour(orders: DataFrame) -> DataFrame:
     """Orders per menu and UTC hour of day; hours without orders are absent."""
-    return (
-        orders.groupBy("description", utc_hour("event_timestamp").alias("hour"))
-        .agg(_cnt())
-        .orderBy(F.asc_nulls_last("description"), F.asc_nulls_last("hour"))
-    )
+    counts = orders.groupBy("description", utc_hour("event_timestamp").alias("hour")).agg(_cnt())
+    return sort_rows(counts, "description", "hour")
 
 
 ORDERS_BY_MENU_HOUR_SQL = """
@@ -137,12 +142,12 @@ FROM app_orders GROUP BY ALL
 
 def logins_by_hour(events: DataFrame) -> DataFrame:
     """Logins per UTC hour of day, sorted by hour."""
-    return (
+    counts = (
         filter_event_types(events, [LOGIN])
         .groupBy("event_type", utc_hour("event_timestamp").alias("hour"))
         .agg(_cnt())
-        .orderBy(F.asc_nulls_last("hour"))
     )
+    return sort_rows(counts, "hour")
 
 
 LOGINS_BY_HOUR_SQL = """
@@ -153,11 +158,8 @@ FROM app_events WHERE event_type = 'login' GROUP BY ALL
 
 def orders_by_hour(orders: DataFrame) -> DataFrame:
     """Orders per event type and UTC hour of day, sorted by hour."""
-    return (
-        orders.groupBy("event_type", utc_hour("event_timestamp").alias("hour"))
-        .agg(_cnt())
-        .orderBy(F.asc_nulls_last("hour"), F.asc_nulls_last("event_type"))
-    )
+    counts = orders.groupBy("event_type", utc_hour("event_timestamp").alias("hour")).agg(_cnt())
+    return sort_rows(counts, "hour", "event_type")
 
 
 ORDERS_BY_HOUR_SQL = """
@@ -168,12 +170,12 @@ FROM app_orders GROUP BY ALL
 
 def signups_by_month(events: DataFrame) -> DataFrame:
     """Profile creations per UTC month number (years fold together)."""
-    return (
+    counts = (
         filter_event_types(events, [PROFILE])
         .groupBy("event_type", utc_month("event_timestamp").alias("month"))
         .agg(_cnt())
-        .orderBy(F.asc_nulls_last("month"))
     )
+    return sort_rows(counts, "month")
 
 
 SIGNUPS_BY_MONTH_SQL = """

@@ -84,3 +84,15 @@ def test_uid_classes(spark):
     df = spark.createDataFrame([(u,) for u in ids], "uid string")
     got = [r[0] for r in df.select(uid_class(F.col("uid"))).collect()]
     assert got == ["valid", "valid", "na", "null", "malformed", "malformed", "malformed", "malformed", "malformed", "malformed"]
+
+
+def test_sort_rows_mixed_directions_nulls_last(spark):
+    df = spark.createDataFrame([("b", 1), (None, 2), ("a", None), ("a", 3), ("b", 2)], "k string, v int")
+    got = [tuple(r) for r in report.sort_rows(df, "k", "-v").collect()]
+    assert got == [("a", 3), ("a", None), ("b", 2), ("b", 1), (None, 2)]
+
+
+def test_coupon_usage_order(spark, odd):
+    rows = [(r.description, r.coupon) for r in jobs.coupon_usage(spark, odd).collect()]
+    key = [((d is None, d or ""), (c is None, "".join(chr(0x10FFFF - ord(ch)) for ch in (c or "")))) for d, c in rows]
+    assert key == sorted(key)
