@@ -9,7 +9,8 @@ and scored on all of them; the other 20% measure it.
 
 Features are one partial aggregation per user over the events table; the
 model is fitted by distributed L-BFGS, whose per-iteration traffic is one
-gradient vector, so the plan scales with the number of users.
+gradient vector, so the plan scales with the number of users. The features
+are checkpointed once and read by fitting and scoring.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from menulytics.functions import utc_date
 from menulytics.plans.users import is_user
+from menulytics.session import shared_dir
 
 FEATURES = [
     "searches",
@@ -94,7 +96,11 @@ def held_out_auc(model: PipelineModel, features: DataFrame) -> float:
 def order_propensity(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Every searching user with features, label, split and ``propensity``,
     the model's probability that the user orders."""
-    features = user_features(events, orders)
+    # Materialize the per-user features once in the shared checkpoint folder:
+    # the scaler, the regression and the scoring all read them, and the
+    # aggregation is not recomputed after a lost executor.
+    shared_dir(events.sparkSession)
+    features = user_features(events, orders).checkpoint(eager=True)
     model = fit(features)
     scored = model.transform(features)
     return scored.select(

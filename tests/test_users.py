@@ -37,6 +37,7 @@ def test_users_match_sql(spark, request, which, job, sql, columns):
 def test_sessions_cross_chunk_boundaries(spark):
     """Small chunks force sessions across chunk edges; the result must equal
     a direct single pass."""
+    # Made-up activity times for the test.
     base = dt.datetime(2024, 5, 1, 23, 40)
     minutes = [0, 10, 25, 50, 51, 120, 125, 125, 300, 329, 359, 390, 1500]
     rows = [("u1", base + dt.timedelta(minutes=m)) for m in minutes] + [("u2", base), ("u2", base)]
