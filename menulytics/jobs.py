@@ -197,9 +197,18 @@ def events_by_client(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest
 
 
-def topic_stream(spark: SparkSession, root: str, **options) -> DataFrame:
-    """The stored topic records under ``root`` as a streaming source."""
-    return topic.read_topic_stream(spark, root, file_glob="topic_records.parquet", **options)
+def topic_stream(spark: SparkSession, root: str, spread: bool = True, **options) -> DataFrame:
+    """The stored topic records under ``root`` as a streaming source.
+
+    With ``spread``, when the stored topic is too small for its file splits
+    to occupy every core (e.g. one file with one row group), each
+    micro-batch is spread over the cores before parsing; a large topic is
+    read as it is split. Queries that shuffle before parsing anyway pass
+    ``spread=False``.
+    """
+    stream = topic.read_topic_stream(spark, root, file_glob="topic_records.parquet", **options)
+    width = tables.narrow_scan_width(spark, tables.table_path(root, "topic_records")) if spread else None
+    return stream.repartition(width) if width else stream
 
 
 def _read_landed(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -525,7 +534,7 @@ def stream_dedupe_retries(spark: SparkSession, root: str) -> DataFrame:
     """Fan-out ingest of the topic with retries and re-deliveries dropped
     within ten seconds; rows per target."""
     layout = IngestLayout(run_dir(spark, "stream_dedupe_retries"))
-    deduped = live.dedupe_retries(topic_stream(spark, root))
+    deduped = live.dedupe_retries(topic_stream(spark, root, spread=False))
     ingest.await_all(ingest.ingest_all(deduped, layout.root, BOUNDED_TRIGGER))
     return _target_counts(spark, layout)
 

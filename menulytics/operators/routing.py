@@ -73,7 +73,9 @@ def classify_records(records: DataFrame) -> DataFrame:
     return typed.withColumn("target", _target(F.col("reason"), F.col("event_type")))
 
 
-def _landed_columns(schema) -> list[Column]:
+def landed_columns(schema) -> list[Column]:
+    """Typed columns of a landed table's schema, read from the parsed
+    payload of classified records."""
     payload = F.col("payload")
     out = []
     for field in schema.fields:
@@ -131,12 +133,12 @@ def routable_fields(records: DataFrame) -> DataFrame:
 
 def to_orders(classified: DataFrame) -> DataFrame:
     """Typed orders-table rows of the classified records routed to orders."""
-    return _rows_for(classified, "orders", _landed_columns(schemas.APP_ORDERS))
+    return _rows_for(classified, "orders", landed_columns(schemas.APP_ORDERS))
 
 
 def to_events(classified: DataFrame) -> DataFrame:
     """Typed events-table rows of the classified records routed to events."""
-    return _rows_for(classified, "events", _landed_columns(schemas.APP_EVENTS))
+    return _rows_for(classified, "events", landed_columns(schemas.APP_EVENTS))
 
 
 def to_quarantine(classified: DataFrame) -> DataFrame:

@@ -16,12 +16,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from menulytics import schemas
 from menulytics.operators.routing import (
     classify_records,
     fail_on_reject,
+    landed_columns,
     to_events,
     to_orders,
     to_quarantine,
@@ -172,6 +175,58 @@ def ingest_all(records: DataFrame, root: str, trigger: dict | None = None) -> li
     ]
 
 
+def _unified_columns() -> list[Column]:
+    """One row layout for all three targets: the orders columns (only
+    orders carry coupon and price), the quarantine columns, and the target."""
+    routable = F.col("target") != "rejected"
+    is_order = F.col("target") == "orders"
+    cols = [
+        F.when(is_order if field.name in ("coupon", "price") else routable, col).alias(field.name)
+        for field, col in zip(schemas.APP_ORDERS.fields, landed_columns(schemas.APP_ORDERS))
+    ]
+    return cols + [
+        F.col("partition"),
+        F.col("offset"),
+        F.col("timestamp"),
+        F.when(~routable, F.col("raw_event")).alias("raw_value"),
+        F.col("reason"),
+        F.col("target"),
+    ]
+
+
+def ingest_all_single_pass(records: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Fan the topic out in one query: each record is parsed once and
+    written to one file sink partitioned by ``target`` (orders, events,
+    rejected) under ``root/landed``.
+
+    For very high volumes this reads and parses the topic once instead of
+    once per table. Readers use ``read_single_pass``, which reads through the
+    sink's commit log, so they see whole committed batches, and scans only
+    the target's partition.
+    """
+    c = classify_records(records)
+    return write_parquet_stream(
+        c.select(*_unified_columns()),
+        f"{root}/landed",
+        f"{root}/_checkpoints/landed",
+        trigger,
+        partition_by=["target"],
+    )
+
+
+TARGET_COLUMNS = {
+    "orders": [f.name for f in schemas.APP_ORDERS.fields],
+    "events": [f.name for f in schemas.APP_EVENTS.fields],
+    "rejected": [f.name for f in schemas.QUARANTINE.fields],
+}
+
+
+def read_single_pass(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """One target of a single-pass ingest, with that table's columns."""
+    landed = spark.read.parquet(f"{root}/landed")
+    return landed.where(F.col("target") == target).select(*TARGET_COLUMNS[target])
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for bounded queries to finish; re-raise the first failure."""
     for q in queries:

@@ -164,3 +164,18 @@ def test_event_time_parsing_rules(spark):
     want = [dt.datetime(2024, 5, 3, 19, 5, 7, tzinfo=utc), None, dt.datetime(2024, 5, 3, 19, 5, 7, tzinfo=utc),
             dt.datetime(2024, 5, 3, 19, 5, 7, tzinfo=utc), None, None, dt.datetime(2024, 2, 29, tzinfo=utc)]
     assert got == [int(w.timestamp()) if w else None for w in want]
+
+
+@pytest.mark.parametrize("which", ["odd"])
+def test_single_pass_ingest_equals_three_sinks(spark, request, which, scratch_dir):
+    root = request.getfixturevalue(which)
+    ingest.await_all([ingest.ingest_all_single_pass(jobs.topic_stream(spark, root), scratch_dir, BOUNDED_TRIGGER)])
+    from menulytics.operators.routing import quarantine_records, route_events, route_orders
+    from tests.oracle import spark_rows
+
+    records = jobs._records(spark, root)
+    assert spark_rows(ingest.read_single_pass(spark, scratch_dir, "orders")) == spark_rows(route_orders(records))
+    assert spark_rows(ingest.read_single_pass(spark, scratch_dir, "events")) == spark_rows(route_events(records))
+    assert spark_rows(ingest.read_single_pass(spark, scratch_dir, "rejected")) == spark_rows(quarantine_records(records))
+    plan = ingest.read_single_pass(spark, scratch_dir, "orders")._jdf.queryExecution().executedPlan().toString()
+    assert "target=orders" in plan or "PartitionFilters: [isnotnull(target" in plan
