@@ -79,6 +79,10 @@ def searches_by_menu(spark: SparkSession, root: str) -> DataFrame:
     return report.searches_by_menu(_events(spark, root))
 
 
+def hourly_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return report.hourly_conversion(_events(spark, root), _orders(spark, root))
+
+
 def normalized_searches(spark: SparkSession, root: str) -> DataFrame:
     return report.normalized_searches(_events(spark, root))
 

@@ -615,3 +615,36 @@ SELECT lower(trim(regexp_replace(description, '[ \t\r\n]+', ' ', 'g'))) AS menu_
   count(*) AS searches, count(DISTINCT description) AS spellings
 FROM app_events WHERE event_type = 'menu_search' AND description IS NOT NULL GROUP BY 1
 """
+
+
+def hourly_conversion(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Searches (with a user id), orders (with a user id) and orders per
+    search for each UTC hour of day in which either occurs; rows without an
+    event time are left out. Shows whether the evening peak converts better
+    than the rest of the day."""
+    ts = F.col("event_timestamp")
+    s = (
+        filter_event_types(events, [SEARCH])
+        .where(ts.isNotNull())
+        .groupBy(utc_hour(ts).alias("hour"))
+        .agg(F.count("uid").alias("count_searches"))
+    )
+    o = orders.where(ts.isNotNull()).groupBy(utc_hour(ts).alias("hour")).agg(F.count("uid").alias("count_orders"))
+    both = s.join(o, "hour", "full_outer").select(
+        "hour",
+        F.coalesce(F.col("count_searches"), F.lit(0)).alias("count_searches"),
+        F.coalesce(F.col("count_orders"), F.lit(0)).alias("count_orders"),
+    )
+    return both.withColumn("order_ratio", rounded_ratio(F.col("count_orders"), F.col("count_searches")))
+
+
+HOURLY_CONVERSION_SQL = """
+WITH s AS (SELECT CAST(hour(event_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(uid) AS count_searches
+           FROM app_events WHERE event_type = 'menu_search' AND event_timestamp IS NOT NULL GROUP BY 1),
+o AS (SELECT CAST(hour(event_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(uid) AS count_orders
+      FROM app_orders WHERE event_timestamp IS NOT NULL GROUP BY 1)
+SELECT coalesce(s.hour, o.hour) AS hour, coalesce(count_searches, 0) AS count_searches, coalesce(count_orders, 0) AS count_orders,
+  CASE WHEN coalesce(count_searches, 0) > 0
+       THEN CAST((2000 * coalesce(count_orders, 0) + count_searches) // (2 * count_searches) AS DOUBLE) / 1000 END AS order_ratio
+FROM s FULL OUTER JOIN o ON s.hour = o.hour
+"""

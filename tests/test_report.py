@@ -39,6 +39,7 @@ CASES = [
     (jobs.login_order_correlation, report.LOGIN_ORDER_CORRELATION_SQL, ["correlation"]),
     (jobs.average_monthly_signups, report.AVERAGE_MONTHLY_SIGNUPS_SQL, ["months", "avg_signups"]),
     (jobs.normalized_searches, report.NORMALIZED_SEARCHES_SQL, ["menu_term", "searches", "spellings"]),
+    (jobs.hourly_conversion, report.HOURLY_CONVERSION_SQL, ["hour", "count_searches", "count_orders", "order_ratio"]),
 ]
 
 
