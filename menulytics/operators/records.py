@@ -22,7 +22,7 @@ def dedupe_replayed_records(records: DataFrame) -> DataFrame:
 
 
 def find_retries(
-    records: DataFrame, within_seconds: int = 10, bucket_seconds: int = 600
+    records: DataFrame, within_seconds: int = 10, bucket_seconds: int = 60
 ) -> DataFrame:
     """Records whose exact payload was sent earlier, at most
     ``within_seconds`` before, at another position.
@@ -37,7 +37,8 @@ def find_retries(
     within the window is split. Within each (payload, bucket) a range window
     over the last ``within_seconds`` finds the smallest (timestamp,
     partition, offset). Even a payload repeated millions of times is spread
-    over its time buckets rather than sorted in one task.
+    over its one-minute buckets rather than sorted in one task; the copies
+    into the next bucket add one sixth of the (small) shuffled rows.
     """
     if bucket_seconds <= within_seconds:
         raise ValueError("bucket_seconds must exceed within_seconds")

@@ -7,9 +7,9 @@ session, and equal times stay together.
 The obvious plan, a window partitioned by key, sorts all of a key's rows in
 one task, and one busy account can hold a large share of all rows. Instead:
 
-1. Rows are cut into chunks of time (one day by default) and sessions are
-   built inside each (key, chunk) with a window: the work for a busy key is
-   spread over its chunks.
+1. Rows are cut into chunks of time (one hour by default) and sessions
+   are built inside each (key, chunk) with a window: the work for a busy
+   key is spread over its chunks, each holding one hour of its rows.
 2. Only a chunk's first and last sessions can continue across a chunk
    boundary. Those boundary sessions (at most two per key and chunk) are
    ordered per key and merged when the gap between them is at most ``gap``.
@@ -30,7 +30,7 @@ def sessionize(
     ts: str,
     counters: dict[str, Column] | None = None,
     gap_seconds: int = 1800,
-    chunk_seconds: int = 86_400,
+    chunk_seconds: int = 3_600,
 ) -> DataFrame:
     """One row per session: ``key``, ``session_start``, ``session_end``,
     ``events`` (rows) and one count per entry of ``counters`` (name ->

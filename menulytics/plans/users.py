@@ -99,7 +99,7 @@ FROM a WHERE uid IS NOT NULL AND uid <> 'na' AND event_timestamp IS NOT NULL GRO
 
 
 def user_sessions(
-    events: DataFrame, orders: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 86_400
+    events: DataFrame, orders: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 3_600
 ) -> DataFrame:
     """Sessions per user with gaps of more than ``gap_seconds`` between them
     (see :func:`menulytics.operators.sessions.sessionize`)."""
@@ -244,34 +244,40 @@ SELECT g.cohort_week, g.weeks_since, g.active_users, s.cohort_size FROM g JOIN s
 """
 
 
+def _hour_index(ts: Column) -> Column:
+    """Hours since the epoch of instant ``ts`` (its UTC hour, as a number)."""
+    return F.floor(F.unix_micros(ts) / 3_600_000_000)
+
+
 def time_to_first_order(events: DataFrame, orders: DataFrame) -> DataFrame:
     """For each signed-up user: first sign-up time, first order at or after
     it, and the whole seconds in between.
 
     A busy user can have very many orders, so orders are not joined to
-    sign-ups by user alone: orders on days after the sign-up day are first
-    reduced to one earliest time per (user, day), and orders on the sign-up
-    day itself are joined on (user, day). Both joins see bounded rows per
-    key.
+    sign-ups by user alone: orders in hours after the sign-up hour are first
+    reduced to one earliest time per (user, UTC hour), and orders in the
+    sign-up hour itself are joined on (user, hour). Each join key carries at
+    most one hour of one user's orders.
     """
     ts = F.col("event_timestamp")
+    hour_of = _hour_index
     signups = (
         events.where((F.col("event_type") == SIGNUP) & is_user(F.col("uid")) & ts.isNotNull())
         .groupBy("uid")
         .agg(F.min(ts).alias("registered_at"))
-        .withColumn("reg_day", utc_date("registered_at"))
+        .withColumn("reg_hour", hour_of(F.col("registered_at")))
     )
     o = orders.where(F.col("uid").isNotNull() & ts.isNotNull()).select(
-        "uid", ts.alias("order_at"), utc_date(ts).alias("day")
+        "uid", ts.alias("order_at"), hour_of(ts).alias("hour")
     )
-    daily = o.groupBy("uid", "day").agg(F.min("order_at").alias("order_at"))
-    later = daily.join(signups, "uid").where(F.col("day") > F.col("reg_day")).select("uid", "order_at")
-    same_day = (
-        o.join(signups, (o["uid"] == signups["uid"]) & (o["day"] == signups["reg_day"]))
+    hourly = o.groupBy("uid", "hour").agg(F.min("order_at").alias("order_at"))
+    later = hourly.join(signups, "uid").where(F.col("hour") > F.col("reg_hour")).select("uid", "order_at")
+    same_hour = (
+        o.join(signups, (o["uid"] == signups["uid"]) & (o["hour"] == signups["reg_hour"]))
         .where(F.col("order_at") >= F.col("registered_at"))
         .select(o["uid"], "order_at")
     )
-    first = later.unionByName(same_day).groupBy("uid").agg(F.min("order_at").alias("first_order_at"))
+    first = later.unionByName(same_hour).groupBy("uid").agg(F.min("order_at").alias("first_order_at"))
     out = signups.join(first, "uid", "left")
     seconds = F.floor((F.unix_micros("first_order_at") - F.unix_micros("registered_at")) / 1_000_000)
     return out.select("uid", "registered_at", "first_order_at", seconds.cast("bigint").alias("seconds_to_order"))
