@@ -111,17 +111,25 @@ def hourly_windows(records: DataFrame, watermark: str = "2 hours", window: str =
     )
 
 
-def session_windows(records: DataFrame, gap: str = "30 minutes", watermark: str = "2 hours") -> DataFrame:
-    """Per-user sessions by event time with ``gap`` of inactivity, emitted
-    once the watermark passes their end."""
+def session_windows(records: DataFrame, gap_minutes: int = 30, watermark: str = "2 hours") -> DataFrame:
+    """Per-user sessions by event time, emitted once the watermark passes
+    their end, with the same definition as the batch ``user_sessions``: a
+    gap of at most ``gap_minutes`` keeps a session going.
+
+    Spark's session windows close a session at exactly last event + gap, so
+    the window gap is one microsecond longer; the reported end is the last
+    event time.
+    """
     r = routable_fields(records).where(
         F.col("event_time").isNotNull() & F.col("uid").isNotNull() & (F.col("uid") != "na")
     )
     t = F.col("event_type")
+    gap = f"{gap_minutes * 60 * 1_000_000 + 1} microseconds"
     return (
         r.withWatermark("event_time", watermark)
         .groupBy(F.session_window("event_time", gap).alias("s"), "uid")
         .agg(
+            F.max("event_time").alias("session_end"),
             F.count(F.lit(1)).alias("events"),
             F.count_if(t == SEARCH).alias("searches"),
             F.count_if(F.col("target") == "orders").alias("orders"),
@@ -129,7 +137,7 @@ def session_windows(records: DataFrame, gap: str = "30 minutes", watermark: str
         .select(
             "uid",
             F.col("s.start").alias("session_start"),
-            F.col("s.end").alias("session_end"),
+            "session_end",
             "events",
             "searches",
             "orders",

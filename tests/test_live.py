@@ -130,3 +130,37 @@ def test_stream_dedupe_drops_copies_within_the_bound(spark, scratch_dir):
     deduped = live.dedupe_retries(stream)
     ingest.await_all([ingest.write_parquet_stream(deduped.select("offset"), out, os.path.join(scratch_dir, "ckpt"), BOUNDED_TRIGGER)])
     assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [0, 2, 3, 4]
+
+
+def test_stream_sessions_equal_batch_sessions(spark, scratch_dir):
+    """With nothing late, the streamed sessions equal the batch ones,
+    including a gap of exactly 30 minutes, which keeps a session going."""
+    from menulytics.operators.routing import route_events, route_orders
+    from menulytics.plans.users import user_sessions
+
+    source = os.path.join(scratch_dir, "topic")
+    os.makedirs(source)
+    rows = []
+    minutes = [0, 30, 61, 62, 200, 230, 231, 600]
+    for i, m in enumerate(minutes):
+        kind = "order_food" if i % 3 == 0 else "menu_search"
+        uid = "A00001" if m < 100 else "A00002"
+        rows.append((i, BASE, _event(kind, 3, 10, uid=uid) | {
+            "event_timestamp": (dt.datetime(2024, 5, 3, 10) + dt.timedelta(minutes=m)).strftime("%Y-%m-%d %H:%M:%S")}))
+    # A last record far later moves the watermark past every session above.
+    rows.append((100, BASE, _event("login", 9, 10, uid="A00003")))
+    _write_records(spark, source, "p0", rows)
+    out = os.path.join(scratch_dir, "sessions")
+    stream = spark.readStream.schema(schemas.TOPIC_RECORDS).parquet(source)
+    result = live.session_windows(stream)
+    ingest.await_all([ingest.write_parquet_stream(result, out, os.path.join(scratch_dir, "ckpt"), BOUNDED_TRIGGER)])
+    streamed = spark.read.schema(result.schema).parquet(out).where(F.col("uid") != "A00003")
+    records = spark.read.schema(schemas.TOPIC_RECORDS).parquet(source)
+    batch = user_sessions(route_events(records), route_orders(records)).where(F.col("uid") != "A00003")
+    from tests.oracle import spark_rows
+
+    assert spark_rows(streamed) == spark_rows(batch)
+    # A00001: [0, 30] (an exact 30-minute gap) and [61, 62];
+    # A00002: [200, 230, 231] and [600].
+    assert streamed.count() == 4
+    assert sorted(r.events for r in streamed.collect()) == [1, 2, 2, 3]
