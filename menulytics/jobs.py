@@ -8,7 +8,11 @@ they bind live in :mod:`menulytics.plans`, :mod:`menulytics.operators` and
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from menulytics import schemas
 from menulytics.operators import maintenance, records, requests
@@ -220,8 +224,6 @@ def _read_landed(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def _target_counts(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    from pyspark.sql import functions as F
-
     parts = [
         _read_landed(spark, layout.orders, schemas.APP_ORDERS).select(F.lit("orders").alias("target")),
         _read_landed(spark, layout.events, schemas.APP_EVENTS).select(F.lit("events").alias("target")),
@@ -393,8 +395,6 @@ def _landed_locations(root: str) -> dict[str, str]:
 def _registered_session(spark: SparkSession, root: str) -> SparkSession:
     """A new session (own current database and temporary views) whose
     current database is new and holds the landed tables."""
-    import uuid
-
     session = spark.newSession()
     name = f"menu_app_{uuid.uuid4().hex[:12]}"
     catalog.use_database(session, name, f"{run_dir(spark, 'catalog')}/{name}.db")
@@ -405,8 +405,6 @@ def _registered_session(spark: SparkSession, root: str) -> SparkSession:
 def register_landed_tables(spark: SparkSession, root: str) -> DataFrame:
     """Register both landed tables; rows and filled user agents read back
     through the catalog."""
-    from pyspark.sql import functions as F
-
     session = _registered_session(spark, root)
     parts = [
         catalog.read_table(session, name).agg(
@@ -456,8 +454,6 @@ def export_orders_csv(spark: SparkSession, root: str) -> DataFrame:
 def compact_landed_tables(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite both landed tables into fewer, larger files; rows before and
     after."""
-    from pyspark.sql import functions as F
-
     work = run_dir(spark, "compact_landed_tables")
     parts = []
     for name, schema in catalog.LANDED_TABLES.items():
@@ -473,9 +469,6 @@ def compact_landed_tables(spark: SparkSession, root: str) -> DataFrame:
 def partition_landed_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite both landed tables partitioned by UTC event date; rows per
     table and date read back from the partitioned folders."""
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import DateType, StructField, StructType
-
     work = run_dir(spark, "partition_landed_by_date")
     parts = []
     for name, schema in catalog.LANDED_TABLES.items():
