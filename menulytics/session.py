@@ -36,6 +36,14 @@ def shared_dir(spark: SparkSession) -> str:
     """
     base = _configured_checkpoint_dir(spark)
     if base:
+        # A folder configured after the context started is not yet the
+        # context's checkpoint folder; register it so checkpoint() works.
+        try:
+            current = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            current = None
+        if not current:
+            spark.sparkContext.setCheckpointDir(base)
         return base.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
