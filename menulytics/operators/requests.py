@@ -246,8 +246,10 @@ def payload_entries(events: DataFrame) -> Column:
         F.when(order, _entry("coupon", F.col("coupon"))),
     )
     present = F.filter(fields, lambda e: e.isNotNull() & e["value"].isNotNull())
+    logged = F.coalesce(F.col("headers"), F.array().cast("array<struct<name:string,value:string>>"))
+    # A header without a name cannot be a payload key; it is skipped.
     headers = F.transform(
-        F.coalesce(F.col("headers"), F.array().cast("array<struct<name:string,value:string>>")),
+        F.filter(logged, lambda h: h["name"].isNotNull()),
         lambda h: F.struct(h["name"].alias("name"), h["value"].alias("value"), F.lit(False).alias("is_price")),
     )
     entries = F.concat(present, headers)
