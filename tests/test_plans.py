@@ -60,3 +60,11 @@ def test_payload_is_parsed_once_per_selected_row(spark, sf001):
 
     plan = route_orders(jobs._records(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson") == 1, plan
+
+
+def test_routing_needs_no_shuffle(spark, sf001):
+    from menulytics.operators.routing import route_events, route_orders
+
+    for build in (route_orders, route_events):
+        plan = build(jobs._records(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan, plan
