@@ -36,124 +36,154 @@ def _orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each landed table."""
     return report.row_counts(_events(spark, root), _orders(spark, root))
 
 
 def events_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Landed non-order events per exact event type."""
     return report.count_by_type(_events(spark, root))
 
 
 def orders_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Landed orders per exact event type."""
     return report.count_by_type(_orders(spark, root))
 
 
 def search_review_rating_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Value counts of searches, reviews and ratings."""
     return report.search_review_rating_counts(_events(spark, root))
 
 
 def distinct_type_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct event type and description pairs in each landed table."""
     return report.distinct_type_descriptions(_events(spark, root), _orders(spark, root))
 
 
 def coupon_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per menu and coupon flag, menu ascending and 'Yes' first."""
     return report.coupon_usage(_orders(spark, root))
 
 
 def orders_by_menu_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per menu and UTC hour of day."""
     return report.orders_by_menu_hour(_orders(spark, root))
 
 
 def logins_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Logins per UTC hour of day."""
     return report.logins_by_hour(_events(spark, root))
 
 
 def orders_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per event type and UTC hour of day."""
     return report.orders_by_hour(_orders(spark, root))
 
 
 def signups_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Profile creations per UTC month number."""
     return report.signups_by_month(_events(spark, root))
 
 
 def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings per star value, kept as text."""
     return report.rating_distribution(_events(spark, root))
 
 
 def searches_by_menu(spark: SparkSession, root: str) -> DataFrame:
+    """Searches with a user id per menu."""
     return report.searches_by_menu(_events(spark, root))
 
 
 def hourly_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Searches, orders and orders per search for each UTC hour of day."""
     return report.hourly_conversion(_events(spark, root), _orders(spark, root))
 
 
 def normalized_searches(spark: SparkSession, root: str) -> DataFrame:
+    """Searches per menu term after white-space and case normalization."""
     return report.normalized_searches(_events(spark, root))
 
 
 def conversion_by_menu(spark: SparkSession, root: str) -> DataFrame:
+    """Searches, orders and orders per search for menus both searched and ordered."""
     return report.conversion_by_menu(_events(spark, root), _orders(spark, root))
 
 
 def overall_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per search over all menus."""
     return report.overall_conversion(_events(spark, root), _orders(spark, root))
 
 
 def top_raters(spark: SparkSession, root: str) -> DataFrame:
+    """The five users who posted the most ratings."""
     return report.top_raters(_events(spark, root))
 
 
 def menu_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Menus ranked by number of orders (ties share a rank)."""
     return report.menu_popularity(_orders(spark, root))
 
 
 def top_menus_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """The three most ordered menus in each UTC hour of day."""
     return report.top_menus_per_hour(_orders(spark, root))
 
 
 def coupon_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of orders that used a coupon, per menu and overall."""
     return report.coupon_rate(_orders(spark, root))
 
 
 def revenue_by_menu(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, priced orders, revenue, price range and coupon orders per menu."""
     return report.revenue_by_menu(_orders(spark, root))
 
 
 def orders_for_menu(spark: SparkSession, root: str, menu: str = "Lebanese") -> DataFrame:
+    """The orders of one menu with time, coupon and price."""
     return report.orders_for_menu(_orders(spark, root), menu)
 
 
 def preview_events(spark: SparkSession, root: str) -> DataFrame:
+    """Any five rows of the landed events table."""
     return report.preview(_events(spark, root), 5)
 
 
 def average_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Mean star rating over valid ratings, and how many ratings are invalid."""
     return report.average_rating(_events(spark, root))
 
 
 def orders_by_local_hour(
     spark: SparkSession, root: str, zone: str = "America/Los_Angeles"
 ) -> DataFrame:
+    """Orders per menu and local hour of day in a chosen time zone."""
     return report.orders_by_local_hour(_orders(spark, root), zone)
 
 
 def orders_by_weekday_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per ISO day of week and UTC hour."""
     return report.orders_by_weekday_hour(_orders(spark, root))
 
 
 def peak_hour(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest UTC hour of day per event type."""
     return report.peak_hour(_events(spark, root), _orders(spark, root))
 
 
 def peak_window_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of logins and of orders in the evening window of UTC hours 18 to 20."""
     return report.peak_window_share(_events(spark, root), _orders(spark, root))
 
 
 def login_order_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of logins and orders over the UTC hours of day."""
     return report.login_order_correlation(_events(spark, root), _orders(spark, root))
 
 
 def average_monthly_signups(spark: SparkSession, root: str) -> DataFrame:
+    """Mean profile creations per UTC calendar month that has any."""
     return report.average_monthly_signups(_events(spark, root))
 
 
@@ -171,34 +201,42 @@ def _records_to_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
+    """Topic records that cannot be routed, with the reason."""
     return quality.quarantine(_records_to_parse(spark, root))
 
 
 def dedupe_replayed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Topic records with broker re-deliveries removed (one per partition and offset)."""
     return records.dedupe_replayed_records(_records(spark, root))
 
 
 def retry_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Producer retries: records repeating a payload sent at most 10 seconds before."""
     return records.find_retries(_records(spark, root))
 
 
 def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic partition: records in, and how many go to orders, events and rejects."""
     return quality.ingest_reconciliation(_records_to_parse(spark, root))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Routable records per event type and lateness of record time behind event time."""
     return quality.late_arrival_report(_records_to_parse(spark, root))
 
 
 def event_time_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per event type: records with missing, invalid, offset and plain event times."""
     return quality.event_time_quality(_records_to_parse(spark, root))
 
 
 def uid_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per landed table and user-id class (valid, na, null, malformed)."""
     return quality.uid_quality(_events(spark, root), _orders(spark, root))
 
 
 def events_by_client(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct users per serving host and client user agent."""
     return quality.events_by_client(_events(spark, root), _orders(spark, root))
 
 
@@ -299,26 +337,32 @@ def _routes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_query_arguments(spark: SparkSession, root: str) -> DataFrame:
+    """The decoded query arguments of each logged request."""
     return requests.parse_query_arguments(_requests(spark, root))
 
 
 def requests_to_events(spark: SparkSession, root: str) -> DataFrame:
+    """One event per routable logged request, as the app's route table defines it."""
     return requests.requests_to_events(_requests(spark, root), _routes(spark, root))
 
 
 def unroutable_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Logged requests that yield no event, with the reason."""
     return requests.unroutable_requests(_requests(spark, root), _routes(spark, root))
 
 
 def assign_user_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Gap-free sequential user numbers and ids for registrations, in arrival order."""
     return requests.assign_user_ids(_requests(spark, root), _routes(spark, root))
 
 
 def merge_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Each event's payload as key/value rows: fields plus request headers, headers winning."""
     return requests.merge_headers(_requests(spark, root), _routes(spark, root))
 
 
 def publish_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Each routable request's event as the JSON record published to the topic."""
     return requests.encode_events(_requests(spark, root), _routes(spark, root))
 
 
@@ -339,34 +383,42 @@ def requests_to_landed_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One profile per user: rows of each kind, first and last seen."""
     return users.user_activity_summary(_events(spark, root), _orders(spark, root))
 
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct active users and rows per UTC day."""
     return users.daily_active_users(_events(spark, root), _orders(spark, root))
 
 
 def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """User sessions separated by more than 30 minutes of inactivity."""
     return users.user_sessions(_events(spark, root), _orders(spark, root))
 
 
 def distinct_user_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per menu: distinct searchers, distinct buyers and buyers who also searched."""
     return users.distinct_user_conversion(_events(spark, root), _orders(spark, root))
 
 
 def searchers_without_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Users who search but never order, with their searches and latest search."""
     return users.searchers_without_orders(_events(spark, root), _orders(spark, root))
 
 
 def idle_logins(spark: SparkSession, root: str) -> DataFrame:
+    """Users who log in and do nothing else, with their logins."""
     return users.idle_logins(_events(spark, root), _orders(spark, root))
 
 
 def weekly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Users of each first-seen week active in each later week."""
     return users.weekly_retention_cohorts(_events(spark, root), _orders(spark, root))
 
 
 def time_to_first_order(spark: SparkSession, root: str) -> DataFrame:
+    """Per signed-up user: sign-up time, first order after it, and seconds between."""
     return users.time_to_first_order(_events(spark, root), _orders(spark, root))
 
 
@@ -374,14 +426,17 @@ def time_to_first_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_buyers_by_menu(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buyers per menu (HyperLogLog++, within 5%), with exact order counts."""
     return approximate.approx_distinct_buyers_by_menu(_orders(spark, root))
 
 
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, p90 and p99 order price per menu, rank error at most 1% of n."""
     return approximate.approx_price_quantiles(_orders(spark, root))
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct users per UTC day (HyperLogLog++, within 5%), with exact row counts."""
     return approximate.approx_daily_active_users(_events(spark, root), _orders(spark, root))
 
 
@@ -418,12 +473,14 @@ def register_landed_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_landed_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Columns and types of the landed tables as the catalog reports them."""
     session = _registered_session(spark, root)
     parts = [catalog.describe_table(session, name) for name in catalog.LANDED_TABLES]
     return parts[0].unionByName(parts[1])
 
 
 def list_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Tables registered for the app in a fresh current database."""
     return catalog.list_tables(_registered_session(spark, root))
 
 
