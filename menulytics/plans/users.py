@@ -292,3 +292,59 @@ SELECT s.uid, s.registered_at, f.first_order_at,
   CAST(floor((epoch_us(f.first_order_at) - epoch_us(s.registered_at)) / 1000000) AS BIGINT) AS seconds_to_order
 FROM s LEFT JOIN f USING (uid)
 """
+
+
+def search_to_order_funnel(
+    events: DataFrame, orders: DataFrame, within_seconds: int = 1800, chunk_seconds: int = 3_600
+) -> DataFrame:
+    """Per menu: searches by users, and how many of them the same user
+    followed with an order of the same menu (exact text) within
+    ``within_seconds`` (at or after the search). Unlike the event-count
+    ratio, this links each search to its user's own orders.
+
+    A range join built from windows: rows are keyed by (user, menu, hour
+    chunk); an order also joins the previous chunk when it falls in the
+    first ``within_seconds`` of its own, so every (search, order) pair in
+    range shares a chunk. Within a chunk a range frame over the next
+    ``within_seconds`` finds whether any order follows a search. A busy
+    user's rows are split by hour, and no pairs are materialized.
+    """
+    if within_seconds > chunk_seconds:
+        raise ValueError("within_seconds must not exceed chunk_seconds")
+    within_us = within_seconds * 1_000_000
+    chunk_us = chunk_seconds * 1_000_000
+    ts = F.col("event_timestamp")
+    keep = is_user(F.col("uid")) & F.col("description").isNotNull() & ts.isNotNull()
+    s = events.where(keep & (F.col("event_type") == SEARCH)).select(
+        "uid", "description", F.unix_micros(ts).alias("t"), F.lit(True).alias("is_search")
+    )
+    o = orders.where(keep).select("uid", "description", F.unix_micros(ts).alias("t"), F.lit(False).alias("is_search"))
+    rows = s.unionByName(o).withColumn("chunk", F.floor(F.col("t") / chunk_us))
+    early = o.withColumn("chunk", F.floor(F.col("t") / chunk_us) - 1).where(
+        F.col("t") - (F.col("chunk") + 1) * chunk_us < within_us
+    )
+    keyed = rows.unionByName(early)
+    w = Window.partitionBy("uid", "description", "chunk").orderBy("t").rangeBetween(0, within_us)
+    next_order = F.min(F.when(~F.col("is_search"), F.col("t"))).over(w)
+    marked = keyed.withColumn("next_order", next_order).where(
+        F.col("is_search") & (F.floor(F.col("t") / chunk_us) == F.col("chunk"))
+    )
+    counts = marked.groupBy("description").agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.count_if(F.col("next_order").isNotNull()).alias("converted"),
+    )
+    return counts.withColumn("conversion", rounded_ratio(F.col("converted"), F.col("searches")))
+
+
+SEARCH_TO_ORDER_FUNNEL_SQL = """
+WITH s AS (SELECT uid, description, event_timestamp AS t FROM app_events
+           WHERE event_type = 'menu_search' AND uid IS NOT NULL AND uid <> 'na'
+             AND description IS NOT NULL AND event_timestamp IS NOT NULL),
+o AS (SELECT uid, description, event_timestamp AS t FROM app_orders
+      WHERE uid IS NOT NULL AND uid <> 'na' AND description IS NOT NULL AND event_timestamp IS NOT NULL),
+m AS (SELECT s.description, EXISTS (SELECT 1 FROM o WHERE o.uid = s.uid AND o.description = s.description
+                                    AND o.t >= s.t AND o.t <= s.t + INTERVAL 30 MINUTE) AS converted FROM s)
+SELECT description, count(*) AS searches, count(*) FILTER (WHERE converted) AS converted,
+  CAST((2000 * count(*) FILTER (WHERE converted) + count(*)) // (2 * count(*)) AS DOUBLE) / 1000 AS conversion
+FROM m GROUP BY description
+"""

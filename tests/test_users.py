@@ -24,6 +24,7 @@ CASES = [
     (jobs.idle_logins, users.IDLE_LOGINS_SQL, ["uid", "logins"]),
     (jobs.weekly_retention_cohorts, users.WEEKLY_RETENTION_COHORTS_SQL, ["cohort_week", "weeks_since", "active_users", "cohort_size"]),
     (jobs.time_to_first_order, users.TIME_TO_FIRST_ORDER_SQL, ["uid", "registered_at", "first_order_at", "seconds_to_order"]),
+    (jobs.search_to_order_funnel, users.SEARCH_TO_ORDER_FUNNEL_SQL, ["description", "searches", "converted", "conversion"]),
 ]
 
 
@@ -113,3 +114,26 @@ def test_approx_quantiles_within_rank_error(spark, request, which):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, (r.description, q, v)
             assert min(abs(k - target) for k in ranks) <= 0.01 * n, (r.description, q, v, target)
+
+
+def test_funnel_pairs_across_hour_boundaries(spark):
+    """Searches near the end of an hour match orders early in the next one;
+    an order exactly 30 minutes later counts, one a second later does not.
+    The rows are made up for the test."""
+    import datetime as dt
+
+    from menulytics import schemas
+
+    t = dt.datetime(2024, 5, 3, 10, 50)
+    def ev(uid, menu, ts):
+        return ("{}", ts, None, None, None, menu, ts, "menu_search", uid)
+    def od(uid, menu, ts):
+        return ("{}", ts, None, None, None, "No", menu, ts, "order_food", 20, uid)
+    events = spark.createDataFrame([ev("A1", "Pizza", t), ev("A1", "Pizza", t), ev("A2", "Pizza", t),
+                                    ev("A3", "Thai", t), ev("A4", "Thai", t)], schemas.APP_EVENTS)
+    orders = spark.createDataFrame([od("A1", "Pizza", t + dt.timedelta(minutes=30)),
+                                    od("A2", "Pizza", t + dt.timedelta(minutes=30, seconds=1)),
+                                    od("A3", "Thai", t - dt.timedelta(seconds=1)),
+                                    od("A4", "Sushi", t + dt.timedelta(minutes=5))], schemas.APP_ORDERS)
+    got = {r.description: (r.searches, r.converted) for r in users.search_to_order_funnel(events, orders).collect()}
+    assert got == {"Pizza": (3, 2), "Thai": (2, 0)}
