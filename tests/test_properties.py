@@ -158,7 +158,7 @@ def test_batch_routing_equals_streaming_ingest(spark, odd, scratch_dir):
 
 def test_results_do_not_depend_on_partition_count(spark, odd):
     names = ["conversion_by_menu", "user_sessions", "time_to_first_order", "assign_user_ids", "retry_duplicates",
-             "menu_popularity", "weekly_retention_cohorts", "distinct_user_conversion"]
+             "menu_popularity", "weekly_retention_cohorts", "distinct_user_conversion", "search_to_order_funnel"]
     before = spark.conf.get("spark.sql.shuffle.partitions")
     results = []
     try:
