@@ -150,7 +150,12 @@ def dedupe_retries(records: DataFrame, within: str = "10 seconds") -> DataFrame:
     """Drop broker re-deliveries (same topic, partition, offset) and
     producer retries (byte-identical payload) that arrive within ``within``
     of the first copy, by record time. Keys are kept in state only until the
-    watermark passes them, and payloads are keyed by a SHA-256 digest."""
+    watermark passes them, and payloads are keyed by a SHA-256 digest.
+
+    This is Spark's bounded-state deduplication: the bound decides how long
+    a key is remembered, so copies further apart than ``within`` that reach
+    the same micro-batch are dropped as well. ``find_retries`` gives the
+    exact time-bounded definition over a stored topic."""
     keyed = records.withColumn("_digest", F.sha2(F.coalesce(F.col("value"), F.lit(b"")), 256))
     once = keyed.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(
         ["topic", "partition", "offset"]

@@ -197,3 +197,15 @@ def test_volume_load_hours_coupons_and_months(spark, scratch_dir):
     assert months == {1: 69, 2: 76, 3: 59, 4: 52, 5: 46, 6: 64, None: 1}
     avg = report.average_monthly_signups(events).first()
     assert (avg.months, avg.avg_signups) == (6, 61.0)
+
+
+def test_smoke_load_one_request_of_each_kind(spark):
+    """The 19 request kinds once each give 4 orders and 15 events."""
+    from menulytics.operators.requests import requests_to_events
+
+    rows = [(i, None, "GET", url, None, "A00001", "d", 20, "No", None) for i, (url, _) in enumerate(LOAD)]
+    requests = spark.createDataFrame(rows, schemas.HTTP_REQUESTS)
+    routes = spark.createDataFrame(schemas.DEFAULT_ROUTES, schemas.ROUTE_MAP)
+    events = requests_to_events(requests, routes)
+    assert events.where(F.col("event_type") == "order_food").count() == 4
+    assert events.where(F.col("event_type") != "order_food").count() == 15
