@@ -590,11 +590,13 @@ def stream_session_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedupe_retries(spark: SparkSession, root: str) -> DataFrame:
-    """Fan-out ingest of the topic with retries and re-deliveries dropped
-    within ten seconds; rows per target."""
+    """Ingest the topic with re-deliveries and producer retries (identical
+    payloads within ten seconds) removed before landing; rows per target."""
     layout = IngestLayout(run_dir(spark, "stream_dedupe_retries"))
-    deduped = live.dedupe_retries(topic_stream(spark, root, spread=False))
-    ingest.await_all(ingest.ingest_all(deduped, layout.root, BOUNDED_TRIGGER))
+    query = live.land_without_retries(
+        topic_stream(spark, root, spread=False), layout.root, layout.checkpoint("deduped"), trigger=BOUNDED_TRIGGER
+    )
+    ingest.await_all([query])
     return _target_counts(spark, layout)
 
 

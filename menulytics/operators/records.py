@@ -21,6 +21,23 @@ def dedupe_replayed_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
+def record_digests(records: DataFrame) -> DataFrame:
+    """Distinct records with a non-empty payload, reduced to what retry
+    detection needs: position, time in microseconds, SHA-256 digest and byte
+    length of the payload."""
+    return (
+        dedupe_replayed_records(records)
+        .where(F.col("value").isNotNull() & (F.length("value") > 0))
+        .select(
+            "partition",
+            "offset",
+            F.unix_micros("timestamp").alias("ts"),
+            F.sha2(F.col("value"), 256).alias("digest"),
+            F.length("value").alias("size"),
+        )
+    )
+
+
 def find_retries(
     records: DataFrame, within_seconds: int = 10, bucket_seconds: int = 60
 ) -> DataFrame:
@@ -29,32 +46,30 @@ def find_retries(
 
     Records are ordered by (timestamp, partition, offset). For each retry the
     result names the earliest such earlier record as the original.
+    """
+    return retries_among(record_digests(records), within_seconds, bucket_seconds)
+
+
+def retries_among(digests: DataFrame, within_seconds: int = 10, bucket_seconds: int = 60) -> DataFrame:
+    """Retries among rows of (partition, offset, ts, digest, size), as in
+    ``find_retries``.
 
-    Plan: records are keyed by a SHA-256 digest and the byte length of the
-    payload (so the shuffle carries 40 bytes, not the payload) and by a time
-    bucket of ``bucket_seconds``. A record close to the end of its bucket is
-    also copied into the next bucket as a candidate original, so no pair
-    within the window is split. Within each (payload, bucket) a range window
-    over the last ``within_seconds`` finds the smallest (timestamp,
-    partition, offset). Even a payload repeated millions of times is spread
-    over its one-minute buckets rather than sorted in one task; the copies
-    into the next bucket add one sixth of the (small) shuffled rows.
+    Plan: rows are keyed by the payload's digest and length (so the shuffle
+    carries 40 bytes, not the payload) and by a time bucket of
+    ``bucket_seconds``. A row close to the end of its bucket is also copied
+    into the next bucket as a candidate original, so no pair within the
+    window is split. Within each (payload, bucket) a range window over the
+    last ``within_seconds`` finds the smallest (timestamp, partition,
+    offset). Even a payload repeated millions of times is spread over its
+    one-minute buckets rather than sorted in one task; the copies into the
+    next bucket add one sixth of the (small) shuffled rows.
     """
     if bucket_seconds <= within_seconds:
         raise ValueError("bucket_seconds must exceed within_seconds")
     window_us = within_seconds * 1_000_000
     bucket_us = bucket_seconds * 1_000_000
-    base = (
-        dedupe_replayed_records(records)
-        .where(F.col("value").isNotNull() & (F.length("value") > 0))
-        .select(
-            "partition",
-            "offset",
-            F.unix_micros("timestamp").alias("ts"),
-            F.sha2(F.col("value"), 256).alias("digest"),
-            F.length("value").alias("size"),
-        )
-        .withColumn("bucket", F.floor(F.col("ts") / bucket_us))
+    base = digests.select("partition", "offset", "ts", "digest", "size").withColumn(
+        "bucket", F.floor(F.col("ts") / bucket_us)
     )
     native = base.withColumn("native", F.lit(True))
     spill = base.where(F.col("ts") >= (F.col("bucket") + 1) * bucket_us - window_us).select(

@@ -20,13 +20,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from menulytics.functions import rounded_ratio, utc_date
-from menulytics.operators.routing import routable_fields
+from menulytics.operators.records import dedupe_replayed_records, retries_among
+from menulytics.operators.routing import classify_records, routable_fields, to_events, to_orders, to_quarantine
 from menulytics.plans.quality import ROUTED_CTE
-from menulytics.streaming.commit import VersionedTable
-from menulytics.streaming.ingest import DEFAULT_TRIGGER
+from menulytics.streaming.commit import VersionedTable, publish_batch
+from menulytics.streaming.ingest import DEFAULT_TRIGGER, IngestLayout
 
 SEARCH = "menu_search"
 
@@ -168,6 +169,86 @@ def dedupe_retries(records: DataFrame, within: str = "10 seconds") -> DataFrame:
     return keyed_once.dropDuplicatesWithinWatermark(["_key"]).drop("_digest", "_key")
 
 
+RECENT_RECORDS = StructType(
+    [
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("ts", LongType()),
+        StructField("digest", StringType()),
+        StructField("size", IntegerType()),
+    ]
+)
+
+
+def land_without_retries(
+    records: DataFrame,
+    root: str,
+    checkpoint: str,
+    within_seconds: int = 10,
+    lateness_seconds: int = 600,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Land the topic into the orders, events and quarantine tables under
+    ``root`` with broker re-deliveries and producer retries removed.
+
+    A record is dropped when it repeats the position of a record already
+    seen, or when a byte-identical payload was sent at most
+    ``within_seconds`` before it, exactly as ``find_retries`` defines it.
+    Each micro-batch is checked together with the digests of the records
+    of earlier batches from the last ``within_seconds`` + ``lateness_seconds``
+    (kept as a small versioned table), so a record arriving up to that late
+    is still compared with everything it could repeat. Survivors are routed
+    and appended once per batch id; a replayed batch changes nothing.
+    """
+    layout = IngestLayout(root)
+    recent = VersionedTable(f"{root}/_recent_records")
+    keep_us = (within_seconds + lateness_seconds) * 1_000_000
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = dedupe_replayed_records(batch).persist()
+        try:
+            previous_version = recent.latest_before(spark, batch_id)
+            previous = (
+                recent.read_version(spark, previous_version, RECENT_RECORDS)
+                if previous_version is not None
+                else spark.createDataFrame([], RECENT_RECORDS)
+            )
+            current = batch.select(
+                "partition",
+                "offset",
+                F.unix_micros("timestamp").alias("ts"),
+                F.when(F.length("value") > 0, F.sha2(F.col("value"), 256)).alias("digest"),
+                F.length("value").alias("size"),
+            )
+            fresh = current.join(previous.select("partition", "offset"), ["partition", "offset"], "left_anti")
+            seen = fresh.unionByName(previous)
+            retries = retries_among(seen.where(F.col("digest").isNotNull()), within_seconds).select(
+                "partition", "offset"
+            )
+            kept = (
+                batch.join(previous.select("partition", "offset"), ["partition", "offset"], "left_anti")
+                .join(retries, ["partition", "offset"], "left_anti")
+            )
+            classified = classify_records(kept)
+            publish_batch(to_orders(classified), layout.orders, batch_id, "deduped")
+            publish_batch(to_events(classified), layout.events, batch_id, "deduped")
+            publish_batch(to_quarantine(classified), layout.quarantine, batch_id, "deduped")
+            if not recent.has_version(spark, batch_id):
+                horizon = seen.agg(F.max("ts")).first()[0]
+                tail = seen if horizon is None else seen.where(F.col("ts") >= horizon - keep_us)
+                recent.write(tail, batch_id)
+        finally:
+            batch.unpersist()
+
+    return (
+        records.writeStream.foreachBatch(land)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+        .start()
+    )
+
+
 def daily_metrics_upsert(
     records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -233,3 +314,16 @@ DAILY_METRICS_UPSERT_SQL = _routed_sql("""
 SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date, event_type, count(*) AS cnt
 FROM routed WHERE reason IS NULL GROUP BY ALL
 """)
+
+STREAM_DEDUPE_RETRIES_SQL = _routed_sql("""
+, d AS (SELECT DISTINCT ON (partition, "offset") partition, "offset", timestamp, value, target FROM routed),
+v AS (SELECT * FROM d WHERE value IS NOT NULL AND octet_length(value) > 0),
+rt AS (SELECT DISTINCT a.partition, a."offset" FROM v a JOIN v b ON a.value = b.value
+        AND b.timestamp >= a.timestamp - INTERVAL 10 SECOND AND b.timestamp <= a.timestamp
+        AND (b.timestamp < a.timestamp OR (b.timestamp = a.timestamp AND
+             (b.partition < a.partition OR (b.partition = a.partition AND b."offset" < a."offset"))))),
+kept AS (SELECT d.target FROM d LEFT JOIN rt ON d.partition = rt.partition AND d."offset" = rt."offset"
+         WHERE rt.partition IS NULL),
+tg AS (SELECT * FROM (VALUES ('orders'), ('events'), ('rejected')) x(target))
+SELECT tg.target, count(kept.target) AS cnt FROM tg LEFT JOIN kept ON tg.target = kept.target GROUP BY tg.target
+""")

@@ -22,6 +22,7 @@ CASES = [
     (jobs.stream_conversion_by_menu, live.STREAM_CONVERSION_BY_MENU_SQL,
      ["menu_search", "count_searches", "count_orders", "order_ratio"]),
     (jobs.daily_metrics_upsert, live.DAILY_METRICS_UPSERT_SQL, ["event_date", "event_type", "cnt"]),
+    (jobs.stream_dedupe_retries, live.STREAM_DEDUPE_RETRIES_SQL, ["target", "cnt"]),
 ]
 
 
@@ -164,3 +165,34 @@ def test_stream_sessions_equal_batch_sessions(spark, scratch_dir):
     # A00002: [200, 230, 231] and [600].
     assert streamed.count() == 4
     assert sorted(r.events for r in streamed.collect()) == [1, 2, 2, 3]
+
+
+def test_retries_are_removed_across_batches(spark, scratch_dir):
+    """The original of a retry may sit in an earlier micro-batch; a
+    re-delivered record is dropped in any later batch; a batch run again
+    after a crash adds nothing."""
+    source = os.path.join(scratch_dir, "topic")
+    os.makedirs(source)
+    e1, e2 = _event("login", 3, 10, uid="A1"), _event("login", 3, 11, uid="A2")
+    t = BASE
+    _write_records(spark, source, "p0", [(0, t, e1), (1, t + dt.timedelta(seconds=1), e2), (2, t, None)])
+    _write_records(spark, source, "p1", [
+        (3, t + dt.timedelta(seconds=8), e1),      # retry of offset 0, previous batch
+        (4, t + dt.timedelta(seconds=30), e2),     # same payload, too late to be a retry
+        (1, t + dt.timedelta(seconds=1), e2),      # re-delivery of offset 1
+        (5, t + dt.timedelta(seconds=31), None),   # empty payloads are never retries
+    ])
+    root, ckpt = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "ckpt")
+    layout = ingest.IngestLayout(root)
+
+    def run():
+        stream = spark.readStream.schema(schemas.TOPIC_RECORDS).option("maxFilesPerTrigger", "1").parquet(source)
+        ingest.await_all([live.land_without_retries(stream, root, ckpt, trigger=BOUNDED_TRIGGER)])
+        return {r.target: r.cnt for r in jobs._target_counts(spark, layout).collect()}
+
+    assert run() == {"events": 3, "orders": 0, "rejected": 2}
+    last = max(int(n) for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(ckpt, "commits", name)):
+            os.remove(os.path.join(ckpt, "commits", name))
+    assert run() == {"events": 3, "orders": 0, "rejected": 2}
