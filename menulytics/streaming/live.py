@@ -230,10 +230,15 @@ def land_without_retries(
                 batch.join(previous.select("partition", "offset"), ["partition", "offset"], "left_anti")
                 .join(retries, ["partition", "offset"], "left_anti")
             )
-            classified = classify_records(kept)
-            publish_batch(to_orders(classified), layout.orders, batch_id, "deduped")
-            publish_batch(to_events(classified), layout.events, batch_id, "deduped")
-            publish_batch(to_quarantine(classified), layout.quarantine, batch_id, "deduped")
+            # The three tables are written from one evaluation of the
+            # surviving, classified records.
+            classified = classify_records(kept).persist()
+            try:
+                publish_batch(to_orders(classified), layout.orders, batch_id, "deduped")
+                publish_batch(to_events(classified), layout.events, batch_id, "deduped")
+                publish_batch(to_quarantine(classified), layout.quarantine, batch_id, "deduped")
+            finally:
+                classified.unpersist()
             if not recent.has_version(spark, batch_id):
                 horizon = seen.agg(F.max("ts")).first()[0]
                 tail = seen if horizon is None else seen.where(F.col("ts") >= horizon - keep_us)
