@@ -14,27 +14,53 @@ from pyspark.sql import functions as F
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
-def dedupe_replayed_records(records: DataFrame) -> DataFrame:
+MAX_BROADCAST_KEYS = 2_000_000
+"""Largest number of repeated record positions broadcast to the tasks
+(about 60 MB); beyond it the plain shuffle-based deduplication is used."""
+
+
+def dedupe_replayed_records(records: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """One row per (topic, partition, offset). Rows sharing that key are
     identical, so any one stands for them. Records with the same payload at
-    different offsets all stay."""
-    return records.dropDuplicates(RECORD_KEY)
+    different offsets all stay.
+
+    Re-deliveries are rare, so the full records (payload included) are not
+    shuffled: the repeated positions are found by a key-only aggregation;
+    when there are at most ``max_broadcast_keys`` of them they are
+    broadcast, records at other positions pass through a broadcast
+    anti-join untouched, and only the repeated copies are shuffled to keep
+    one each. With more repeated positions than that, all records are
+    deduplicated by a shuffle on the key.
+    """
+    repeated = (
+        records.groupBy(*RECORD_KEY)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+        .select(*RECORD_KEY)
+    )
+    if repeated.count() > max_broadcast_keys:
+        return records.dropDuplicates(RECORD_KEY)
+    keys = F.broadcast(repeated)
+    singles = records.join(keys, RECORD_KEY, "left_anti")
+    copies = records.join(keys, RECORD_KEY, "left_semi").dropDuplicates(RECORD_KEY)
+    return singles.unionByName(copies)
 
 
 def record_digests(records: DataFrame) -> DataFrame:
-    """Distinct records with a non-empty payload, reduced to what retry
-    detection needs: position, time in microseconds, SHA-256 digest and byte
-    length of the payload."""
+    """Records with a non-empty payload, one per position, reduced to what
+    retry detection needs: position, time in microseconds, SHA-256 digest
+    and byte length of the payload. Copies of a position are identical, so
+    the small projection is deduplicated instead of the full records."""
     return (
-        dedupe_replayed_records(records)
-        .where(F.col("value").isNotNull() & (F.length("value") > 0))
+        records.where(F.col("value").isNotNull() & (F.length("value") > 0))
         .select(
-            "partition",
-            "offset",
+            *RECORD_KEY,
             F.unix_micros("timestamp").alias("ts"),
             F.sha2(F.col("value"), 256).alias("digest"),
             F.length("value").alias("size"),
         )
+        .dropDuplicates(RECORD_KEY)
+        .drop("topic")
     )
 
 

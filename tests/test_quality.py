@@ -25,3 +25,15 @@ CASES = [
 def test_audit_matches_sql(spark, request, which, job, sql, columns):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql, columns)
+
+
+def test_replay_dedupe_paths_agree(spark, odd):
+    """The broadcast path and the shuffle path give the same records."""
+    from menulytics.operators.records import dedupe_replayed_records
+    from tests.oracle import spark_rows
+
+    records = jobs._records(spark, odd)
+    fast = dedupe_replayed_records(records)
+    plain = dedupe_replayed_records(records, max_broadcast_keys=0)
+    assert spark_rows(fast) == spark_rows(plain)
+    assert fast.count() == records.select("topic", "partition", "offset").distinct().count()
