@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from menulytics.session import shared_dir
+
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
@@ -19,33 +21,44 @@ MAX_BROADCAST_KEYS = 2_000_000
 (about 60 MB); beyond it the plain shuffle-based deduplication is used."""
 
 
-def dedupe_replayed_records(records: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """One row per (topic, partition, offset). Rows sharing that key are
-    identical, so any one stands for them. Records with the same payload at
-    different offsets all stay.
+def drop_repeated_keys(df: DataFrame, keys: list[str], max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """One row per value of ``keys``, for tables where rows sharing a key
+    are exact copies and copies are rare (re-delivered records, log lines
+    written twice).
 
-    Re-deliveries are rare, so the full records (payload included) are not
-    shuffled: the repeated positions are found by a key-only aggregation;
-    when there are at most ``max_broadcast_keys`` of them they are
-    broadcast, records at other positions pass through a broadcast
+    The full rows are not shuffled: the repeated keys are found by a
+    key-only aggregation; when there are at most ``max_broadcast_keys`` of
+    them they are broadcast, rows with other keys pass through a broadcast
     anti-join untouched, and only the repeated copies are shuffled to keep
-    one each. With more repeated positions than that, all records are
-    deduplicated by a shuffle on the key.
+    one each. With more repeated keys than that, all rows are deduplicated
+    by a shuffle on the key.
     """
+    # The repeated keys are computed once and kept in the shared checkpoint
+    # folder, so counting and broadcasting them does not aggregate again.
+    shared_dir(df.sparkSession)
     repeated = (
-        records.groupBy(*RECORD_KEY)
+        df.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
-        .select(*RECORD_KEY)
+        .select(*keys)
+        .checkpoint(eager=True)
     )
     if repeated.count() > max_broadcast_keys:
-        return records.dropDuplicates(RECORD_KEY)
-    keys = F.broadcast(repeated)
-    singles = records.join(keys, RECORD_KEY, "left_anti")
-    copies = records.join(keys, RECORD_KEY, "left_semi").dropDuplicates(RECORD_KEY)
+        return df.dropDuplicates(keys)
+    marked = F.broadcast(repeated)
+    singles = df.join(marked, keys, "left_anti")
+    copies = df.join(marked, keys, "left_semi").dropDuplicates(keys)
     return singles.unionByName(copies)
 
 
+def dedupe_replayed_records(records: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """One row per (topic, partition, offset). Rows sharing that key are
+    identical, so any one stands for them. Records with the same payload at
+    different offsets all stay. Re-deliveries are rare, so the payloads are
+    not shuffled (see ``drop_repeated_keys``)."""
+    return drop_repeated_keys(records, RECORD_KEY, max_broadcast_keys)
+
+
 def record_digests(records: DataFrame) -> DataFrame:
     """Records with a non-empty payload, one per position, reduced to what
     retry detection needs: position, time in microseconds, SHA-256 digest
