@@ -179,3 +179,20 @@ def test_single_pass_ingest_equals_three_sinks(spark, request, which, scratch_di
     assert spark_rows(ingest.read_single_pass(spark, scratch_dir, "rejected")) == spark_rows(quarantine_records(records))
     plan = ingest.read_single_pass(spark, scratch_dir, "orders")._jdf.queryExecution().executedPlan().toString()
     assert "target=orders" in plan or "PartitionFilters: [isnotnull(target" in plan
+
+
+def test_single_pass_ingest_restarts_without_duplicates(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "topic")
+    os.makedirs(source)
+    root = os.path.join(scratch_dir, "landed")
+
+    def run():
+        stream = spark.readStream.schema(schemas.TOPIC_RECORDS).option("maxFilesPerTrigger", "1").parquet(source)
+        ingest.await_all([ingest.ingest_all_single_pass(stream, root, BOUNDED_TRIGGER)])
+        return {t: ingest.read_single_pass(spark, root, t).count() for t in ("orders", "events", "rejected")}
+
+    _write_topic_chunk(spark, source, 0, 40, "part-000")
+    assert run() == _expected(40)
+    assert run() == _expected(40)
+    _write_topic_chunk(spark, source, 40, 90, "part-001")
+    assert run() == _expected(90)
