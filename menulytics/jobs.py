@@ -417,6 +417,11 @@ def weekly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return users.weekly_retention_cohorts(_events(spark, root), _orders(spark, root))
 
 
+def repeat_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Per menu: distinct buyers, buyers who ordered it at least twice, and the repeat rate."""
+    return users.repeat_buyers(_orders(spark, root))
+
+
 def search_to_order_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per menu: searches, and those followed by the same user's order of that menu within 30 minutes."""
     return users.search_to_order_funnel(_events(spark, root), _orders(spark, root))

@@ -348,3 +348,27 @@ SELECT description, count(*) AS searches, count(*) FILTER (WHERE converted) AS c
   CAST((2000 * count(*) FILTER (WHERE converted) + count(*)) // (2 * count(*)) AS DOUBLE) / 1000 AS conversion
 FROM m GROUP BY description
 """
+
+
+def repeat_buyers(orders: DataFrame) -> DataFrame:
+    """Per menu: distinct buyers, buyers with two or more orders of it, and
+    the repeat rate. Orders are first counted per (menu, user), so a busy
+    user is one row per menu before the per-menu count."""
+    per_user = (
+        orders.where(F.col("description").isNotNull() & is_user(F.col("uid")))
+        .groupBy("description", "uid")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    counts = per_user.groupBy("description").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("n") >= 2).alias("repeat_buyers")
+    )
+    return counts.withColumn("repeat_rate", rounded_ratio(F.col("repeat_buyers"), F.col("buyers")))
+
+
+REPEAT_BUYERS_SQL = """
+WITH u AS (SELECT description, uid, count(*) AS n FROM app_orders
+           WHERE description IS NOT NULL AND uid IS NOT NULL AND uid <> 'na' GROUP BY ALL)
+SELECT description, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
+  CAST((2000 * count(*) FILTER (WHERE n >= 2) + count(*)) // (2 * count(*)) AS DOUBLE) / 1000 AS repeat_rate
+FROM u GROUP BY description
+"""

@@ -25,6 +25,7 @@ CASES = [
     (jobs.weekly_retention_cohorts, users.WEEKLY_RETENTION_COHORTS_SQL, ["cohort_week", "weeks_since", "active_users", "cohort_size"]),
     (jobs.time_to_first_order, users.TIME_TO_FIRST_ORDER_SQL, ["uid", "registered_at", "first_order_at", "seconds_to_order"]),
     (jobs.search_to_order_funnel, users.SEARCH_TO_ORDER_FUNNEL_SQL, ["description", "searches", "converted", "conversion"]),
+    (jobs.repeat_buyers, users.REPEAT_BUYERS_SQL, ["description", "buyers", "repeat_buyers", "repeat_rate"]),
 ]
 
 
