@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from menulytics.llm.byte_shards import byte_balanced_shards
 from menulytics.llm.language_ppm import fit_language_model, predict_language
+from menulytics.llm.personal_data import KINDS, find_personal_data, fit_span_model
 from menulytics.llm.simhash_groups import near_duplicate_groups
+from menulytics.llm.suffix_matches import benchmark_matches, hit_words
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -51,3 +53,38 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     return groups.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Find the passages of ten words or more that documents share with benchmark items."""
+    found = benchmark_matches(
+        _table(spark, root, "documents"), _table(spark, root, "benchmark"), keep=["doc_id"], window=10
+    )
+    names = F.array_sort(F.array_distinct("matches.item_id"))
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        hit_words().alias("n_hit"),
+        F.size(names).cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        (F.size("matches") > 0).alias("contaminated"),
+    )
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Find e-mail and IP addresses, card and phone numbers in every document."""
+    docs = _table(spark, root, "documents")
+    found = docs.select("doc_id", find_personal_data(F.col("text"), fit_span_model(docs)).alias("found"))
+    found = found.select("doc_id", "found.*")
+
+    def listed(spans: str):
+        kinds = F.array(*[F.lit(k) for k in KINDS])
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ","
+        )
+
+    counts = [
+        F.size(F.filter("exact", lambda s: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+        for i, kind in enumerate(KINDS)
+    ]
+    return found.select("doc_id", *counts, F.sha2(listed("exact"), 256).alias("base_sha256"), listed("spans").alias("spans"))
