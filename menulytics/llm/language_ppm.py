@@ -160,34 +160,30 @@ def fit_language_model(
 
 
 def predict_language(
-    docs: DataFrame, model: LanguageModel | None, text: str = "text", keep: str = "doc_id", max_bytes: int = 1 << 20
+    docs: DataFrame, model: LanguageModel | None, keep: list[str], text: str = "text", block_bytes: int = 1 << 20
 ) -> DataFrame:
-    """Add lang_pred and score to the column ``keep`` of every row.
+    """Return row (a struct of the columns ``keep``), lang_pred and score for every row of ``docs``.
 
     ``lang_pred`` is the language with the shortest code for the whole text, the first by name
     in a tie; ``und`` if the text is null or has no letter, or if there is no model. ``score``
-    is the language's share of the likelihood (0 to 1; 0 for ``und``). Other columns are not
-    read, and a repeated row gets a result each time.
+    is the language's share of the likelihood (0 to 1; 0 for ``und``). Repeated rows each get
+    their result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the training sample
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for block in blocks(batches, "text", max_bytes):
+        for block in blocks(batches, "text", block_bytes):
             data, offsets = utf8(block.column("text"))
-            known = _has_letter(block.column("text"), data, offsets)
+            known = _has_letter(block.column("text"), data, offsets) & (model is not None)
             best, score = np.full(len(known), UNDETERMINED, object), np.zeros(len(known))
-            if model is None:
-                known[:] = False
             if known.any():
                 bits = code_lengths(data, offsets, model)[known]
-                first = bits.argmin(axis=1)
-                best[known] = np.array(model.languages, object)[first]
+                best[known] = np.array(model.languages, object)[bits.argmin(axis=1)]
                 score[known] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
             yield pa.RecordBatch.from_arrays(
-                [block.column("kept"), pa.array(best, pa.string()), pa.array(score)], ["kept", "lang_pred", "score"]
+                [block.column("row"), pa.array(best, pa.string()), pa.array(score)], ["row", "lang_pred", "score"]
             )
 
-    rows = docs.select(F.col(keep).alias("kept"), F.col(text).alias("text"))
-    schema = rows.select("kept").schema.add("lang_pred", "string").add("score", "double")
-    return rows.mapInArrow(predict, schema).withColumnRenamed("kept", keep)
+    rows = docs.select(F.struct(*[docs[c] for c in keep]).alias("row"), F.col(text).alias("text"))
+    return rows.mapInArrow(predict, rows.select("row").schema.add("lang_pred", "string").add("score", "double"))

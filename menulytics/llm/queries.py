@@ -6,12 +6,16 @@ its operator's result over whole tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menulytics.llm.byte_shards import byte_balanced_shards
 from menulytics.llm.language_ppm import fit_language_model, predict_language
+from menulytics.llm.maxent_scores import score_texts
 from menulytics.llm.personal_data import KINDS, find_personal_data, fit_span_model
+from menulytics.llm.piece_viterbi import PieceCodec, encode_pieces
 from menulytics.llm.simhash_groups import near_duplicate_groups
 from menulytics.llm.suffix_matches import benchmark_matches, hit_words
 
@@ -42,9 +46,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predict every document's language; a quarter of the documents is held out of training."""
     docs = _table(spark, root, "documents")
     model = fit_language_model(docs.where(_remainder(4) != 2))
-    return predict_language(docs, model).withColumn("held_out", _remainder(4) == 2).select(
-        "doc_id", "held_out", "lang_pred", "score"
-    )
+    predicted = predict_language(docs, model, keep=["doc_id"]).select("row.doc_id", "lang_pred", "score")
+    return predicted.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -88,3 +91,20 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
         for i, kind in enumerate(KINDS)
     ]
     return found.select("doc_id", *counts, F.sha2(listed("exact"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def piece_codec() -> PieceCodec:
+    """The vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    return PieceCodec.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document into pieces and check that they decode to its exact text."""
+    encoded = encode_pieces(_table(spark, root, "documents"), piece_codec(), keep=["doc_id"])
+    return encoded.select("row.doc_id", F.size("pieces").alias("n_pieces"), "pieces", "round_trip")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document with a language model; a seventh of the documents is held out of training."""
+    scores = score_texts(_table(spark, root, "documents"), training=_remainder(7) != 2)
+    return scores.withColumn("held_out", _remainder(7) == 2)

@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -151,3 +151,20 @@ def near_duplicate_groups(
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = linked.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` with one document of each near-duplicate group, the one with the
+    smallest id. Of rows that repeat this id one stays. Rows without an id can't be told apart,
+    so they all stay."""
+    groups = near_duplicate_groups(docs, shingle_words, max_bits, id, text)
+    ids = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
+    ids = stored(ids.where("doc_id <> component_id or rows > 1"), "repeated-documents")
+    plain = docs.join(ids, docs[id] == ids["doc_id"], "left_anti")
+    again = ids.where("doc_id = component_id").select("doc_id")
+    row = docs.select(F.struct("*").alias("row"), F.col(id).alias("id"))
+    row = row.join(again, row["id"] == again["doc_id"], "left_semi")
+    one = row.withColumn("nth", F.row_number().over(Window.partitionBy("id").orderBy("id"))).where("nth = 1")
+    return plain.unionAll(one.select("row.*"))
