@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menulytics.llm.byte_shards import byte_balanced_shards
+from menulytics.llm.histogram_divergence import judge_documents
 from menulytics.llm.language_ppm import fit_language_model, predict_language
+from menulytics.llm.length_histogram import encoded_lengths, length_histogram, load_ranks
+from menulytics.llm.license_alignment import scan_licenses
 from menulytics.llm.maxent_scores import score_texts
 from menulytics.llm.personal_data import KINDS, find_personal_data, fit_span_model
 from menulytics.llm.piece_viterbi import PieceCodec, encode_pieces
@@ -108,3 +111,21 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every document with a language model; a seventh of the documents is held out of training."""
     scores = score_texts(_table(spark, root, "documents"), training=_remainder(7) != 2)
     return scores.withColumn("held_out", _remainder(7) == 2)
+
+
+def token_length_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Encode all documents and tell, for every length, what fits a context of that many tokens."""
+    encoding = load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return length_histogram(encoded_lengths(_table(spark, root, "documents"), encoding))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Find license notices in every document."""
+    found = scan_licenses(_table(spark, root, "documents"), keep=["doc_id"])
+    licenses = F.array_sort(F.array_distinct("matches.license"))
+    return found.select("row.doc_id", F.size("matches").alias("n_notices"), licenses.alias("licenses"), "matches")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every document by its distance from its language's histograms."""
+    return judge_documents(_table(spark, root, "documents"))
