@@ -82,21 +82,15 @@ def _features(tokens: np.ndarray, starts: np.ndarray, buckets: int) -> list[np.n
 
 
 def _log_softmax(features: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
-    scores = weights[-1] + weights[features[0]]
+    # Trained weights are small enough for exp().
+    scores = np.take(weights, features[0], axis=0)
     for rows in features[1:]:
-        scores += weights[rows]
-    scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        scores += np.take(weights, rows, axis=0)
+    scores += weights[-1]
+    scores -= np.log(np.exp(scores) @ np.ones(weights.shape[1], np.float32))[:, None]
     return scores
 
 
-def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """total[rows] += values, also where a row repeats."""
-    order = np.argsort(rows, kind="stable")
-    starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-    total[rows[order][starts]] += np.add.reduceat(values[order], starts)
-
-
 def count_words(docs: DataFrame, text: str, training: Column, block_bytes: int) -> DataFrame:
     """word (its hash), n (tokens in all texts) and n_training of every word, and of the end."""
 
@@ -119,9 +113,8 @@ def build_vocabulary(counts: DataFrame, own_classes: int, shared_classes: int, l
     known = F.count_if(F.col("n_training") > 0)
     total, tokens, distinct = counts.agg(F.sum("n"), F.sum("n_training"), known).first()
     # At most least_share words can each make up this share of all tokens.
-    rows = counts.where(F.col("n") * least_share >= (total or 0)).collect()
-    frequent = np.array([r["word"] for r in rows], np.int64).view(np.uint64)
-    times = np.array([r["n_training"] for r in rows], np.int64)
+    rows = counts.where(F.col("n") * least_share >= (total or 0)).select("word", "n_training").toArrow()
+    frequent, times = rows["word"].to_numpy().view(np.uint64), rows["n_training"].to_numpy()
     own = np.sort(frequent[np.lexsort((frequent, -times))][:own_classes])
     order = np.argsort(frequent)
     shared = F.pmod(F.shiftrightunsigned("word", _CLASS_SHIFT), F.lit(shared_classes))
@@ -144,18 +137,19 @@ def train_weights(docs: DataFrame, vocabulary: Vocabulary, text: str, id: str, b
 
         def gradient(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             vocabulary, weights = shared.value
-            seen, expected = np.zeros(weights.size), np.zeros(weights.shape, np.float32)
+            seen, expected = np.zeros(weights.size), np.zeros(weights.shape[::-1])
             for block in blocks(batches, "text", block_bytes):
                 tokens, starts = _tokens(block.column("text"))
                 features = _features(tokens, starts[:-1], buckets)
                 actual = _classes(tokens, vocabulary)
-                chance = np.exp(_log_softmax(features, weights))
+                chances = np.exp(_log_softmax(features, weights)).T.astype(np.float64, order="C")
                 for rows in features:
                     seen += np.bincount(rows * vocabulary.classes + actual, minlength=weights.size)
-                    _add_rows(expected, rows, chance)
-                expected[-1] += chance.sum(axis=0)
+                    for total, chance in zip(expected, chances):
+                        total += np.bincount(rows, chance, minlength=len(total))
+                expected[:, -1] += chances.sum(axis=1)
                 seen[-vocabulary.classes :] += np.bincount(actual, minlength=vocabulary.classes)
-            both = np.stack([seen.reshape(weights.shape).astype(np.float32), expected])
+            both = np.stack([seen.reshape(weights.shape), expected.T]).astype(np.float32)
             yield pa.RecordBatch.from_arrays([pa.array([both.tobytes()], pa.binary())], ["sums"])
 
         sums = parts.where(F.col("step") == step).select("text").mapInArrow(gradient, "sums binary").rdd
@@ -173,10 +167,10 @@ def score_texts(
     id: str = "doc_id",
     text: str = "text",
     buckets: int = 1 << 14,
-    own_classes: int = 32,
-    shared_classes: int = 16,
-    steps: int = 4,
-    least_share: int = 50_000,
+    own_classes: int = 16,
+    shared_classes: int = 8,
+    steps: int = 3,
+    least_share: int = 500_000,
 ) -> DataFrame:
     """Return doc_id, n_tokens, n_known, train_tokens, base_score and score for every row.
 
@@ -189,16 +183,16 @@ def score_texts(
     Words with at least 1 / ``least_share`` of all tokens are scored where the text is; only the
     rarer ones are joined with their counts, so no key of that join is frequent.
     """
-    counts = stored(count_words(docs, text, training, 8 << 20), "word-counts")
+    counts = stored(count_words(docs, text, training, 4 << 20), "word-counts")
     vocabulary = build_vocabulary(counts, own_classes, shared_classes, least_share)
-    weights = train_weights(docs.where(training), vocabulary, text, id, buckets, steps, 1 << 18)
+    weights = train_weights(docs.where(training), vocabulary, text, id, buckets, steps, 1 << 19)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, weights))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, weights = shared.value
         logs = np.log10(vocabulary.times + 1.0)
         sizes = np.concatenate([np.zeros(len(vocabulary.own)), np.log10(vocabulary.class_size)])
-        for block in blocks(batches, "text", 1 << 18):
+        for block in blocks(batches, "text", 1 << 19):
             tokens, starts = _tokens(block.column("text"))
             actual = _classes(tokens, vocabulary)
             chance = _log_softmax(_features(tokens, starts[:-1], buckets), weights)

@@ -13,9 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def blocks(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -69,9 +67,9 @@ def _letters() -> np.ndarray:
     return values
 
 
-@lru_cache(maxsize=2)
-def _powers(base: int, bits: int) -> np.ndarray:
-    out = np.full(1 << bits, base, np.uint64)
+@lru_cache(maxsize=1)
+def _powers(bits: int) -> np.ndarray:
+    out = np.full(1 << bits, _BASE, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
@@ -91,7 +89,10 @@ def words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tupl
     edges = offsets[:-1][offsets[:-1] < len(data)]
     starts[edges] = inside[edges]
     first = np.flatnonzero(starts)
-    bits = max(20, int(len(data)).bit_length())
-    values = np.where(inside, _letters()[data], np.uint64(0)) * _powers(_BASE, bits)[: len(data)]
-    sums = np.add.reduceat(values, first) if len(first) else np.zeros(0, np.uint64)
-    return mixed(sums * _powers(_BASE_INVERSE, bits)[first]), np.searchsorted(first, offsets)
+    if not len(first):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    sizes = np.diff(first, append=len(data))
+    places = np.arange(first[0], len(data)) - np.repeat(first, sizes)  # within each word
+    letters = np.where(inside, _letters()[data], np.uint64(0))[first[0] :]
+    sums = np.add.reduceat(letters * _powers(int(sizes.max()).bit_length())[places], first - first[0])
+    return mixed(sums), np.searchsorted(first, offsets)
