@@ -97,10 +97,11 @@ def build_model(texts: dict[str, list[str]], max_cells: int = 1 << 24) -> Langua
             code, n = code[known], n[known]
             counts[np.searchsorted(contexts, code // width), code % width, k] = n
         suffix_row = row[contexts % width ** (order - 1)] if order else np.zeros(len(contexts), np.int64)
-        longer = _known_before(table[suffix_row], counts)
+        slices = [slice(k, k + 2048) for k in range(0, len(contexts), 2048)]
+        longer = [_known_before(table[suffix_row[k]], counts[k]) for k in slices]
         row = np.tile(row, width) if order else row
         row[contexts] = len(table) + np.arange(len(contexts))
-        table = np.concatenate([table, longer])
+        table = np.concatenate([table, *longer])
     bits = -np.log2(np.maximum(table, 1e-30)).reshape(-1, len(languages))
     return LanguageModel(languages, symbols, width, row.astype(np.int32), bits)
 

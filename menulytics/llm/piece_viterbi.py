@@ -178,7 +178,7 @@ class PieceCodec:
             out[k] = tuple(ids[ids.count(_NONE) :])
         return out
 
-    def encode(self, texts: Sequence[str], remember: int = 400_000) -> list[list[int]]:
+    def encode(self, texts: Sequence[str], remember: int = 150_000) -> list[list[int]]:
         """The ids of each text's pieces. remember: how many words keep their result."""
         parts = [self._chunk.findall(" " + t) for t in texts]
         if len(self._known) > remember:
