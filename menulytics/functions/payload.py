@@ -17,12 +17,25 @@ from menulytics.functions.timefn import offset_time_ok, parse_event_time, plain_
 REJECT_REASONS = ("empty", "not_json", "not_object", "no_event_type")
 
 
+_END = "end of payload"
+
+
 def parse_payload(text: Column) -> Column:
     """Parse JSON text to a VARIANT; null when the text is not valid JSON.
 
-    Objects that repeat a key are treated as invalid JSON.
+    The parser stops after the first value, so the text is read as the first
+    element of an array whose second is a mark: anything else in the text
+    makes the array invalid or moves the mark. Objects that repeat a key and
+    text that is not UTF-8 are treated as invalid JSON.
     """
-    return F.try_parse_json(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+    def payload(array: Column) -> Column:
+        whole = F.try_variant_get(array, "$[1]", "string") == _END
+        return F.when(whole, F.try_variant_get(array, "$[0]", "variant"))
+
+    # Inside the function the parsed array is a value, computed once.
+    return F.when(F.is_valid_utf8(text), F.element_at(F.transform(F.array(parsed), payload), 1))
 
 
 def _path(key: str) -> str:

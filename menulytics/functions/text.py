@@ -50,4 +50,4 @@ def uid_class(uid: Column) -> Column:
 def form_decode(text: Column) -> Column:
     """Decode form-encoded text: ``+`` is a space and ``%XX`` are UTF-8
     bytes. Null when the text holds an invalid escape."""
-    return F.try_url_decode(text)
+    return F.when(~text.rlike("%(?![0-9A-Fa-f]{2})"), F.try_url_decode(text))

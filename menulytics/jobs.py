@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from menulytics import schemas
 from menulytics.operators import maintenance, records, requests
 from menulytics.plans import approximate, propensity, quality, report, users
-from menulytics.session import run_dir
+from menulytics.session import is_folder, run_dir
 from menulytics.sources import catalog, export, tables, topic
 from menulytics.streaming import ingest, live
 from menulytics.streaming.commit import VersionedTable
@@ -194,15 +194,9 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
     return tables.topic_records(spark, root)
 
 
-def _records_to_parse(spark: SparkSession, root: str) -> DataFrame:
-    """Topic records for audits that parse every payload: spread over the
-    cores first when the scan is narrower than the session."""
-    return tables.spread(tables.topic_records(spark, root))
-
-
 def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
     """Topic records that cannot be routed, with the reason."""
-    return quality.quarantine(_records_to_parse(spark, root))
+    return quality.quarantine(_records(spark, root))
 
 
 def dedupe_replayed_records(spark: SparkSession, root: str) -> DataFrame:
@@ -217,17 +211,17 @@ def retry_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per topic partition: records in, and how many go to orders, events and rejects."""
-    return quality.ingest_reconciliation(_records_to_parse(spark, root))
+    return quality.ingest_reconciliation(_records(spark, root))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Routable records per event type and lateness of record time behind event time."""
-    return quality.late_arrival_report(_records_to_parse(spark, root))
+    return quality.late_arrival_report(_records(spark, root))
 
 
 def event_time_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per event type: records with missing, invalid, offset and plain event times."""
-    return quality.event_time_quality(_records_to_parse(spark, root))
+    return quality.event_time_quality(_records(spark, root))
 
 
 def uid_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -243,18 +237,13 @@ def events_by_client(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest
 
 
-def topic_stream(spark: SparkSession, root: str, spread: bool = True, **options) -> DataFrame:
-    """The stored topic records under ``root`` as a streaming source.
-
-    With ``spread``, when the stored topic is too small for its file splits
-    to occupy every core (e.g. one file with one row group), each
-    micro-batch is spread over the cores before parsing; a large topic is
-    read as it is split. Queries that shuffle before parsing anyway pass
-    ``spread=False``.
-    """
-    stream = topic.read_topic_stream(spark, root, file_glob="topic_records.parquet", **options)
-    width = tables.narrow_scan_width(spark, tables.table_path(root, "topic_records")) if spread else None
-    return stream.repartition(width) if width else stream
+def topic_stream(spark: SparkSession, root: str, **options) -> DataFrame:
+    """The stored topic records under ``root`` as a streaming source: all
+    part files of a folder, or the one file that holds them."""
+    path = tables.table_path(root, "topic_records")
+    if is_folder(spark, path):
+        return topic.read_topic_stream(spark, path, **options)
+    return topic.read_topic_stream(spark, root, file_glob=path.rpartition("/")[2], **options)
 
 
 def _read_landed(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -495,12 +484,19 @@ def list_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 ADHOC_SQL = """
-SELECT s.description AS menu_search, s.cnt AS count_searches, o.cnt AS count_orders,
-       round(CAST(o.cnt AS DOUBLE) / s.cnt, 3) AS order_ratio
-FROM (SELECT description, count(uid) AS cnt FROM app_events WHERE event_type = 'menu_search' GROUP BY description) s
-JOIN (SELECT description, count(uid) AS cnt FROM app_orders GROUP BY description) o
-  ON s.description = o.description
+WITH coupon_users AS (
+  SELECT uid, max(lower(coupon) IN ('yes', 'y', 'true')) AS used_coupon
+  FROM app_orders WHERE uid IS NOT NULL AND uid <> 'na' GROUP BY uid
+), stars AS (
+  SELECT uid, try_cast(description AS INT) AS stars FROM app_events WHERE event_type = 'post_rating'
+)
+SELECT coalesce(used_coupon, false) AS used_coupon, count(DISTINCT uid) AS raters,
+       try_divide(sum(stars), count(stars)) AS average_stars
+FROM coupon_users JOIN stars USING (uid)
+WHERE stars BETWEEN 1 AND 5
+GROUP BY 1
 """
+"""Do buyers who use coupons rate the app better than those who never do?"""
 
 
 def adhoc_sql_views(spark: SparkSession, root: str, sql: str = ADHOC_SQL) -> DataFrame:
@@ -599,7 +595,7 @@ def stream_dedupe_retries(spark: SparkSession, root: str) -> DataFrame:
     payloads within ten seconds) removed before landing; rows per target."""
     layout = IngestLayout(run_dir(spark, "stream_dedupe_retries"))
     query = live.land_without_retries(
-        topic_stream(spark, root, spread=False), layout.root, layout.checkpoint("deduped"), trigger=BOUNDED_TRIGGER
+        topic_stream(spark, root), layout.root, layout.checkpoint("deduped"), trigger=BOUNDED_TRIGGER
     )
     ingest.await_all([query])
     return _target_counts(spark, layout)

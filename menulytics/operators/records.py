@@ -11,52 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from menulytics.session import shared_dir
-
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
-MAX_BROADCAST_KEYS = 2_000_000
-"""Largest number of repeated record positions broadcast to the tasks
-(about 60 MB); beyond it the plain shuffle-based deduplication is used."""
-
-
-def drop_repeated_keys(df: DataFrame, keys: list[str], max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """One row per value of ``keys``, for tables where rows sharing a key
-    are exact copies and copies are rare (re-delivered records, log lines
-    written twice).
-
-    The full rows are not shuffled: the repeated keys are found by a
-    key-only aggregation; when there are at most ``max_broadcast_keys`` of
-    them they are broadcast, rows with other keys pass through a broadcast
-    anti-join untouched, and only the repeated copies are shuffled to keep
-    one each. With more repeated keys than that, all rows are deduplicated
-    by a shuffle on the key.
-    """
-    # The repeated keys are computed once and kept in the shared checkpoint
-    # folder, so counting and broadcasting them does not aggregate again.
-    shared_dir(df.sparkSession)
-    repeated = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-        .select(*keys)
-        .checkpoint(eager=True)
-    )
-    if repeated.count() > max_broadcast_keys:
-        return df.dropDuplicates(keys)
-    marked = F.broadcast(repeated)
-    singles = df.join(marked, keys, "left_anti")
-    copies = df.join(marked, keys, "left_semi").dropDuplicates(keys)
-    return singles.unionByName(copies)
-
-
-def dedupe_replayed_records(records: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def dedupe_replayed_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset). Rows sharing that key are
     identical, so any one stands for them. Records with the same payload at
-    different offsets all stay. Re-deliveries are rare, so the payloads are
-    not shuffled (see ``drop_repeated_keys``)."""
-    return drop_repeated_keys(records, RECORD_KEY, max_broadcast_keys)
+    different offsets all stay, and so do records without an offset, which
+    have no position that a copy could repeat."""
+    unplaced = F.when(F.col("offset").isNull(), F.monotonically_increasing_id())
+    return records.withColumn("unplaced", unplaced).dropDuplicates([*RECORD_KEY, "unplaced"]).drop("unplaced")
 
 
 def record_digests(records: DataFrame) -> DataFrame:
@@ -97,9 +61,9 @@ def retries_among(digests: DataFrame, within_seconds: int = 10, bucket_seconds:
     carries 40 bytes, not the payload) and by a time bucket of
     ``bucket_seconds``. A row close to the end of its bucket is also copied
     into the next bucket as a candidate original, so no pair within the
-    window is split. Within each (payload, bucket) a range window over the
-    last ``within_seconds`` finds the smallest (timestamp, partition,
-    offset). Even a payload repeated millions of times is spread over its
+    window is split. Each row also asks, as a probe ``within_seconds``
+    earlier, for the first row from there on: with the latest rows first,
+    that is a running minimum, so a payload's rows are passed over once. Even a payload repeated millions of times is spread over its
     one-minute buckets rather than sorted in one task; the copies into the
     next bucket add one sixth of the (small) shuffled rows.
     """
@@ -120,17 +84,17 @@ def retries_among(digests: DataFrame, within_seconds: int = 10, bucket_seconds:
         (F.col("bucket") + 1).alias("bucket"),
         F.lit(False).alias("native"),
     )
+    sent = native.unionByName(spill).withColumn("probe", F.lit(False)).withColumn("at", F.col("ts"))
+    probes = native.withColumn("probe", F.lit(True)).withColumn("at", F.col("ts") - window_us)
     w = (
         Window.partitionBy("digest", "size", "bucket")
-        .orderBy("ts")
-        .rangeBetween(-window_us, 0)
+        .orderBy(F.desc("at"), "probe")
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
-    first = F.min(F.struct("ts", "partition", "offset")).over(w)
-    marked = native.unionByName(spill).withColumn("first", first)
-    return marked.where(
-        F.col("native")
-        & (F.struct("ts", "partition", "offset") != F.col("first"))
-    ).select(
+    position = F.struct("ts", "partition", "offset")
+    first = F.min(F.when(~F.col("probe"), position)).over(w)
+    marked = sent.unionByName(probes).withColumn("first", first)
+    return marked.where(F.col("probe") & (position != F.col("first"))).select(
         "partition",
         "offset",
         F.col("first.partition").alias("original_partition"),

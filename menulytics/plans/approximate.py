@@ -1,35 +1,39 @@
 """Approximate metrics with bounded error, for very large tables.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a
-relative standard deviation of 1%, so a 5% error is five standard
-deviations away; each group's sketch is a fixed few kilobytes, merged
-map-side, however many rows or distinct users it has. Quantiles use
+Distinct counts use HyperLogLog sketches of 2^14 cells: exact for small
+groups, and with a relative standard deviation under 1% for large ones, so a
+5% error is more than five standard deviations away. Each group's sketch
+takes a few kilobytes at most and is merged map-side. Quantiles use
 Spark's Greenwald-Khanna summary (``percentile_approx``) whose rank error
 is at most n / accuracy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from menulytics.functions import utc_date
 from menulytics.plans.users import activity, is_user
 
-DISTINCT_RSD = 0.01
-"""Relative standard deviation of the distinct-count sketches."""
+SKETCH_BITS = 14
+"""Binary logarithm of the number of cells in a distinct-count sketch."""
 
 QUANTILE_ACCURACY = 10_000
 """percentile_approx accuracy: rank error at most n / 10,000."""
 
 
-def approx_distinct_buyers_by_menu(orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _distinct(value: Column, bits: int) -> Column:
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(bits))), F.lit(0))
+
+
+def approx_distinct_buyers_by_menu(orders: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Per non-null menu: exact orders and estimated distinct buyers."""
     buyer = F.when(is_user(F.col("uid")), F.col("uid"))
     return (
         orders.where(F.col("description").isNotNull())
         .groupBy("description")
-        .agg(F.count(F.lit(1)).alias("orders"), F.approx_count_distinct(buyer, rsd).alias("approx_buyers"))
+        .agg(F.count(F.lit(1)).alias("orders"), _distinct(buyer, bits).alias("approx_buyers"))
     )
 
 
@@ -47,9 +51,9 @@ def approx_price_quantiles(
     )
 
 
-def approx_daily_active_users(events: DataFrame, orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_active_users(events: DataFrame, orders: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Per UTC day: exact rows and estimated distinct users."""
     a = activity(events, orders).where(is_user(F.col("uid")) & F.col("event_timestamp").isNotNull())
     return a.groupBy(utc_date("event_timestamp").alias("event_date")).agg(
-        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("uid", rsd).alias("approx_users")
+        F.count(F.lit(1)).alias("events"), _distinct(F.col("uid"), bits).alias("approx_users")
     )

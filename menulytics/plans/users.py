@@ -305,8 +305,8 @@ def search_to_order_funnel(
     A range join built from windows: rows are keyed by (user, menu, hour
     chunk); an order also joins the previous chunk when it falls in the
     first ``within_seconds`` of its own, so every (search, order) pair in
-    range shares a chunk. Within a chunk a range frame over the next
-    ``within_seconds`` finds whether any order follows a search. A busy
+    range shares a chunk. Within a chunk, with the latest rows first, the
+    running minimum of order times is the next order after each search. A busy
     user's rows are split by hour, and no pairs are materialized.
     """
     if within_seconds > chunk_seconds:
@@ -324,14 +324,15 @@ def search_to_order_funnel(
         F.col("t") - (F.col("chunk") + 1) * chunk_us < within_us
     )
     keyed = rows.unionByName(early)
-    w = Window.partitionBy("uid", "description", "chunk").orderBy("t").rangeBetween(0, within_us)
+    w = Window.partitionBy("uid", "description", "chunk").orderBy(F.desc("t"), "is_search")
+    w = w.rowsBetween(Window.unboundedPreceding, 0)
     next_order = F.min(F.when(~F.col("is_search"), F.col("t"))).over(w)
     marked = keyed.withColumn("next_order", next_order).where(
         F.col("is_search") & (F.floor(F.col("t") / chunk_us) == F.col("chunk"))
     )
     counts = marked.groupBy("description").agg(
         F.count(F.lit(1)).alias("searches"),
-        F.count_if(F.col("next_order").isNotNull()).alias("converted"),
+        F.count_if(F.col("next_order") - F.col("t") <= within_us).alias("converted"),
     )
     return counts.withColumn("conversion", rounded_ratio(F.col("converted"), F.col("searches")))
 

@@ -73,6 +73,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, such as a table of part files."""
+    fs, hpath = fs_path(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty when it is absent."""
     fs, hpath = fs_path(spark, path)

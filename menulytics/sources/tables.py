@@ -57,39 +57,3 @@ def http_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def route_map(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "route_map")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over the session's cores before CPU-heavy work
-    (JSON or URL parsing) when its scan yields fewer partitions than there
-    are cores, e.g. one large file with a single row group. Inputs that
-    already have enough partitions, as any large table does, are returned
-    unchanged, so no shuffle is added at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def narrow_scan_width(spark: SparkSession, path: str) -> int | None:
-    """The core count to spread a scan of ``path`` over, or None when the
-    files are big enough that their splits already fill the cores
-    (total size at least cores x ``spark.sql.files.maxPartitionBytes``).
-
-    Used for streams, whose partition count cannot be inspected up front.
-    """
-    from menulytics.session import total_bytes
-
-    cores = spark.sparkContext.defaultParallelism
-    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128MB"))
-    return cores if total_bytes(spark, path) < cores * split else None
-
-
-def _bytes(text: str) -> int:
-    text = text.strip().lower()
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    for suffix in ("kb", "mb", "gb", "tb", "k", "m", "g", "t", "b"):
-        if text.endswith(suffix):
-            number = text[: -len(suffix)]
-            return int(float(number) * units.get(suffix[0], 1))
-    return int(text)

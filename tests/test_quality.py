@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from menulytics import jobs
 from menulytics.plans import quality
@@ -27,13 +28,11 @@ def test_audit_matches_sql(spark, request, which, job, sql, columns):
     assert_same(job(spark, root), root, sql, columns)
 
 
-def test_replay_dedupe_paths_agree(spark, odd):
-    """The broadcast path and the shuffle path give the same records."""
+def test_replay_dedupe_keeps_one_row_per_position(spark, odd):
+    """Records without an offset have no position to repeat and all stay."""
     from menulytics.operators.records import dedupe_replayed_records
-    from tests.oracle import spark_rows
 
     records = jobs._records(spark, odd)
-    fast = dedupe_replayed_records(records)
-    plain = dedupe_replayed_records(records, max_broadcast_keys=0)
-    assert spark_rows(fast) == spark_rows(plain)
-    assert fast.count() == records.select("topic", "partition", "offset").distinct().count()
+    unplaced = records.limit(4).withColumn("offset", F.lit(None).cast("long"))
+    kept = dedupe_replayed_records(records.unionByName(unplaced))
+    assert kept.count() == records.select("topic", "partition", "offset").distinct().count() + 4
