@@ -15,6 +15,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from menulytics.llm.storage import stored
+
 # How byte-level vocabularies split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _RANGE = 1024
@@ -51,7 +53,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
 
     Between two rows the counts of documents stay the same. An empty table gives no rows.
     """
-    counts = lengths.groupBy(F.col("tokens").alias("context_limit")).agg(F.count("*").alias("n_docs"))
+    # Written down, as both sums below need it and the texts should be encoded once.
+    counts = stored(lengths.groupBy(F.col("tokens").alias("context_limit")).agg(F.count("*").alias("n_docs")), "lengths")
     counts = counts.withColumn("range", F.floor(F.col("context_limit") / _RANGE))
     # Sums over ranges of lengths first, so that no task sorts all of them.
     weight = F.col("context_limit") * F.col("n_docs")
