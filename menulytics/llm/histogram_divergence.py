@@ -8,12 +8,12 @@ references are small.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from menulytics.llm.columns import let
 from menulytics.llm.storage import stored
 
 _SPACE = r"[\x20\x09-\x0D]"
@@ -30,11 +30,6 @@ CHARACTER_CLASSES = {
 }
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` applied to a value that is computed once, however often it is used."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def _repeated_window_words(words: Column) -> Column:
     """How many words lie in a three-word window that occurs at least twice."""
 
@@ -57,13 +52,13 @@ def _repeated_window_words(words: Column) -> Column:
         new = F.transform(starts, lambda i, k: F.least(F.lit(3), F.coalesce(F.get(starts, k + 1) - i, F.lit(3))))
         return F.aggregate(new, F.lit(0), lambda a, b: a + b)
 
-    some = _let(words, lambda w: _let(F.sort_array(windows(w)), lambda s: _let(repeated(s), covered)))
+    some = let(words, lambda w: let(F.sort_array(windows(w)), lambda s: let(repeated(s), covered)))
     return F.when(F.size(words) > 3, some).otherwise(0)
 
 
 def _shares(counts: Column) -> Column:
     total = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
-    return _let(total, lambda t: F.transform(counts, lambda v: F.when(t > 0, v / t).otherwise(0.0)))
+    return let(total, lambda t: F.transform(counts, lambda v: F.when(t > 0, v / t).otherwise(0.0)))
 
 
 def _distance(counts: Column, reference: Column) -> Column:
@@ -110,12 +105,12 @@ def count_text(docs: DataFrame, common: list[str], id: str, text: str, lang: str
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         _repeated_window_words(F.col("words")).cast("long").alias("n_repeat_words"),
         F.array(*[F.col(f"n_{c}").cast("double") for c in CHARACTER_CLASSES], F.length("rest").cast("double")).alias(
             "characters"
         ),
-        _let(
+        let(
             known,
             lambda k: F.array(
                 *[(F.size(k) - F.size(F.array_remove(k, c))).cast("double") for c in common],
