@@ -4,6 +4,7 @@ functions, so they run inside whole-stage code generation."""
 from menulytics.functions.payload import (
     event_time_kind,
     json_int,
+    json_string,
     json_text,
     parse_payload,
     reject_reason,
@@ -30,6 +31,7 @@ __all__ = [
     "form_decode",
     "format_uid",
     "json_int",
+    "json_string",
     "json_text",
     "parse_event_time",
     "parse_payload",

@@ -8,8 +8,11 @@ the key ``event_type`` (whatever its value, even JSON null).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from menulytics.functions.timefn import offset_time_ok, parse_event_time, plain_time_ok
 
@@ -49,10 +52,31 @@ def json_value(payload: Column, key: str) -> Column:
     return F.try_variant_get(payload, _path(key), "variant")
 
 
-def json_text(payload: Column, key: str) -> Column:
-    """The value of ``key`` as text: strings as they are, other scalars as
-    their JSON text; null when absent or JSON null."""
-    return F.try_variant_get(payload, _path(key), "string")
+def json_string(payload: Column, key: str) -> Column:
+    """The value of ``key`` when it is a JSON string, else null."""
+    v = json_value(payload, key)
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
+def json_text(payload: Column, key: str, text: Column) -> Column:
+    """The value of ``key`` as text: strings as they are, anything else as
+    written in ``text``, the JSON text of the payload; null when absent or
+    JSON null.
+
+    A VARIANT keeps a number's value but not how it was written (7.0, 1e2),
+    so the few values that are numbers are read from the text again.
+    """
+    v = json_value(payload, key)
+    kind = F.schema_of_variant(v)
+    written = F.from_json(text, StructType([StructField(key, StringType())]))[key]
+    # Exponents are lost there too: take the number after this key that has this value.
+    numbers = F.regexp_extract_all(text, F.lit(rf'"{re.escape(key)}"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+    number = F.get(F.filter(numbers, lambda n: n.try_cast("double") == F.try_variant_get(v, "$", "double")), 0)
+    return (
+        F.when(kind.isin("STRING", "BOOLEAN", "VOID"), F.try_variant_get(v, "$", "string"))
+        .when(kind == "DOUBLE", F.coalesce(number, written))
+        .when(v.isNotNull(), written)
+    )
 
 
 def json_int(payload: Column, key: str) -> Column:

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 # appended before parsing so the text is read as UTC whatever the session zone.
 PLAIN_TIME_PATTERN = "y-M-d H:m:sX"
 PLAIN_TIME_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
-# ISO-8601 text with an explicit offset, e.g. 2024-05-03T21:05:07+02:00 or
-# 2024-05-03T19:05:07.250Z.
-OFFSET_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+# ISO-8601 text with an explicit offset, e.g. 2024-05-03T21:05:07+02:00,
+# 2024-05-03T19:05:07.250Z or 2024-05-03T21:05+0200. Digits below a
+# microsecond are cut off.
+OFFSET_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS][XXX][XX][X]"
 OFFSET_TIME_SHAPE = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?([+-][0-9]{2}:[0-9]{2}|Z)$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?([+-][0-9]{2}(:?[0-9]{2})?|Z)$"
 )
 # How the app writes event time on the wire: month and hour two digits;
 # day, minute and second unpadded.

@@ -157,50 +157,24 @@ def registrations(requests: DataFrame, routes: DataFrame) -> DataFrame:
     return reqs.join(assigned, reqs["path"] == assigned["route_path"], "left_semi").select("request_id")
 
 
-def _range_bucket(col: Column, splits: list[float]) -> Column:
-    """Index of the range of ``splits`` holding ``col`` (0 .. len(splits)),
-    as a balanced tree of comparisons: O(log n) per row, all in generated
-    code."""
-    if not splits:
-        return F.lit(0)
+RANGE_WIDTH = 1_000_000
+"""Ids to a range when numbering; as ids are unique, no range holds more rows."""
 
-    def build(lo: int, hi: int) -> Column:
-        # Ranges lo..hi; split index mid separates lo..mid and mid+1..hi.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(col < F.lit(splits[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
 
-    return build(0, len(splits))
-
-
-MAX_RANGES = 1024
-"""Upper bound on the ranges used for numbering; it keeps the comparison
-tree that assigns a row to its range at most ten levels deep."""
-
-
-def number_in_order(df: DataFrame, order_col: str, start: int = 0, buckets: int | None = None) -> DataFrame:
+def number_in_order(df: DataFrame, order_col: str, start: int = 0, width: int = RANGE_WIDTH) -> DataFrame:
     """Add ``user_number``: start, start+1, ... in ascending ``order_col``
-    (unique), with no gaps, without sorting everything in one task.
-
-    Rows are cut into ranges at approximate quantiles of ``order_col``
-    (``buckets`` - 1 split points, the only values the driver sees), each
-    range is numbered by a window, and each range starts after the rows of
-    all earlier ranges. The split points only balance the work; the
-    numbering is exact whatever they are. By default there is one range
-    per shuffle partition (at most ``MAX_RANGES``).
+    (unique whole numbers), with no gaps, without sorting everything in one task.
+
+    Each range of ``width`` ids is numbered by a window and starts after the
+    rows of all earlier ranges. Only the ranges' row counts go through one task.
     """
-    if buckets is None:
-        buckets = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
-    quantiles = [i / buckets for i in range(1, buckets)]
-    splits = sorted(set(df.approxQuantile(order_col, quantiles, 0.001))) if buckets > 1 else []
-    keyed = df.withColumn("_range", _range_bucket(F.col(order_col).cast("double"), splits))
+    keyed = df.withColumn("_range", F.floor(F.col(order_col) / width))
     sizes = keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     w = Window.partitionBy("_range").orderBy(order_col)
     return (
-        keyed.join(F.broadcast(offsets), "_range")
+        keyed.join(offsets, "_range")
         .withColumn("user_number", F.lit(start) + F.col("_offset") + F.row_number().over(w) - 1)
         .drop("_range", "_offset")
     )
@@ -216,14 +190,18 @@ def assign_user_ids(requests: DataFrame, routes: DataFrame, start: int = 0) -> D
 
 
 def _events_with_ids(requests: DataFrame, routes: DataFrame, start: int = 0) -> DataFrame:
-    """Routable requests with registrations numbered in place: only the
-    registration rows go through the numbering; the other events are not
-    joined or shuffled again."""
+    """Routable requests with the user ids of registrations filled in.
+
+    The numbering reads only request ids and urls, so whole log lines, with
+    their headers, are read and made distinct once.
+    """
+    ids = assign_user_ids(requests, routes, start).select("request_id", F.col("uid").alias("assigned_uid"))
     shaped = _shaped(requests, routes).where(F.col("reason").isNull())
-    assigned = F.col("uid_rule") == UID_ASSIGNED
-    numbered = number_in_order(shaped.where(assigned), "request_id", start)
-    numbered = numbered.withColumn("uid", format_uid(F.col("user_number"))).drop("user_number")
-    return shaped.where(~assigned).unionByName(numbered)
+    return (
+        shaped.join(ids, "request_id", "left")
+        .withColumn("uid", F.coalesce("assigned_uid", "uid"))
+        .drop("assigned_uid")
+    )
 
 
 def _entry(name: str, value: Column, is_price: bool = False) -> Column:

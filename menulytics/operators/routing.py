@@ -21,6 +21,7 @@ from menulytics import schemas
 from menulytics.functions.payload import (
     event_time,
     json_int,
+    json_string,
     json_text,
     parse_payload,
     reject_reason,
@@ -68,7 +69,7 @@ def classify_records(records: DataFrame) -> DataFrame:
     )
     reason = reject_reason(F.col("value"), F.col("payload"))
     typed = parsed.withColumn("reason", reason).withColumn(
-        "event_type", F.when(F.col("reason").isNull(), json_text(F.col("payload"), "event_type"))
+        "event_type", F.when(F.col("reason").isNull(), json_text(F.col("payload"), "event_type", F.col("raw_event")))
     )
     return typed.withColumn("target", _target(F.col("reason"), F.col("event_type")))
 
@@ -90,8 +91,10 @@ def landed_columns(schema) -> list[Column]:
             out.append(F.col("event_type"))
         elif name == "price":
             out.append(json_int(payload, schemas.WIRE_KEYS[name]).alias(name))
+        elif name in ("accept", "host", "user_agent"):
+            out.append(json_string(payload, schemas.WIRE_KEYS[name]).alias(name))
         else:
-            out.append(json_text(payload, schemas.WIRE_KEYS[name]).alias(name))
+            out.append(json_text(payload, schemas.WIRE_KEYS[name], F.col("raw_event")).alias(name))
     return out
 
 
@@ -123,8 +126,8 @@ def routable_fields(records: DataFrame) -> DataFrame:
         [
             F.col("target"),
             F.col("event_type"),
-            json_text(payload, "uid").alias("uid"),
-            json_text(payload, "description").alias("description"),
+            json_text(payload, "uid", F.col("raw_event")).alias("uid"),
+            json_text(payload, "description", F.col("raw_event")).alias("description"),
             event_time(payload).alias("event_time"),
             F.col("timestamp").alias("record_time"),
         ],

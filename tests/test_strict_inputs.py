@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from menulytics import jobs
+from menulytics import jobs, schemas
 from menulytics.functions.payload import parse_payload, reject_reason
 from menulytics.functions.text import form_decode
+from menulytics.functions.timefn import parse_event_time
+from menulytics.operators.routing import route_events
 from menulytics.plans.approximate import approx_distinct_buyers_by_menu
 from tests.oracle import spark_rows
 
@@ -57,3 +60,45 @@ def test_distinct_estimates_hold_for_every_group(spark):
 def test_coupon_question_runs_without_ratings(spark, odd):
     rows = jobs.adhoc_sql_views(spark, odd).collect()
     assert {r["used_coupon"] for r in rows} <= {True, False} and all(1 <= r["average_stars"] <= 5 for r in rows)
+
+
+def test_landed_fields_keep_the_written_text(spark, scratch_dir):
+    # Made-up payloads with values of unusual types.
+    payloads = [
+        '{"event_type":"login","uid":7.0,"description":1e2,"Host":5,"Accept":"a"}',
+        '{"event_type":"login","uid":12,"description":true,"Host":"h","Accept":null}',
+        '{"event_type":"login","uid":null,"description":"1e2","User-Agent":["x"]}',
+        '{"event_type":7.0}',
+    ]
+    rows = [(schemas.TOPIC, 0, i, None, 0, None, p.encode()) for i, p in enumerate(payloads)]
+    landed = route_events(spark.createDataFrame(rows, schemas.TOPIC_RECORDS))
+    got = landed.select("event_type", "uid", "description", "host", "accept", "user_agent").collect()
+    assert [tuple(r) for r in got] == [
+        ("login", "7.0", "1e2", None, "a", None),
+        ("login", "12", "true", "h", None, None),
+        ("login", None, "1e2", None, None, None),
+        ("7.0", None, None, None, None, None),
+    ]
+
+
+def test_iso_times_with_an_offset(spark):
+    expected = {
+        "2024-05-03T21:05:07+02:00": "2024-05-03 19:05:07",
+        "2024-05-03T21:05:07+0200": "2024-05-03 19:05:07",
+        "2024-05-03T21:05:07-02": "2024-05-03 23:05:07",
+        "2024-05-03T21:05Z": "2024-05-03 21:05:00",
+        "2024-05-03T21:05+0530": "2024-05-03 15:35:00",
+        "2024-05-03T21:05:07.123456789Z": "2024-05-03 21:05:07.123456",
+        "2024-05-03T21:05:07.5+02:00": "2024-05-03 19:05:07.5",
+        "2024-05-03T21:05:07": None,
+        "2024-06-31T21:05:07Z": None,
+        "2024-05-03T21Z": None,
+    }
+    df = spark.createDataFrame([(k,) for k in expected], "t string")
+    got = df.select("t", parse_event_time(F.col("t")).cast("string").alias("at")).collect()
+    assert {r["t"]: r["at"] for r in got} == expected
+
+
+def test_headers_are_read_once(spark, tiny):
+    plan = jobs.merge_headers(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"ReadSchema: struct<[^\n]*headers", plan)) == 1
