@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from menulytics import schemas
 from menulytics.operators import maintenance, records, requests
@@ -20,6 +20,7 @@ from menulytics.plans import approximate, propensity, quality, report, users
 from menulytics.session import is_folder, run_dir
 from menulytics.sources import catalog, export, tables, topic
 from menulytics.streaming import ingest, live
+from menulytics.streaming.backfill import backfill
 from menulytics.streaming.commit import VersionedTable
 from menulytics.streaming.ingest import BOUNDED_TRIGGER, IngestLayout
 
@@ -237,9 +238,15 @@ def events_by_client(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest
 
 
+BATCH_BYTES = 1 << 40
+"""Topic bytes in one micro-batch; a longer backlog is worked off in several."""
+
+
 def topic_stream(spark: SparkSession, root: str, **options) -> DataFrame:
     """The stored topic records under ``root`` as a streaming source: all
     part files of a folder, or the one file that holds them."""
+    if "max_files_per_trigger" not in options:
+        options = {"maxBytesPerTrigger": str(BATCH_BYTES), **options}
     path = tables.table_path(root, "topic_records")
     if is_folder(spark, path):
         return topic.read_topic_stream(spark, path, **options)
@@ -305,15 +312,35 @@ def ingest_all(spark: SparkSession, root: str) -> DataFrame:
     return _target_counts(spark, layout)
 
 
-def resume_ingest(spark: SparkSession, root: str, restarts: int = 2) -> DataFrame:
-    """Run the fan-out ingest, then restart it on the same checkpoints; the
-    restarts find every record already landed and add nothing."""
+def resume_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Start the fan-out ingest file by file, stop it after its first
+    batches, and restart it on the same checkpoints, where it goes on with the
+    records not yet landed. A second restart finds nothing left to add."""
     layout = IngestLayout(run_dir(spark, "resume_ingest"))
-    for _ in range(1 + restarts):
+    ingest.stop_after_commit(ingest.ingest_all(topic_stream(spark, root, max_files_per_trigger=1), layout.root))
+    for _ in range(2):
         ingest.await_all(ingest.ingest_all(topic_stream(spark, root), layout.root, BOUNDED_TRIGGER))
     return _target_counts(spark, layout)
 
 
+def backfill_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest all available topic records next to the landed tables: rows per
+    table over the landed folders, which stay as they are, and the new ones."""
+    layout = IngestLayout(run_dir(spark, "backfill_ingest"))
+    query = backfill(
+        topic_stream(spark, root), layout.events, layout.orders, layout.quarantine, layout.checkpoint("backfill")
+    )
+    ingest.await_all([query])
+    added = {"app_events": layout.events, "app_orders": layout.orders}
+    parts = [
+        tables.read_table(spark, root, name)
+        .unionByName(_read_landed(spark, added[name], schema))
+        .agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("cnt"))
+        for name, schema in catalog.LANDED_TABLES.items()
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 # ---------------------------------------------------------------- request log
 
 
@@ -351,8 +378,13 @@ def merge_headers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Each routable request's event as the JSON record published to the topic."""
-    return requests.encode_events(_requests(spark, root), _routes(spark, root))
+    """Publish each routable request's event to a file topic as one unkeyed
+    JSON record, and return what the topic then holds."""
+    path = f"{run_dir(spark, 'publish_requests')}/{schemas.TOPIC}"
+    events = requests.encode_events(_requests(spark, root), _routes(spark, root))
+    topic.publish(topic.as_envelope(events, keep=["request_id"]), path)
+    published = spark.read.schema(StructType(schemas.TOPIC_RECORDS.fields + [StructField("request_id", LongType())])).parquet(path)
+    return published.select("request_id", F.col("value").cast("string").alias("value"), "timestamp")
 
 
 def requests_to_landed_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -446,13 +478,14 @@ def _landed_locations(root: str) -> dict[str, str]:
     return {name: tables.table_path(root, name) for name in catalog.LANDED_TABLES}
 
 
-def _registered_session(spark: SparkSession, root: str) -> SparkSession:
+def _registered_session(spark: SparkSession, root: str, declared: bool = True) -> SparkSession:
     """A new session (own current database and temporary views) whose
-    current database is new and holds the landed tables."""
+    current database is new and holds the landed tables, with their declared
+    columns or else with those that the files have."""
     session = spark.newSession()
     name = f"menu_app_{uuid.uuid4().hex[:12]}"
     catalog.use_database(session, name, f"{run_dir(spark, 'catalog')}/{name}.db")
-    catalog.register_landed_tables(session, _landed_locations(root))
+    catalog.register_landed_tables(session, _landed_locations(root), declared)
     return session
 
 
@@ -472,8 +505,8 @@ def register_landed_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_landed_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Columns and types of the landed tables as the catalog reports them."""
-    session = _registered_session(spark, root)
+    """Columns and types of the landed tables, as the catalog finds them in the files."""
+    session = _registered_session(spark, root, declared=False)
     parts = [catalog.describe_table(session, name) for name in catalog.LANDED_TABLES]
     return parts[0].unionByName(parts[1])
 
@@ -515,16 +548,17 @@ def export_orders_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_landed_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Rewrite both landed tables into fewer, larger files; rows before and
-    after."""
+    """Rewrite both landed tables into fewer, larger files and switch the
+    readers of the catalog tables to them; rows read before and after."""
     work = run_dir(spark, "compact_landed_tables")
+    session = _registered_session(spark, root)
     parts = []
     for name, schema in catalog.LANDED_TABLES.items():
-        source = tables.table_path(root, name)
         target = f"{work}/{name}"
-        maintenance.compact(spark, source, target, schema)
-        before = spark.read.schema(schema).parquet(source).agg(F.count(F.lit(1)).alias("rows_before"))
-        after = spark.read.schema(schema).parquet(target).agg(F.count(F.lit(1)).alias("rows_after"))
+        before = catalog.read_table(session, name).agg(F.count(F.lit(1)).alias("rows_before"))
+        maintenance.compact(session, tables.table_path(root, name), target, schema)
+        maintenance.switch_location(session, name, target)
+        after = catalog.read_table(session, name).agg(F.count(F.lit(1)).alias("rows_after"))
         parts.append(before.crossJoin(after).select(F.lit(name).alias("table_name"), "rows_before", "rows_after"))
     return parts[0].unionByName(parts[1])
 
@@ -575,19 +609,30 @@ def stream_conversion_by_menu(spark: SparkSession, root: str) -> DataFrame:
 def _run_append(spark: SparkSession, root: str, name: str, build) -> DataFrame:
     work = run_dir(spark, name)
     result = build(topic_stream(spark, root))
-    query = ingest.write_parquet_stream(result, f"{work}/result", f"{work}/_checkpoint", BOUNDED_TRIGGER)
-    ingest.await_all([query])
+    ahead = live.events_ahead(topic_stream(spark, root))
+    queries = [
+        ingest.write_parquet_stream(result, f"{work}/result", f"{work}/_checkpoints/result", BOUNDED_TRIGGER),
+        ingest.write_parquet_stream(ahead, f"{work}/ahead", f"{work}/_checkpoints/ahead", BOUNDED_TRIGGER),
+    ]
+    ingest.await_all(queries)
     return spark.read.schema(result.schema).parquet(f"{work}/result")
 
 
 def stream_hourly_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly event-time windows per type, closed by the watermark."""
+    """Hourly event-time windows per type, closed by the watermark; events
+    dated ahead of their record land in a table of their own."""
     return _run_append(spark, root, "stream_hourly_windows", live.hourly_windows)
 
 
 def stream_session_windows(spark: SparkSession, root: str) -> DataFrame:
-    """User sessions on the stream, emitted once the watermark passes them."""
-    return _run_append(spark, root, "stream_session_windows", live.session_windows)
+    """User sessions on the stream, emitted once the watermark passes them;
+    events dated ahead of their record land in a table of their own."""
+    before = spark.conf.get(live.MERGE_SESSIONS_EARLY)
+    spark.conf.set(live.MERGE_SESSIONS_EARLY, "true")  # a query keeps the settings it started with
+    try:
+        return _run_append(spark, root, "stream_session_windows", live.session_windows)
+    finally:
+        spark.conf.set(live.MERGE_SESSIONS_EARLY, before)
 
 
 def stream_dedupe_retries(spark: SparkSession, root: str) -> DataFrame:

@@ -30,11 +30,12 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def create_external_table(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
+def create_external_table(spark: SparkSession, name: str, schema: StructType | None, path: str) -> None:
     """Register a Parquet location (folder or file) as a table unless the
-    name already exists."""
+    name already exists. Without a schema the files tell the columns."""
+    columns = f"({schemas.ddl(schema)}) " if schema is not None else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({schemas.ddl(schema)}) "
+        f"CREATE TABLE IF NOT EXISTS {name} {columns}"
         f"USING parquet LOCATION '{_quote_path(path)}'"
     )
 
@@ -46,12 +47,13 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def register_landed_tables(spark: SparkSession, locations: dict[str, str]) -> None:
+def register_landed_tables(spark: SparkSession, locations: dict[str, str], declared: bool = True) -> None:
     """Replace the definitions of the landed tables: drop each name if
-    present (files untouched), then register its location."""
+    present (files untouched), then register its location, with the declared
+    columns or those of the files."""
     for name, path in locations.items():
         drop_table(spark, name)
-        create_external_table(spark, name, LANDED_TABLES[name], path)
+        create_external_table(spark, name, LANDED_TABLES[name] if declared else None, path)
 
 
 def use_database(spark: SparkSession, database: str, location: str | None = None) -> None:

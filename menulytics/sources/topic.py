@@ -122,10 +122,11 @@ def publish_stream(
     return writer.start()
 
 
-def as_envelope(values: DataFrame, timestamp_col: str = "timestamp") -> DataFrame:
+def as_envelope(values: DataFrame, timestamp_col: str = "timestamp", keep: list[str] | None = None) -> DataFrame:
     """Shape (value, timestamp) rows as full topic records for a file topic:
     unkeyed, one partition, create-time timestamps. Offsets are not
-    assigned here; a file topic has none."""
+    assigned here; a file topic has none. ``keep`` names columns to carry
+    beside the envelope, which readers of the topic ignore."""
     return values.select(
         F.lit(schemas.TOPIC).alias("topic"),
         F.lit(0).alias("partition"),
@@ -134,4 +135,5 @@ def as_envelope(values: DataFrame, timestamp_col: str = "timestamp") -> DataFram
         F.lit(0).alias("timestamp_type"),
         F.lit(None).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
+        *(keep or []),
     )

@@ -12,11 +12,14 @@ batch id, so a replay changes nothing:
   staged files again.
 * ``VersionedTable`` keeps a small result table (a running aggregate or a
   merged daily summary) as one immutable version per batch. Readers take the
-  newest committed version, so they never see a half-written table.
+  newest committed version, so they never see a half-written table. A run
+  keeps the last few versions that it wrote and removes those before them.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from menulytics.session import fs_path, list_names, path_exists
@@ -63,36 +66,39 @@ class VersionedTable:
     """A small table stored as one committed version per batch id under
     ``<path>/_versions/<id>``."""
 
+    KEPT = 5
+
     def __init__(self, path: str):
         self.path = path.rstrip("/")
+        self._written: list[int] = []
 
     def _version_dir(self, version: int) -> str:
         return f"{self.path}/{VERSIONS}/{version:012d}"
 
-    def committed_versions(self, spark: SparkSession) -> list[int]:
-        out = []
-        for n in list_names(spark, f"{self.path}/{VERSIONS}"):
-            if n.isdigit() and path_exists(spark, f"{self.path}/{VERSIONS}/{n}/_SUCCESS"):
-                out.append(int(n))
-        return sorted(out)
+    def latest(self, spark: SparkSession, before: float = math.inf) -> int | None:
+        """The newest committed version, of those older than ``before``."""
+        stored = [int(n) for n in list_names(spark, f"{self.path}/{VERSIONS}") if n.isdigit()]
+        older = sorted((v for v in stored if v < before), reverse=True)
+        return next((v for v in older if self.has_version(spark, v)), None)
 
     def has_version(self, spark: SparkSession, version: int) -> bool:
         return path_exists(spark, f"{self._version_dir(version)}/_SUCCESS")
 
-    def latest_before(self, spark: SparkSession, version: int) -> int | None:
-        older = [v for v in self.committed_versions(spark) if v < version]
-        return older[-1] if older else None
-
     def write(self, df: DataFrame, version: int) -> None:
         """Write ``df`` as ``version``; rewriting a version is idempotent."""
         df.write.mode("overwrite").parquet(self._version_dir(version))
+        if version not in self._written:
+            self._written.append(version)
+        while len(self._written) > self.KEPT:
+            fs, old = fs_path(df.sparkSession, self._version_dir(self._written.pop(0)))
+            fs.delete(old, True)
 
     def read_version(self, spark: SparkSession, version: int, schema) -> DataFrame:
         return spark.read.schema(schema).parquet(self._version_dir(version))
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
         """The newest committed version, or an empty table with ``schema``."""
-        versions = self.committed_versions(spark)
-        if not versions:
+        version = self.latest(spark)
+        if version is None:
             return spark.createDataFrame([], schema)
-        return self.read_version(spark, versions[-1], schema)
+        return self.read_version(spark, version, schema)

@@ -14,6 +14,7 @@ need no shuffle and scale with the number of topic partitions.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,23 +43,27 @@ BOUNDED_TRIGGER = {"availableNow": True}
 class IngestLayout:
     """Where a fan-out ingest keeps its tables and checkpoints.
 
-    Tables and their checkpoints live under one root so they move together;
-    each sink has its own checkpoint folder.
+    By default tables and their checkpoints live under one root so they move
+    together; each table may be given its own path. Each sink has its own
+    checkpoint folder under the root.
     """
 
     root: str
+    orders_path: str | None = None
+    events_path: str | None = None
+    quarantine_path: str | None = None
 
     @property
     def orders(self) -> str:
-        return f"{self.root}/app_orders"
+        return self.orders_path or f"{self.root}/app_orders"
 
     @property
     def events(self) -> str:
-        return f"{self.root}/app_events"
+        return self.events_path or f"{self.root}/app_events"
 
     @property
     def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+        return self.quarantine_path or f"{self.root}/quarantine"
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
@@ -157,14 +162,17 @@ def _quarantine_sink(c: DataFrame, path, checkpoint, trigger) -> StreamingQuery:
     return write_parquet_stream(to_quarantine(c), path, checkpoint, trigger)
 
 
-def ingest_all(records: DataFrame, root: str, trigger: dict | None = None) -> list[StreamingQuery]:
+def ingest_all(
+    records: DataFrame, root: str | IngestLayout, trigger: dict | None = None
+) -> list[StreamingQuery]:
     """Fan the topic out to the orders table, the events table and the
-    quarantine, each with its own file sink and checkpoint under ``root``.
+    quarantine, each with its own file sink and checkpoint. ``root`` is the
+    folder for all of them, or a layout that names each table's path.
 
     Starting again on the same ``root`` resumes from the saved offsets and
     appends only records not yet landed.
     """
-    layout = IngestLayout(root)
+    layout = root if isinstance(root, IngestLayout) else IngestLayout(root)
     c = classify_records(records)
     return [
         write_parquet_stream(to_orders(c), layout.orders, layout.checkpoint("orders"), trigger),
@@ -175,7 +183,7 @@ def ingest_all(records: DataFrame, root: str, trigger: dict | None = None) -> li
     ]
 
 
-def _unified_columns() -> list[Column]:
+def unified_columns() -> list[Column]:
     """One row layout for all three targets: the orders columns (only
     orders carry coupon and price), the quarantine columns, and the target."""
     routable = F.col("target") != "rejected"
@@ -206,7 +214,7 @@ def ingest_all_single_pass(records: DataFrame, root: str, trigger: dict | None =
     """
     c = classify_records(records)
     return write_parquet_stream(
-        c.select(*_unified_columns()),
+        c.select(*unified_columns()),
         f"{root}/landed",
         f"{root}/_checkpoints/landed",
         trigger,
@@ -227,22 +235,30 @@ def read_single_pass(spark: SparkSession, root: str, target: str) -> DataFrame:
     return landed.where(F.col("target") == target).select(*TARGET_COLUMNS[target])
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for bounded queries to finish; re-raise the first failure."""
+def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.1) -> None:
+    """Wait for queries to finish. If one fails, stop the others and raise its error."""
+    while any(q.isActive for q in queries) and not any(q.exception() for q in queries):
+        time.sleep(poll_seconds)
+    stop_all(queries)
     for q in queries:
         q.awaitTermination()
-    for q in queries:
-        err = q.exception()
-        if err is not None:
-            raise RuntimeError(f"streaming query failed: {err}")
 
 
 def stop_all(queries: list[StreamingQuery]) -> None:
-    """Stop running queries after their current micro-batch."""
+    """Stop running queries. A micro-batch that this interrupts is run again,
+    with the same records, by the next start on the checkpoint."""
     for q in queries:
         q.stop()
 
 
+def stop_after_commit(queries: list[StreamingQuery], poll_seconds: float = 0.1) -> None:
+    """Wait until every query has finished a micro-batch, then stop them all."""
+    while any(q.isActive and q.lastProgress is None for q in queries):
+        time.sleep(poll_seconds)
+    stop_all(queries)
+    await_all(queries)
+
+
 # DuckDB reference for the typed rows of the two tables, over topic_records.
 _TYPED_CTE = """
 WITH r AS (SELECT timestamp, value, CASE WHEN value IS NOT NULL THEN decode(value) END AS txt FROM topic_records),

@@ -17,7 +17,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
@@ -92,14 +92,42 @@ def write_result_versions(
     )
 
 
-def hourly_windows(records: DataFrame, watermark: str = "2 hours", window: str = "1 hour") -> DataFrame:
+MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+"""Merges a user's events into sessions before the shuffle, so that a very
+active user sends a few sessions, not all events, to one task."""
+
+AHEAD = "1 hour"
+"""How far an event may be dated ahead of its record before its clock is not trusted."""
+
+
+def _is_ahead(ahead: str) -> Column:
+    return F.col("event_time") > F.col("record_time") + F.expr(f"INTERVAL {ahead}")
+
+
+def events_ahead(records: DataFrame, ahead: str = AHEAD) -> DataFrame:
+    """Routable records dated more than ``ahead`` after their record time.
+
+    One such event would move the watermark into the future and make the
+    stream drop everything after it, so windows leave these records out.
+    """
+    return routable_fields(records).where(_is_ahead(ahead))
+
+
+def _trusted(records: DataFrame, ahead: str) -> DataFrame:
+    return routable_fields(records).where(F.col("event_time").isNotNull() & ~_is_ahead(ahead))
+
+
+def hourly_windows(
+    records: DataFrame, watermark: str = "2 hours", window: str = "1 hour", ahead: str = AHEAD
+) -> DataFrame:
     """Routable records per event type in tumbling event-time windows.
 
-    Records without an event time are left out; a record whose event time
+    Records without an event time and those of ``events_ahead`` are left
+    out; a record whose event time
     is older than the watermark (latest event time seen minus ``watermark``)
     when it arrives is dropped.
     """
-    r = routable_fields(records).where(F.col("event_time").isNotNull())
+    r = _trusted(records, ahead)
     return (
         r.withWatermark("event_time", watermark)
         .groupBy(F.window("event_time", window).alias("w"), "event_type")
@@ -113,18 +141,18 @@ def hourly_windows(records: DataFrame, watermark: str = "2 hours", window: str =
     )
 
 
-def session_windows(records: DataFrame, gap_minutes: int = 30, watermark: str = "2 hours") -> DataFrame:
+def session_windows(
+    records: DataFrame, gap_minutes: int = 30, watermark: str = "2 hours", ahead: str = AHEAD
+) -> DataFrame:
     """Per-user sessions by event time, emitted once the watermark passes
     their end, with the same definition as the batch ``user_sessions``: a
     gap of at most ``gap_minutes`` keeps a session going.
 
     Spark's session windows close a session at exactly last event + gap, so
     the window gap is one microsecond longer; the reported end is the last
-    event time.
+    event time. The records of ``events_ahead`` are left out.
     """
-    r = routable_fields(records).where(
-        F.col("event_time").isNotNull() & F.col("uid").isNotNull() & (F.col("uid") != "na")
-    )
+    r = _trusted(records, ahead).where(F.col("uid").isNotNull() & (F.col("uid") != "na"))
     t = F.col("event_type")
     gap = f"{gap_minutes * 60 * 1_000_000 + 1} microseconds"
     return (
@@ -191,8 +219,8 @@ def land_without_retries(
     """Land the topic into the orders, events and quarantine tables under
     ``root`` with broker re-deliveries and producer retries removed.
 
-    A record is dropped when it repeats the position of a record already
-    seen, or when a byte-identical payload was sent at most
+    A record is dropped when it repeats the position of a record sent at most
+    ``within_seconds`` + ``lateness_seconds`` before the latest one, or when a byte-identical payload was sent at most
     ``within_seconds`` before it, exactly as ``find_retries`` defines it.
     Each micro-batch is checked together with the digests of the records
     of earlier batches from the last ``within_seconds`` + ``lateness_seconds``
@@ -208,7 +236,7 @@ def land_without_retries(
         spark = batch.sparkSession
         batch = dedupe_replayed_records(batch).persist()
         try:
-            previous_version = recent.latest_before(spark, batch_id)
+            previous_version = recent.latest(spark, before=batch_id)
             previous = (
                 recent.read_version(spark, previous_version, RECENT_RECORDS)
                 if previous_version is not None
@@ -275,7 +303,7 @@ def daily_metrics_upsert(
         if table.has_version(spark, batch_id):
             return
         counts = batch.groupBy("event_date", "event_type").agg(F.count(F.lit(1)).alias("cnt"))
-        previous = table.latest_before(spark, batch_id)
+        previous = table.latest(spark, before=batch_id)
         if previous is not None:
             old = table.read_version(spark, previous, DAILY_METRICS)
             counts = (

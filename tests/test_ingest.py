@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from menulytics import jobs, schemas
 from menulytics.streaming import ingest
-from menulytics.streaming.backfill import backfill
+from menulytics.streaming.__main__ import start
+from menulytics.streaming.backfill import BACKFILL_INGEST_SQL, backfill
 from menulytics.streaming.ingest import BOUNDED_TRIGGER, IngestLayout
 from tests.oracle import assert_same
 
@@ -196,3 +197,45 @@ def test_single_pass_ingest_restarts_without_duplicates(spark, scratch_dir):
     assert run() == _expected(40)
     _write_topic_chunk(spark, source, 40, 90, "part-001")
     assert run() == _expected(90)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_backfill_adds_to_the_landed_tables(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(jobs.backfill_ingest(spark, root), root, BACKFILL_INGEST_SQL, ["table_name", "cnt"])
+
+
+def test_stopped_ingest_goes_on_where_it_was(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "topic")
+    os.makedirs(source)
+    for i in range(3):
+        _write_topic_chunk(spark, source, 100 * i, 100 * i + 100, f"p{i}")
+    layout = IngestLayout(os.path.join(scratch_dir, "landed"))
+
+    def stream(**options):
+        return spark.readStream.schema(schemas.TOPIC_RECORDS).options(**options).parquet(source)
+
+    ingest.stop_after_commit(ingest.ingest_all(stream(maxFilesPerTrigger=1), layout, {"processingTime": "1 hour"}))
+    assert sum(_counts(spark, layout).values()) == 100
+    ingest.await_all(ingest.ingest_all(stream(), layout, BOUNDED_TRIGGER))
+    assert sum(_counts(spark, layout).values()) == 300
+
+
+def test_continuous_ingest_lands_new_files(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "topic")
+    os.makedirs(source)
+    _write_topic_chunk(spark, source, 0, 100, "p0")
+    orders = os.path.join(scratch_dir, "own_orders")
+    layout = IngestLayout(os.path.join(scratch_dir, "state"), orders_path=orders)
+    queries = start(spark, [source, layout.root, "--orders", orders, "--trigger", "1 second"])
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        assert spark.read.schema(schemas.APP_ORDERS).parquet(orders).count() == 20
+        _write_topic_chunk(spark, source, 100, 200, "p1")
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        ingest.stop_all(queries)
+    assert spark.read.schema(schemas.APP_ORDERS).parquet(orders).count() == 40
+    assert sum(_counts(spark, layout).values()) == 200

@@ -53,6 +53,7 @@ def _event(kind: str, day: int, hour: int, uid: str = "A00001", menu: str = "Piz
 
 
 BASE = dt.datetime(2024, 5, 1, 0, 0, 0)
+SENT = dt.datetime(2024, 5, 10, 0, 0, 0)  # after all events
 
 
 def test_daily_upsert_continues_and_skips_replayed_batch(spark, scratch_dir):
@@ -101,13 +102,13 @@ def test_running_counts_restart_without_double_counting(spark, scratch_dir):
 def test_hourly_windows_drop_records_behind_the_watermark(spark, scratch_dir):
     source = os.path.join(scratch_dir, "topic")
     os.makedirs(source)
-    _write_records(spark, source, "p0", [(0, BASE, _event("login", 3, 10)), (1, BASE, _event("login", 3, 18))])
-    _write_records(spark, source, "p1", [(2, BASE, _event("login", 3, 17))])
+    _write_records(spark, source, "p0", [(0, SENT, _event("login", 3, 10)), (1, SENT, _event("login", 3, 18))])
+    _write_records(spark, source, "p1", [(2, SENT, _event("login", 3, 17))])
     # 18:00 minus a 2-hour delay puts the watermark at 16:00; Spark drops a
     # record older than the watermark of the batch before, so from the third
     # batch on the 09:00 record is too late.
-    _write_records(spark, source, "p2", [(3, BASE, _event("login", 3, 9))])
-    _write_records(spark, source, "p3", [(4, BASE, _event("login", 3, 23))])
+    _write_records(spark, source, "p2", [(3, SENT, _event("login", 3, 9))])
+    _write_records(spark, source, "p3", [(4, SENT, _event("login", 3, 23))])
     out = os.path.join(scratch_dir, "windows")
     stream = spark.readStream.schema(schemas.TOPIC_RECORDS).option("maxFilesPerTrigger", "1").parquet(source)
     result = live.hourly_windows(stream)
@@ -146,10 +147,10 @@ def test_stream_sessions_equal_batch_sessions(spark, scratch_dir):
     for i, m in enumerate(minutes):
         kind = "order_food" if i % 3 == 0 else "menu_search"
         uid = "A00001" if m < 100 else "A00002"
-        rows.append((i, BASE, _event(kind, 3, 10, uid=uid) | {
+        rows.append((i, SENT, _event(kind, 3, 10, uid=uid) | {
             "event_timestamp": (dt.datetime(2024, 5, 3, 10) + dt.timedelta(minutes=m)).strftime("%Y-%m-%d %H:%M:%S")}))
     # A last record far later moves the watermark past every session above.
-    rows.append((100, BASE, _event("login", 9, 10, uid="A00003")))
+    rows.append((100, SENT, _event("login", 9, 10, uid="A00003")))
     _write_records(spark, source, "p0", rows)
     out = os.path.join(scratch_dir, "sessions")
     stream = spark.readStream.schema(schemas.TOPIC_RECORDS).parquet(source)
@@ -196,3 +197,28 @@ def test_retries_are_removed_across_batches(spark, scratch_dir):
         if os.path.exists(os.path.join(ckpt, "commits", name)):
             os.remove(os.path.join(ckpt, "commits", name))
     assert run() == {"events": 3, "orders": 0, "rejected": 2}
+
+
+@pytest.mark.parametrize("build", [live.hourly_windows, live.session_windows])
+def test_event_from_the_future_costs_no_other_record(spark, scratch_dir, build):
+    source = os.path.join(scratch_dir, "topic")
+    os.makedirs(source)
+    future = _event("login", 3, 10) | {"event_timestamp": "2099-05-3 10:0:0"}
+    _write_records(spark, source, "p0", [(0, dt.datetime(2024, 5, 3, 10), future)])
+    for i, hour in enumerate((10, 12, 23), start=1):
+        _write_records(spark, source, f"p{i}", [(i, dt.datetime(2024, 5, 3, hour), _event("login", 3, hour))])
+    stream = spark.readStream.schema(schemas.TOPIC_RECORDS).option("maxFilesPerTrigger", "1").parquet(source)
+    out = os.path.join(scratch_dir, "out")
+    ingest.await_all([ingest.write_parquet_stream(build(stream), out, os.path.join(scratch_dir, "c"), BOUNDED_TRIGGER)])
+    assert spark.read.parquet(out).count() == 2  # the last window is still open
+    ahead = live.events_ahead(spark.read.schema(schemas.TOPIC_RECORDS).parquet(source))
+    assert [r.event_time.year for r in ahead.collect()] == [2099]
+
+
+def test_old_versions_are_removed(spark, scratch_dir):
+    table = VersionedTable(os.path.join(scratch_dir, "t"))
+    for version in range(8):
+        table.write(spark.range(version), version)
+    assert len(os.listdir(os.path.join(scratch_dir, "t", "_versions"))) == VersionedTable.KEPT
+    assert table.read(spark, "id long").count() == 7
+    assert table.latest(spark, before=7) == 6
