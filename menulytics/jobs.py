@@ -8,6 +8,7 @@ they bind live in :mod:`menulytics.plans`, :mod:`menulytics.operators` and
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from menulytics import schemas
-from menulytics.operators import maintenance, records, requests
-from menulytics.plans import approximate, propensity, quality, report, users
+from menulytics.operators import maintenance, records, reparse, requests
+from menulytics.plans import approximate, forecast, propensity, quality, report, users
 from menulytics.session import is_folder, run_dir
 from menulytics.sources import catalog, export, tables, topic
 from menulytics.streaming import ingest, live
@@ -443,6 +444,21 @@ def repeat_buyers(spark: SparkSession, root: str) -> DataFrame:
     return users.repeat_buyers(_orders(spark, root))
 
 
+def coupon_return_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers who order again after a first order with and without a coupon."""
+    return users.coupon_return_rate(_orders(spark, root))
+
+
+def ratings_by_last_order(spark: SparkSession, root: str) -> DataFrame:
+    """Star ratings per menu that their user had ordered last."""
+    return users.ratings_by_last_order(_events(spark, root), _orders(spark, root))
+
+
+def order_demand_forecast(spark: SparkSession, root: str, start: dt.date = dt.date(2024, 4, 24)) -> DataFrame:
+    """Expected and actual orders for each hour of the week from ``start``."""
+    return forecast.order_demand_forecast(_orders(spark, root), start)
+
+
 def search_to_order_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per menu: searches, and those followed by the same user's order of that menu within 30 minutes."""
     return users.search_to_order_funnel(_events(spark, root), _orders(spark, root))
@@ -563,6 +579,39 @@ def compact_landed_tables(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+MONITORING_ACCOUNT = "A00317"
+
+
+def erase_user_data(spark: SparkSession, root: str, uids: tuple[str, ...] = (MONITORING_ACCOUNT,)) -> DataFrame:
+    """Rewrite both landed tables without the rows of some users and switch
+    readers to them; rows read before, erased and read after. The old files
+    are left for their owner to remove."""
+    work = run_dir(spark, "erase_user_data")
+    session = _registered_session(spark, root)
+    parts = []
+    for name in catalog.LANDED_TABLES:
+        landed = catalog.read_table(session, name)
+        before = landed.agg(
+            F.count(F.lit(1)).alias("rows_before"),
+            F.count_if(maintenance.belongs_to(F.col("uid"), list(uids))).alias("rows_erased"),
+        )
+        maintenance.erase_users(landed, list(uids), f"{work}/{name}")
+        maintenance.switch_location(session, name, f"{work}/{name}")
+        after = catalog.read_table(session, name).agg(F.count(F.lit(1)).alias("rows_after"))
+        parts.append(before.crossJoin(after).select(F.lit(name).alias("table_name"), "*"))
+    return parts[0].unionByName(parts[1])
+
+
+def reparse_landed_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the landed tables from their stored payloads, with client
+    headers that older typing rules missed; unroutable rows are kept apart."""
+    path = f"{run_dir(spark, 'reparse_landed_tables')}/tables"
+    stored = [df.select("raw_event", "kafka_timestamp") for df in (_events(spark, root), _orders(spark, root))]
+    rebuilt = reparse.reparse(stored[0].unionByName(stored[1]))
+    rebuilt.write.partitionBy("table_name").parquet(path)
+    return spark.read.schema(rebuilt.schema).parquet(path).select(rebuilt.drop("raw_event").columns)
+
+
 def partition_landed_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite both landed tables partitioned by UTC event date; rows per
     table and date read back from the partitioned folders."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menulytics.functions import utc_date
@@ -47,6 +47,16 @@ def switch_location(spark: SparkSession, table: str, location: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def belongs_to(uid: Column, uids: list[str]) -> Column:
+    """True when ``uid`` is one of ``uids``, whatever its case and the spaces around it."""
+    return F.coalesce(F.upper(F.trim(uid)).isin([u.strip().upper() for u in uids]), F.lit(False))
+
+
+def erase_users(df: DataFrame, uids: list[str], target: str) -> None:
+    """Write ``df`` without the rows of the given users to the new folder ``target``."""
+    df.where(~belongs_to(F.col("uid"), uids)).write.mode("errorifexists").parquet(target)
+
+
 def with_event_date(df: DataFrame) -> DataFrame:
     """Add ``event_date``, the UTC date of ``event_timestamp`` (null stays null)."""
     return df.withColumn("event_date", utc_date("event_timestamp"))
@@ -83,3 +93,10 @@ SELECT 'app_events' AS table_name, count(*) AS rows_before, count(*) AS rows_aft
 UNION ALL
 SELECT 'app_orders', count(*), count(*) FROM app_orders
 """
+
+ERASE_USER_DATA_SQL = """
+WITH a AS (SELECT 'app_events' AS table_name, uid FROM app_events UNION ALL SELECT 'app_orders', uid FROM app_orders)
+SELECT table_name, count(*) AS rows_before, count(*) FILTER (WHERE upper(trim(uid)) = 'A00317') AS rows_erased,
+  count(*) FILTER (WHERE upper(trim(uid)) IS DISTINCT FROM 'A00317') AS rows_after
+FROM a GROUP BY table_name
+"""

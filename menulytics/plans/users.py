@@ -373,3 +373,82 @@ SELECT description, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat
   CAST((2000 * count(*) FILTER (WHERE n >= 2) + count(*)) // (2 * count(*)) AS DOUBLE) / 1000 AS repeat_rate
 FROM u GROUP BY description
 """
+
+
+def coupon_return_rate(orders: DataFrame) -> DataFrame:
+    """Buyers whose first order used a coupon against those whose did not:
+    how many ordered again, and how often.
+
+    Orders are first counted per user and time, so a busy user is one small
+    row per time before the step that brings a user's rows together.
+    """
+    dated = orders.where(is_user(F.col("uid")) & F.col("event_timestamp").isNotNull())
+    times = dated.groupBy("uid", "event_timestamp").agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.bool_or(F.col("coupon") == "Yes"), F.lit(False)).alias("coupon")
+    )
+    buyers = times.groupBy("uid").agg(
+        F.min(F.struct("event_timestamp", "n", "coupon")).alias("first"), F.sum("n").alias("n")
+    )
+    later = F.col("n") - F.col("first.n")
+    groups = buyers.groupBy(F.col("first.coupon").alias("first_with_coupon")).agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if(later > 0).alias("returned"), F.sum(later).alias("later_orders")
+    )
+    return groups.withColumn("return_rate", rounded_ratio(F.col("returned"), F.col("buyers")))
+
+
+COUPON_RETURN_RATE_SQL = """
+WITH o AS (SELECT *, min(event_timestamp) OVER (PARTITION BY uid) AS first_time FROM app_orders
+           WHERE uid IS NOT NULL AND uid <> 'na' AND event_timestamp IS NOT NULL),
+b AS (SELECT uid, count(*) FILTER (WHERE event_timestamp = first_time AND coupon = 'Yes') > 0 AS first_with_coupon,
+        count(*) FILTER (WHERE event_timestamp > first_time) AS later FROM o GROUP BY uid)
+SELECT first_with_coupon, count(*) AS buyers, count(*) FILTER (WHERE later > 0) AS returned,
+  CAST(sum(later) AS BIGINT) AS later_orders,
+  CAST((2000 * count(*) FILTER (WHERE later > 0) + count(*)) // (2 * count(*)) AS DOUBLE) / 1000 AS return_rate
+FROM b GROUP BY first_with_coupon
+"""
+
+
+def ratings_by_last_order(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Star ratings per menu that the rating user ordered last (null if none).
+
+    A user's activity is split by hour. The last order of each hour is carried
+    forward to the user's later hours, so no task sorts all rows of one user.
+    """
+    hour = F.date_trunc("hour", "event_timestamp").alias("hour")
+    rows = ["uid", hour, "event_timestamp"]
+    user = is_user(F.col("uid")) & F.col("event_timestamp").isNotNull()
+    stars = F.when(F.col("description").rlike("^[1-5]\\z"), F.col("description").cast("int"))
+    ratings = events.where(user & (F.col("event_type") == RATING)).select(
+        *rows, F.lit(None).cast("string").alias("menu"), stars.alias("stars")
+    )
+    ordered = orders.where(user & F.col("description").isNotNull())
+    # Of orders at the same time the first menu counts.
+    ordered = ordered.groupBy("uid", "event_timestamp").agg(F.min("description").alias("menu"))
+    both = ratings.where("stars is not null").unionByName(ordered.select(*rows, "menu", F.lit(None).cast("int").alias("stars")))
+    hours = both.groupBy("uid", "hour").agg(
+        F.max_by("menu", F.when(F.col("menu").isNotNull(), F.col("event_timestamp"))).alias("last_menu")
+    )
+    earlier = Window.partitionBy("uid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("uid", "hour", F.last("last_menu", ignorenulls=True).over(earlier).alias("menu_before"))
+    # Orders come before ratings of the same time.
+    within = Window.partitionBy("uid", "hour").orderBy("event_timestamp", F.col("stars").asc_nulls_first())
+    so_far = F.last("menu", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0))
+    rated = both.withColumn("so_far", so_far).where("stars is not null").join(hours, ["uid", "hour"])
+    return rated.groupBy(F.coalesce("so_far", "menu_before").alias("menu")).agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.count_if(F.col("stars") == 1).alias("one_star"),
+        F.count_if(F.col("stars") == 5).alias("five_star"),
+        F.avg("stars").alias("avg_stars"),
+    )
+
+
+RATINGS_BY_LAST_ORDER_SQL = """
+WITH o AS (SELECT uid, event_timestamp, min(description) AS menu FROM app_orders
+           WHERE event_timestamp IS NOT NULL AND description IS NOT NULL AND uid IS NOT NULL GROUP BY ALL),
+r AS (SELECT uid, event_timestamp, CAST(description AS INT) AS stars FROM app_events
+      WHERE event_type = 'post_rating' AND description IN ('1', '2', '3', '4', '5')
+        AND event_timestamp IS NOT NULL AND uid IS NOT NULL AND uid <> 'na')
+SELECT o.menu, count(*) AS ratings, count(*) FILTER (WHERE stars = 1) AS one_star,
+  count(*) FILTER (WHERE stars = 5) AS five_star, avg(stars) AS avg_stars
+FROM r ASOF LEFT JOIN o ON r.uid = o.uid AND r.event_timestamp >= o.event_timestamp GROUP BY o.menu
+"""

@@ -9,6 +9,7 @@ import math
 import pytest
 
 from menulytics import jobs
+from menulytics.operators import maintenance
 from menulytics.operators.sessions import sessionize
 from menulytics.plans import users
 from tests.oracle import assert_same, duck
@@ -26,6 +27,10 @@ CASES = [
     (jobs.time_to_first_order, users.TIME_TO_FIRST_ORDER_SQL, ["uid", "registered_at", "first_order_at", "seconds_to_order"]),
     (jobs.search_to_order_funnel, users.SEARCH_TO_ORDER_FUNNEL_SQL, ["description", "searches", "converted", "conversion"]),
     (jobs.repeat_buyers, users.REPEAT_BUYERS_SQL, ["description", "buyers", "repeat_buyers", "repeat_rate"]),
+    (jobs.coupon_return_rate, users.COUPON_RETURN_RATE_SQL,
+     ["first_with_coupon", "buyers", "returned", "later_orders", "return_rate"]),
+    (jobs.ratings_by_last_order, users.RATINGS_BY_LAST_ORDER_SQL, ["menu", "ratings", "one_star", "five_star", "avg_stars"]),
+    (jobs.erase_user_data, maintenance.ERASE_USER_DATA_SQL, ["table_name", "rows_before", "rows_erased", "rows_after"]),
 ]
 
 
