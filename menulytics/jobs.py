@@ -454,6 +454,16 @@ def ratings_by_last_order(spark: SparkSession, root: str) -> DataFrame:
     return users.ratings_by_last_order(_events(spark, root), _orders(spark, root))
 
 
+def review_terms_by_stars(spark: SparkSession, root: str) -> DataFrame:
+    """Terms of reviews by the stars that their author gave last."""
+    return users.review_terms_by_stars(_events(spark, root))
+
+
+def session_next_steps(spark: SparkSession, root: str) -> DataFrame:
+    """What users do next within a session, or that it ends."""
+    return users.session_next_steps(_events(spark, root), _orders(spark, root))
+
+
 def order_demand_forecast(spark: SparkSession, root: str, start: dt.date = dt.date(2024, 4, 24)) -> DataFrame:
     """Expected and actual orders for each hour of the week from ``start``."""
     return forecast.order_demand_forecast(_orders(spark, root), start)

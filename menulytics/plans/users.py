@@ -408,33 +408,41 @@ FROM b GROUP BY first_with_coupon
 """
 
 
-def ratings_by_last_order(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """Star ratings per menu that the rating user ordered last (null if none).
+def _with_latest(rows: DataFrame, changes: DataFrame, value: str) -> DataFrame:
+    """``rows`` with the ``value`` that their user's ``changes`` held at the row's time: that of
+    the last change at or before it, null if there is none. changes: one row per user and time.
 
-    A user's activity is split by hour. The last order of each hour is carried
-    forward to the user's later hours, so no task sorts all rows of one user.
+    A user's rows are split by hour. The last value of each hour is carried forward to the
+    user's later hours, so no task sorts all rows of one user.
     """
-    hour = F.date_trunc("hour", "event_timestamp").alias("hour")
-    rows = ["uid", hour, "event_timestamp"]
-    user = is_user(F.col("uid")) & F.col("event_timestamp").isNotNull()
-    stars = F.when(F.col("description").rlike("^[1-5]\\z"), F.col("description").cast("int"))
-    ratings = events.where(user & (F.col("event_type") == RATING)).select(
-        *rows, F.lit(None).cast("string").alias("menu"), stars.alias("stars")
+    both = rows.withColumn("is_change", F.lit(False)).unionByName(
+        changes.withColumn("is_change", F.lit(True)), allowMissingColumns=True
     )
+    both = both.withColumn("hour", _hour_index(F.col("event_timestamp")))
+    changed_at = F.when(F.col("is_change"), F.col("event_timestamp"))
+    hours = both.groupBy("uid", "hour").agg(F.max_by(value, changed_at).alias("last"))
+    earlier = Window.partitionBy("uid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("uid", "hour", F.last("last", ignorenulls=True).over(earlier).alias("before"))
+    within = Window.partitionBy("uid", "hour").orderBy("event_timestamp", F.desc("is_change"))
+    so_far = F.last(value, ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0))
+    held = both.withColumn("so_far", so_far).where(~F.col("is_change")).join(hours, ["uid", "hour"])
+    return held.select(*rows.columns, F.coalesce("so_far", "before").alias(value))
+
+
+def _ratings(events: DataFrame) -> DataFrame:
+    """uid, event_timestamp and stars of the users' valid ratings."""
+    valid = (F.col("event_type") == RATING) & F.col("description").rlike("^[1-5]\\z")
+    dated = events.where(valid & is_user(F.col("uid")) & F.col("event_timestamp").isNotNull())
+    return dated.select("uid", "event_timestamp", F.col("description").cast("int").alias("stars"))
+
+
+def ratings_by_last_order(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Star ratings per menu that the rating user ordered last (null if none)."""
+    user = is_user(F.col("uid")) & F.col("event_timestamp").isNotNull()
     ordered = orders.where(user & F.col("description").isNotNull())
     # Of orders at the same time the first menu counts.
     ordered = ordered.groupBy("uid", "event_timestamp").agg(F.min("description").alias("menu"))
-    both = ratings.where("stars is not null").unionByName(ordered.select(*rows, "menu", F.lit(None).cast("int").alias("stars")))
-    hours = both.groupBy("uid", "hour").agg(
-        F.max_by("menu", F.when(F.col("menu").isNotNull(), F.col("event_timestamp"))).alias("last_menu")
-    )
-    earlier = Window.partitionBy("uid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.select("uid", "hour", F.last("last_menu", ignorenulls=True).over(earlier).alias("menu_before"))
-    # Orders come before ratings of the same time.
-    within = Window.partitionBy("uid", "hour").orderBy("event_timestamp", F.col("stars").asc_nulls_first())
-    so_far = F.last("menu", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0))
-    rated = both.withColumn("so_far", so_far).where("stars is not null").join(hours, ["uid", "hour"])
-    return rated.groupBy(F.coalesce("so_far", "menu_before").alias("menu")).agg(
+    return _with_latest(_ratings(events), ordered, "menu").groupBy("menu").agg(
         F.count(F.lit(1)).alias("ratings"),
         F.count_if(F.col("stars") == 1).alias("one_star"),
         F.count_if(F.col("stars") == 5).alias("five_star"),
@@ -452,3 +460,80 @@ SELECT o.menu, count(*) AS ratings, count(*) FILTER (WHERE stars = 1) AS one_sta
   count(*) FILTER (WHERE stars = 5) AS five_star, avg(stars) AS avg_stars
 FROM r ASOF LEFT JOIN o ON r.uid = o.uid AND r.event_timestamp >= o.event_timestamp GROUP BY o.menu
 """
+
+
+def review_terms_by_stars(events: DataFrame) -> DataFrame:
+    """How many reviews hold a term, by the stars that their author gave last (null if none).
+
+    Terms are runs of letters and decimal digits in lower case. A review counts once for each
+    of its terms.
+    """
+    reviews = events.where(
+        (F.col("event_type") == REVIEW)
+        & F.col("description").isNotNull()
+        & F.col("event_timestamp").isNotNull()
+        & is_user(F.col("uid"))
+    ).select("uid", "event_timestamp", "description")
+    # Of ratings at the same time the lowest counts.
+    stars = _ratings(events).groupBy("uid", "event_timestamp").agg(F.min("stars").alias("stars"))
+    terms = F.regexp_extract_all(F.lower("description"), F.lit(r"([\p{L}\p{Nd}]+)"), F.lit(1))
+    found = _with_latest(reviews, stars, "stars").select(F.explode(F.array_distinct(terms)).alias("term"), "stars")
+    return found.groupBy("term", "stars").agg(F.count(F.lit(1)).alias("reviews"))
+
+
+REVIEW_TERMS_BY_STARS_SQL = r"""
+WITH s AS (SELECT uid, event_timestamp, min(CAST(description AS INT)) AS stars FROM app_events
+           WHERE event_type = 'post_rating' AND description IN ('1', '2', '3', '4', '5')
+             AND event_timestamp IS NOT NULL AND uid IS NOT NULL AND uid <> 'na' GROUP BY ALL),
+r AS (SELECT uid, event_timestamp, list_distinct(regexp_extract_all(lower(description), '[\p{L}\p{Nd}]+')) AS terms
+      FROM app_events WHERE event_type = 'post_review' AND description IS NOT NULL
+        AND event_timestamp IS NOT NULL AND uid IS NOT NULL AND uid <> 'na'),
+j AS (SELECT unnest(r.terms) AS term, s.stars FROM r ASOF LEFT JOIN s ON r.uid = s.uid AND r.event_timestamp >= s.event_timestamp)
+SELECT term, stars, count(*) AS reviews FROM j GROUP BY ALL
+"""
+
+
+def session_next_steps(
+    events: DataFrame, orders: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 3_600
+) -> DataFrame:
+    """What users do next within a session: how often each event type follows another or ends
+    the session, and how many users did so. Sessions are those of :func:`user_sessions`; rows of
+    the same time are in order of event type, null first.
+
+    A user's rows are split by hour. Each hour also gets the first row of the user's next
+    active hour, so every row finds the one after it without a sort of all rows of one user.
+    """
+    dated = activity(events, orders).where(is_user(F.col("uid")) & F.col("event_timestamp").isNotNull())
+    rows = dated.select("uid", "event_type", F.unix_micros("event_timestamp").alias("t"))
+    rows = rows.withColumn("chunk", F.floor(F.col("t") / (chunk_seconds * 1_000_000)))
+    firsts = rows.groupBy("uid", "chunk").agg(F.min(F.struct("t", "event_type")).alias("first"))
+    chunk_before = F.lag("chunk").over(Window.partitionBy("uid").orderBy("chunk"))
+    following = firsts.select("uid", "first.event_type", "first.t", chunk_before.alias("chunk"))
+    both = rows.withColumn("own", F.lit(True)).unionByName(
+        following.where("chunk is not null").withColumn("own", F.lit(False))
+    )
+    in_order = Window.partitionBy("uid", "chunk").orderBy("t", "event_type")
+    pause = F.lead("t").over(in_order) - F.col("t")
+    steps = both.select(
+        "uid",
+        "event_type",
+        F.lead("event_type").over(in_order).alias("next"),
+        F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True)).alias("ends_session"),
+        "own",
+    ).where("own")
+    kinds = ["event_type", "next_event_type", "ends_session"]
+    steps = steps.withColumn("next_event_type", F.when(~F.col("ends_session"), F.col("next")))
+    per_user = steps.groupBy("uid", *kinds).agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy(*kinds).agg(F.sum("n").alias("steps"), F.count(F.lit(1)).alias("users"))
+
+
+SESSION_NEXT_STEPS_SQL = """
+WITH a AS (SELECT uid, event_type, event_timestamp FROM app_events UNION ALL SELECT uid, event_type, event_timestamp FROM app_orders),
+n AS (SELECT uid, event_type, lead(event_type) OVER w AS next_type,
+        coalesce(lead(event_timestamp) OVER w - event_timestamp > INTERVAL 30 MINUTE, true) AS ends_session
+      FROM a WHERE uid IS NOT NULL AND uid <> 'na' AND event_timestamp IS NOT NULL
+      WINDOW w AS (PARTITION BY uid ORDER BY event_timestamp, event_type NULLS FIRST))
+SELECT event_type, CASE WHEN NOT ends_session THEN next_type END AS next_event_type, ends_session,
+  count(*) AS steps, count(DISTINCT uid) AS users
+FROM n GROUP BY ALL
+"""

@@ -30,6 +30,9 @@ CASES = [
     (jobs.coupon_return_rate, users.COUPON_RETURN_RATE_SQL,
      ["first_with_coupon", "buyers", "returned", "later_orders", "return_rate"]),
     (jobs.ratings_by_last_order, users.RATINGS_BY_LAST_ORDER_SQL, ["menu", "ratings", "one_star", "five_star", "avg_stars"]),
+    (jobs.review_terms_by_stars, users.REVIEW_TERMS_BY_STARS_SQL, ["term", "stars", "reviews"]),
+    (jobs.session_next_steps, users.SESSION_NEXT_STEPS_SQL,
+     ["event_type", "next_event_type", "ends_session", "steps", "users"]),
     (jobs.erase_user_data, maintenance.ERASE_USER_DATA_SQL, ["table_name", "rows_before", "rows_erased", "rows_after"]),
 ]
 
