@@ -2,8 +2,8 @@
 
 Each document is counted once: its characters by class, and its words over the most common
 words of the languages. The median shares over each language's documents are that language's
-references, which junk can't move while it is the smaller part. A document is kept if the Jensen-Shannon distances between both of its histograms and the
-references are small.
+references, which junk can't move while it is the smaller part. A document is kept if the
+Jensen-Shannon distances between both of its histograms and the references are small.
 """
 
 from __future__ import annotations

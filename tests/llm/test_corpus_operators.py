@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -184,3 +185,36 @@ def test_personal_data_is_found_and_redacted(spark):
     found = find_personal_data(F.col("text"), [0])
     got = df.select(found["exact"]["kind"].alias("kinds"), redact(F.col("text"), found["spans"]).alias("text")).collect()
     assert [([KINDS[k] for k in r["kinds"]], r["text"]) for r in got] == [(k, t) for _, k, t in rows]
+
+
+def _plain_spans(text: str) -> list[tuple[int, int, int]]:
+    """What the exact rules find, by the plain patterns."""
+
+    def luhn(digits: str) -> bool:
+        twice = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 if d > 9 else d for d in twice) % 10 == 0
+
+    def digits(found: str) -> str:
+        return re.sub("[^0-9]", "", found)
+
+    rules = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    ]
+    found = [(m.start(), k, m.end()) for k, (rule, valid) in enumerate(rules) for m in re.finditer(rule, text) if valid(m[0])]
+    return sorted(found)
+
+
+def test_exact_rules_equal_plain_patterns(spark):
+    # Made-up contact data, whole and in random pieces.
+    rng = random.Random(11)
+    parts = ["a.b", "@", "x-1", ".", "com", "+", "1", "555", "0100", " ", "-", "(", ")", "é", "😀", "\n", "_", "%", "10", "256",
+             "4111111111111111", "4111 1111", "+15550100123", "007", "0.0.0.0", "me@host.example", ","]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(3000)]
+    texts += ["+15550100123", "call +15550100123", "4111111111111111", "a@b.c@d.e", "1.2.3.4.5.6.7.8", "a@b.c_d@e.f"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    spans = find_personal_data(F.col("text"), [0])["exact"]
+    for row in df.select("text", spans.alias("spans")).collect():
+        assert [tuple(s) for s in row["spans"]] == _plain_spans(row["text"]), row["text"]
