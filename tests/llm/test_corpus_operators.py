@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from menulytics.llm.byte_shards import byte_balanced_shards
 from menulytics.llm.components import connected_components
@@ -218,3 +219,74 @@ def test_exact_rules_equal_plain_patterns(spark):
     spans = find_personal_data(F.col("text"), [0])["exact"]
     for row in df.select("text", spans.alias("spans")).collect():
         assert [tuple(s) for s in row["spans"]] == _plain_spans(row["text"]), row["text"]
+
+
+@pytest.fixture(scope="module")
+def odd_texts() -> list[str]:
+    """Made-up texts of short words, with control characters, other scripts and all kinds of space."""
+    rng = random.Random(23)
+    parts = ["a", "B", "ab", "É", "日本", "😀", "\x00", "\x1c", "\x85", "\xa0", "\x7f", "_", "#", "|", "1", "'", "-"]
+    space = [" ", " ", "\n", "\t", "\r\n", "\x0b", "\x0c", "  ", ""]
+    return ["".join(rng.choice(parts[: rng.choice([2, 17])]) + rng.choice(space) for _ in range(rng.randint(0, 60))) for _ in range(1500)]
+
+
+def _lower(text: str) -> str:
+    return re.sub("[A-Z]", lambda m: m[0].lower(), text)
+
+
+def _odd_docs(spark, texts):
+    return spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+
+
+def test_quality_counts_of_odd_texts(spark, odd_texts):
+    word = r"[^\x20\x09-\x0D]+"
+    for row in judge_documents(_odd_docs(spark, odd_texts)).collect():
+        text = odd_texts[row["doc_id"]]
+        words, lines = re.findall(word, text), [x for x in text.split("\n") if re.search(word, x)]
+        windows = list(zip(words, words[1:], words[2:]))
+        repeated = {k + j for k, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)}
+        got = [row[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+        symbols = len(re.findall("[#*$%&|<>]", text))
+        assert got == [len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)], text
+        assert row["base_failed"] == (len(words) < 50 or 2 * len(repeated) > len(words))
+
+
+def test_fingerprints_of_odd_texts(spark, odd_texts):
+    for row in near_duplicate_groups(_odd_docs(spark, odd_texts)).collect():
+        words = re.findall(r"[^\x20\x09-\x0D]+", _lower(odd_texts[row["doc_id"]]))
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxh64_intdigest(s.encode(), 42) for s in shingles]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert row["fingerprint"] % 2**64 == bits
+
+
+def test_benchmark_passages_in_odd_texts(spark, odd_texts):
+    word = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+    asked = [t for t in odd_texts if len(t) > 12][:40] + ["a b", "", "#"]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    windows: dict[tuple, set[str]] = {}
+    for i, item in enumerate(asked):
+        w = re.findall(word, _lower(item))
+        for k in range(max(1, len(w) - 3) if w else 0):
+            windows.setdefault(tuple(w[k : k + 4]), set()).add(str(i))
+    found = benchmark_matches(_odd_docs(spark, odd_texts), items, keep=["doc_id"], window=4)
+    for row in found.select("row.doc_id", "n_words", hit_words().alias("hit"), "matches.item_id").collect():
+        words, hit, names = re.findall(word, _lower(odd_texts[row["doc_id"]])), set(), set()
+        for k in range(len(words)):
+            for n in range(1, 5):
+                if k + n <= len(words) and (own := windows.get(tuple(words[k : k + n]))):
+                    hit |= set(range(k, k + n))
+                    names |= own
+        assert (row["n_words"], row["hit"], set(row["item_id"])) == (len(words), len(hit), names)
+
+
+def test_base_scores_of_odd_texts(spark, odd_texts):
+    texts = [re.findall(r"[^\x20\x09-\x0D]+", _lower(t)) + [None] for t in odd_texts]
+    counts: dict[str | None, int] = {}
+    for w in (w for t in texts[::2] for w in t):
+        counts[w] = counts.get(w, 0) + 1
+    base = sum(counts.values()) + len(counts) + 1
+    for row in score_texts(_odd_docs(spark, odd_texts), F.col("doc_id") % 2 == 0, least_share=50).collect():
+        words = texts[row["doc_id"]]
+        assert row["base_score"] == pytest.approx(sum(np.log10((counts.get(w, 0) + 1) / base) for w in words))
+        assert (row["n_tokens"], row["n_known"]) == (len(words), sum(w in counts for w in words))
