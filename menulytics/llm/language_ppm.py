@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from menulytics.llm.texts import blocks, byte_set, utf8
@@ -127,6 +127,14 @@ def _has_letter(column: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.n
     return out
 
 
+def _excerpts(text: Column, max_bytes: int, pieces: int = 8) -> Column:
+    """The text, or if it is longer than ``max_bytes``, pieces from random places that aren't."""
+    size = max_bytes // (4 * pieces) - 1  # a character takes four bytes at most, and spaces part the pieces
+    places = [F.pmod(F.xxhash64(text, F.lit(i)), F.length(text) - size) + 1 for i in range(pieces)]
+    some = F.concat_ws(" ", *[F.substring(text, place.cast("int"), F.lit(size)) for place in places])
+    return F.when(F.octet_length(text) <= max_bytes, text).otherwise(some)
+
+
 def fit_language_model(
     docs: DataFrame,
     lang: str = "lang",
@@ -139,7 +147,8 @@ def fit_language_model(
     """Learn from a bounded sample of the rows that have both a language and a text.
 
     The sample holds about ``texts_per_language`` texts of each of the ``max_languages`` most
-    frequent languages, picked by a hash of the id, each at most ``max_text_bytes`` long.
+    frequent languages, picked by a hash of the id. Of a text over ``max_text_bytes``, excerpts
+    from random places are learned that together are no longer.
     Returns None if there is nothing to learn from.
     """
     named = docs.where(F.col(lang).isNotNull())
@@ -150,8 +159,8 @@ def fit_language_model(
     rate = F.create_map(*[F.lit(x) for pair in rates.items() for x in pair])[F.col(lang)]
     sample = (
         named.where(F.pmod(F.xxhash64(F.col(id)), F.lit(1_000_003)) < rate * 1_000_003)
-        .where(F.octet_length(text).between(1, max_text_bytes))
-        .select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+        .where(F.octet_length(text) > 0)
+        .select(F.col(lang).alias("lang"), _excerpts(F.col(text), max_text_bytes).alias("text"))
         .collect()
     )
     texts: dict[str, set[str]] = {}

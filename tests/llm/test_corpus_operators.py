@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from corpus_pipeline import identify_language
 from menulytics.llm.byte_shards import byte_balanced_shards
 from menulytics.llm.components import connected_components
 from menulytics.llm.histogram_divergence import judge_documents
@@ -111,6 +112,18 @@ def test_languages_of_unseen_texts(spark):
     assert all(r["row"]["want"] == r["lang_pred"] and 0 <= r["score"] <= 1 for r in rows)
 
 
+def test_languages_of_long_texts_are_learned(spark):
+    long = {"aa": "ba na ta ra " * 3000, "bb": "sch ung ker zwi " * 3000}
+    learned = spark.createDataFrame([(1, t, k) for k, t in long.items()] + [(1, "short words", "cc")], "doc_id long, text string, lang string")
+    rows = predict_language(learned, fit_language_model(learned), keep=["lang"]).collect()
+    assert all(r["row"]["lang"] == r["lang_pred"] for r in rows)
+
+
+def test_texts_without_any_label_stay_in_the_corpus(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "日本", None), (3, "12 34", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert {r["text"] for r in identify_language(spark, docs, "").collect()} == {"some words", "日本"}
+
+
 def test_quality_counts(docs):
     rows = {r["doc_id"]: r for r in judge_documents(docs).collect()}
     texts = _texts()
