@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from menulytics.llm.texts import blocks, byte_set, utf8
@@ -139,34 +139,33 @@ def fit_language_model(
     docs: DataFrame,
     lang: str = "lang",
     text: str = "text",
-    id: str = "doc_id",
     texts_per_language: int = 500,
     max_text_bytes: int = 16_384,
     max_languages: int = 200,
 ) -> LanguageModel | None:
     """Learn from a bounded sample of the rows that have both a language and a text.
 
-    The sample holds about ``texts_per_language`` texts of each of the ``max_languages`` most
-    frequent languages, picked by a hash of the id. Of a text over ``max_text_bytes``, excerpts
-    from random places are learned that together are no longer.
+    The sample holds up to ``texts_per_language`` different texts of each of the
+    ``max_languages`` most frequent languages, picked by a hash of the text. Of a text over
+    ``max_text_bytes``, excerpts from random places are learned that together are no longer.
     Returns None if there is nothing to learn from.
     """
-    named = docs.where(F.col(lang).isNotNull())
-    counts = named.groupBy(F.col(lang).alias("lang")).count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    rates = {r["lang"]: min(1.0, 2 * texts_per_language / r["count"]) for r in counts.collect()}
+    named = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND text <> ''")
+    named = named.withColumn("hash", F.xxhash64("text"))
+    counts = named.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct("hash").alias("texts"))
+    counts = counts.orderBy(F.desc("n"), "lang").limit(max_languages)
+    rates = {r["lang"]: min(1.0, 2 * texts_per_language / r["texts"]) for r in counts.collect()}
     if not rates:
         return None
-    rate = F.create_map(*[F.lit(x) for pair in rates.items() for x in pair])[F.col(lang)]
-    sample = (
-        named.where(F.pmod(F.xxhash64(F.col(id)), F.lit(1_000_003)) < rate * 1_000_003)
-        .where(F.octet_length(text) > 0)
-        .select(F.col(lang).alias("lang"), _excerpts(F.col(text), max_text_bytes).alias("text"))
-        .collect()
-    )
-    texts: dict[str, set[str]] = {}
-    for row in sample:
-        texts.setdefault(row["lang"], set()).add(row["text"])
-    return build_model({k: sorted(v)[:texts_per_language] for k, v in texts.items()}) if texts else None
+    rate = F.create_map(*[F.lit(x) for pair in rates.items() for x in pair])[F.col("lang")]
+    sample = named.where(F.pmod("hash", F.lit(1_000_003)) < rate * 1_000_003)
+    # Copies of a text have the same excerpts, so no more than one of them leaves each partition.
+    sample = sample.groupBy("lang", "hash").agg(F.min(_excerpts(F.col("text"), max_text_bytes)).alias("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    texts: dict[str, list[str]] = {}
+    for row in sample.withColumn("place", place).where(F.col("place") <= texts_per_language).collect():
+        texts.setdefault(row["lang"], []).append(row["text"])
+    return build_model(texts)
 
 
 def predict_language(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from corpus_pipeline import identify_language
+from menulytics.llm import language_ppm
 from menulytics.llm.byte_shards import byte_balanced_shards
 from menulytics.llm.components import connected_components
 from menulytics.llm.histogram_divergence import judge_documents
@@ -114,16 +115,25 @@ def test_languages_of_unseen_texts(spark):
 
 def test_languages_of_long_texts_are_learned(spark):
     long = {"aa": "ba na ta ra " * 3000, "bb": "sch ung ker zwi " * 3000}
-    learned = spark.createDataFrame([(1, t, k) for k, t in long.items()] + [(1, "short words", "cc")], "doc_id long, text string, lang string")
+    learned = spark.createDataFrame([(t, k) for k, t in long.items()] + [("short words", "cc")], "text string, lang string")
     rows = predict_language(learned, fit_language_model(learned), keep=["lang"]).collect()
     assert all(r["row"]["lang"] == r["lang_pred"] for r in rows)
 
 
 def test_texts_without_any_label_stay_in_the_corpus(spark):
-    docs = spark.createDataFrame([(1, "some words", None), (2, "日本", None), (3, "12 34", None), (4, None, None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([("some words", None), ("日本", None), ("12 34", None), (None, None)], "text string, lang string")
     assert {r["text"] for r in identify_language(spark, docs, "").collect()} == {"some words", "日本"}
 
 
+def test_language_sample_is_bounded_and_without_copies(spark, monkeypatch):
+    learned: dict[str, list[str]] = {}
+    monkeypatch.setattr(language_ppm, "build_model", learned.update)
+    # No row has an id, and most share one text.
+    rows = [(None, f"text {max(0, i - 5000)}", "aa") for i in range(9000)]
+    fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), texts_per_language=20)
+    assert 5 < len(learned["aa"]) == len(set(learned["aa"])) <= 20
+
+
 def test_quality_counts(docs):
     rows = {r["doc_id"]: r for r in judge_documents(docs).collect()}
     texts = _texts()
