@@ -2,7 +2,8 @@
 
 Words that occur once in both a template and a stretch of text are anchors. The longest run of
 anchors in the same order on both sides is kept, and the gaps between them are aligned the same
-way. The share of the template's words that find a partner is the coverage.
+way. The share of the template's words that find a partner is the coverage. The words that
+name the license and its version must stand in the text as they are, whatever the coverage.
 """
 
 from __future__ import annotations
@@ -11,38 +12,108 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from importlib.resources import files
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Usual wordings of notices, by SPDX identifier.
-NOTICES = [
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files (the Software), to deal in the Software without restriction",
-    ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    (
-        "GPL-3.0-or-later",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-        "or (at your option) any later version",
-    ),
-    (
-        "BSD",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met",
-    ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-]
+# How notices name a license, by SPDX identifier.
+NAMES = {
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "BSD": ["BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "BSD-2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "BSD-3-Clause License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0 License"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0 License", "Creative Commons Zero"],
+}
+for _kind, _name in {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _version in ("2.0", "2.5", "3.0", "4.0"):
+        NAMES[f"CC-{_kind}-{_version}"] = [
+            f"CC {_kind} {_version}",
+            f"CC-{_kind}-{_version}",
+            f"Creative Commons {_name} {_version}",
+        ]
+
+_GNU = {
+    ("GPL", "2"): "General",
+    ("GPL", "3"): "General",
+    ("LGPL", "2.1"): "Lesser General",
+    ("LGPL", "3"): "Lesser General",
+    ("AGPL", "3"): "Affero General",
+}
+
+# License texts in the folder licenses, each with the words in it that tell it from similar ones.
+TEXTS = {
+    "Apache-2.0": "Apache License Version 2.0",
+    "BSD-2-Clause": "",
+    "BSD-3-Clause": "",
+    "CC-BY-SA-4.0": "Creative Commons Attribution-ShareAlike 4.0 International Public License",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GPL-2.0": "GNU General Public License Version 2",
+    "GPL-3.0": "version 3 of the GNU General Public License",
+    "ISC": "",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1",
+    "LGPL-3.0": "version 3 of the GNU Lesser General Public License",
+    "MIT": "",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+
+
+def usual_notices() -> list[tuple[str, str, str]]:
+    """The identifier, the wording and the words that name the license, for every usual notice."""
+    names = [(license, name) for license, names in NAMES.items() for name in names]
+    out = [
+        (
+            "MIT",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files (the Software), to deal in the Software without restriction",
+            "",
+        ),
+        (
+            "BSD",
+            "Redistribution and use in source and binary forms, with or without modification, are permitted "
+            "provided that the following conditions are met",
+            "",
+        ),
+    ]
+    for (short, version), kind in _GNU.items():
+        license = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
+        long = f"GNU {kind} Public License"
+        spelled = [f"{long}, version {version}", f"{long} v{version}", f"{short} version {version}", f"{short} v{version}"]
+        spelled += [f"GNU {short} version {version}", f"GNU {short} v{version}", f"{short}v{version}", license]
+        spelled += [f"{long}, version {version}.0", f"{long} v{version}.0"] if "." not in version else []
+        names += [(license, x) for x in spelled] + [(f"{license}-or-later", f"{x} or later") for x in spelled]
+        names += [(f"{license}-or-later", f"{x} or any later version") for x in spelled]
+        start = "This program is free software: you can redistribute it and/or modify it under the terms of the"
+        by = f"{long} as published by the Free Software Foundation"
+        key = f"{by}, either version {version} of the License, or (at your option) any later version"
+        out.append((f"{license}-or-later", f"{start} {key}", key))
+        out += [(license, f"{start} {key}", key) for key in (f"{by}, version {version}", f"{long} version {version} as published by")]
+    for license, name in names:
+        article = "" if name.startswith("CC") else "the "
+        starts = ("Licensed under", "Released under", "subject to the terms of")
+        out += [(license, f"{start} {article}{name}", name) for start in starts]
+    folder = files("menulytics.llm") / "licenses"
+    for license, key in TEXTS.items():
+        text = (folder / f"{license}.txt").read_text("utf-8").split("END OF TERMS AND CONDITIONS")[0]
+        out.append((license, text, key))
+        if license == "GPL-3.0":  # the Affero license has the same terms but for its section 13
+            affero = re.sub(r"(?i)GNU General", "GNU Affero General", text)
+            out.append(("AGPL-3.0", affero, "version 3 of the GNU Affero General Public License"))
+    return out
+
+
 _WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 
 
@@ -93,11 +164,26 @@ def align(a: Sequence[str], b: Sequence[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def _find(words: Sequence[str], part: Sequence[str], places: dict[str, list[int]]) -> list[int]:
+    """Where ``part`` stands in ``words`` without a gap. places: those of each of its words."""
+    if any(w not in places for w in part):
+        return []
+    k = min(range(len(part)), key=lambda k: len(places[part[k]]))
+    return [p - k for p in places[part[k]] if p >= k and words[p - k : p - k + len(part)] == part]
+
+
 class LicenseScanner:
-    def __init__(self, notices: Iterable[tuple[str, str]] = NOTICES, least_coverage: float = 0.8):
-        self.notices = [(name, _WORD.findall(text.lower())) for name, text in notices]
+    """notices: the license, the wording and the words in it that must stand in a text without
+    change; if there are none, any words may be missing up to the coverage."""
+
+    def __init__(self, notices: Iterable[tuple[str, str, str]] | None = None, least_coverage: float = 0.8):
+        self.notices = []
+        for name, text, key in usual_notices() if notices is None else notices:
+            words, named = _WORD.findall(text.lower()), _WORD.findall(key.lower())
+            at = next(i for i in range(len(words)) if words[i : i + len(named)] == named)
+            self.notices.append((name, words, at, named))
         self.least_coverage = least_coverage
-        self.vocabulary = {w for _, words in self.notices for w in words}
+        self.vocabulary = {w for _, words, _, named in self.notices for w in named or words}
 
     def scan(self, text: str | None) -> list[Match]:
         """Notices in a text, in order. Of overlapping ones the one with most aligned words stays."""
@@ -107,23 +193,35 @@ class LicenseScanner:
             if w in self.vocabulary:
                 places[w].append(i)
         found = []
-        for name, notice in self.notices:
-            missing = len(notice) - sum(w in places for w in notice)
+        for name, notice, key_at, key in self.notices:
+            if key and (key[0] not in places or key[-1] not in places):
+                continue
             spare = int((1 - self.least_coverage) * len(notice) + 1e-9)
-            if missing > spare:
+            if len(words) < len(notice) - spare:
+                continue
+            if key:
+                starts = [(p, key_at) for p in _find(words, key, places)]
+            elif len(notice) - sum(w in places for w in notice) > spare:
                 continue
-            # At most ``spare`` words lack a partner, so one more than that, the rarest in the
-            # text, lead to every copy.
-            rarest = sorted(range(len(notice)), key=lambda t: (len(places.get(notice[t], ())), t))[: spare + 1]
+            else:
+                # At most ``spare`` words lack a partner, so one more than that, the rarest in the
+                # text, lead to every copy.
+                rarest = sorted(range(len(notice)), key=lambda t: (len(places.get(notice[t], ())), t))[: spare + 1]
+                starts = sorted((p, t) for t in rarest for p in places.get(notice[t], ()))
             end = -1
-            for at, t in sorted((p, t) for t in rarest for p in places.get(notice[t], ())):
+            for at, t in starts:
                 if at <= end:
                     continue
-                low = max(end + 1, at - t - spare - 2)
-                part = words[low : at + len(notice) - t + spare + 2]
-                pairs = align(notice, part)
+                low, high = max(end + 1, at - t - spare - 2), at + len(notice) - t + spare + 2
+                if key:
+                    after, rest = at + len(key), t + len(key)
+                    pairs = [(i, low + j) for i, j in align(notice[:t], words[low:at])]
+                    pairs += [(t + k, at + k) for k in range(len(key))]
+                    pairs += [(rest + i, after + j) for i, j in align(notice[rest:], words[after:high])]
+                else:
+                    pairs = [(i, low + j) for i, j in align(notice, words[low:high])]
                 if pairs and len(pairs) >= self.least_coverage * len(notice) - 1e-9:
-                    start, end = low + pairs[0][1], low + pairs[-1][1]
+                    start, end = pairs[0][1], pairs[-1][1]
                     found.append(Match(name, start, end - start + 1, len(pairs), len(pairs) / len(notice)))
         kept: list[Match] = []
         for m in sorted(found, key=lambda m: (-m.aligned, -m.coverage, m.start, m.license)):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from menulytics.llm.components import connected_components
 from menulytics.llm.histogram_divergence import judge_documents
 from menulytics.llm.language_ppm import fit_language_model, predict_language
 from menulytics.llm.length_histogram import length_histogram
-from menulytics.llm.license_alignment import LicenseScanner, align, scan_licenses
+from menulytics.llm.license_alignment import TEXTS, LicenseScanner, align, scan_licenses
 from menulytics.llm.maxent_scores import score_texts
 from menulytics.llm.personal_data import KINDS, find_personal_data, redact
 from menulytics.llm.piece_viterbi import PieceCodec, encode_pieces
@@ -189,6 +190,33 @@ def test_license_notices():
     assert align("a b c d".split(), "x a c b d".split())[0] == (0, 1)
 
 
+@pytest.mark.parametrize(
+    "notice, license",
+    [
+        ("Licensed under the BSD License", "BSD"),
+        ("Licensed under the Example License", None),
+        ("licensed under the GNU General Public License, version 2", "GPL-2.0"),
+        ("licensed under the GNU Lesser General Public License, version 3", "LGPL-3.0"),
+        ("licensed under the GNU Affero General Public License, version 3", "AGPL-3.0"),
+        ("Licensed under CC BY-NC-ND 4.0", "CC-BY-NC-ND-4.0"),
+        ("Released under the ISC License", "ISC"),
+        ("Released under CC0 1.0", "CC0-1.0"),
+        ("subject to the terms of the Mozilla Public License, v. 2.0", "MPL-2.0"),
+    ],
+)
+def test_license_notices_are_told_apart(notice, license):
+    found = [m.license for m in LicenseScanner().scan(f"Some words. {notice}. More words.")]
+    assert found == ([license] if license else [])
+
+
+def test_license_texts_are_told_apart():
+    scanner = LicenseScanner()
+    for license in TEXTS:
+        text = (files("menulytics.llm") / "licenses" / f"{license}.txt").read_text("utf-8")
+        longest = max(scanner.scan(f"Some words. {text} More words."), key=lambda m: m.aligned)
+        assert longest.license == license and longest.coverage > 0.95
+
+
 def test_pieces_round_trip(docs):
     codec = PieceCodec.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["", "  a  b ", "▁x ▁", "日本\n\t😀 \x00", "a" * 300, "naïve café"]
