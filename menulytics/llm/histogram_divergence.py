@@ -1,15 +1,13 @@
 """Text quality by how far a document's histograms lie from its language's.
 
 Each document is counted once: its characters by class, and its words over the most common
-words of the languages. The median shares over each language's documents are that language's
+words of its language. The median shares over each language's documents are that language's
 references, which junk can't move while it is the smaller part. A document is kept if the
 Jensen-Shannon distances between both of its histograms and the references are small.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +17,9 @@ from menulytics.llm.storage import stored
 _SPACE = r"[\x20\x09-\x0D]"
 _WORD = r"[^\x20\x09-\x0D]"
 
+WORD_SHARE = 0.9
+LEAST_CONTRAST = 0.2
+
 # Each class is counted among the characters that the classes before it leave.
 CHARACTER_CLASSES = {
     "lower": r"\p{Ll}+",
@@ -71,21 +72,31 @@ def _distance(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)))
 
 
-def common_words(docs: DataFrame, text: str, lang: str, words: int, languages: int) -> list[str]:
-    """The most frequent words of each of the most frequent languages, in lower case."""
+def common_words(docs: DataFrame, text: str, lang: str, words: int) -> DataFrame:
+    """lang and common, the most frequent words of each language in lower case. In the row
+    without a language are those of all languages."""
     tokens = F.explode(F.split(F.lower(text), f"{_SPACE}+"))
-    tokens = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), tokens.alias("word"))
-    tops = tokens.where("word <> ''").groupBy("lang")
-    tops = tops.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(word, {words}, 10000)").alias("top"))
-    rows = tops.orderBy(F.desc("n"), "lang").limit(languages).collect()
-    return sorted({x["item"] for r in rows for x in r["top"]})
+    tokens = docs.where(F.col(lang).isNotNull()).select(F.col(lang).cast("string").alias("lang"), tokens.alias("word"))
+    tops = tokens.where("word <> ''").groupBy("lang").agg(F.expr(f"approx_top_k(word, {words}, 10000).item").alias("common"))
+    tops = stored(tops, "common-words")
+    every = F.array_distinct(F.flatten(F.collect_list("common")))
+    return tops.unionByName(tops.agg(F.lit(None).cast("string").alias("lang"), every.alias("common")))
+
 
+def _by_language(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Add the columns of a table with one row for each language, and one for none."""
+    table = table.withColumnRenamed("lang", "own_lang")
+    return rows.join(table, F.col("lang").eqNullSafe(F.col("own_lang")), "left").drop("own_lang")
 
-def count_text(docs: DataFrame, common: list[str], id: str, text: str, lang: str) -> DataFrame:
-    """doc_id, lang and the counts of every document."""
+
+def count_text(docs: DataFrame, common: DataFrame, id: str, text: str, lang: str) -> DataFrame:
+    """doc_id, lang and the counts of every document. ``common`` in the result counts each common
+    word of the document's language, or without a language all common words together, and last
+    the other words."""
     rows = docs.select(
         F.col(id).alias("doc_id"), F.col(lang).cast("string").alias("lang"), F.coalesce(text, F.lit("")).alias("text")
     )
+    rows = _by_language(rows, common).withColumn("common", F.coalesce("common", F.array().cast("array<string>")))
     rows = rows.withColumn("words", F.array_remove(F.split("text", f"{_SPACE}+"), "")).withColumn("rest", F.col("text"))
     classes = []
     for name, pattern in CHARACTER_CLASSES.items():
@@ -96,9 +107,12 @@ def count_text(docs: DataFrame, common: list[str], id: str, text: str, lang: str
         )
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
     # Words that aren't common fall out first, so each common word is counted in a short array.
-    known = F.filter(
-        F.transform("words", F.lower), lambda w: F.array_contains(F.array(*[F.lit(c) for c in common]), w)
-    )
+    known = F.filter(F.transform("words", F.lower), lambda w: F.array_contains("common", w))
+
+    def cells(k: Column) -> Column:
+        each = F.transform("common", lambda c: F.size(k) - F.size(F.array_remove(k, c)))
+        return F.concat(F.when(F.col("lang").isNull(), F.array(F.size(k))).otherwise(each), F.array(F.size("words") - F.size(k)))
+
     return rows.select(
         "doc_id",
         "lang",
@@ -110,13 +124,7 @@ def count_text(docs: DataFrame, common: list[str], id: str, text: str, lang: str
         F.array(*[F.col(f"n_{c}").cast("double") for c in CHARACTER_CLASSES], F.length("rest").cast("double")).alias(
             "characters"
         ),
-        let(
-            known,
-            lambda k: F.array(
-                *[(F.size(k) - F.size(F.array_remove(k, c))).cast("double") for c in common],
-                (F.size("words") - F.size(k)).cast("double"),
-            ),
-        ).alias("common"),
+        let(known, cells).cast("array<double>").alias("common"),
     )
 
 
@@ -129,41 +137,44 @@ def judge_documents(
     max_word_distance: float = 0.4,
     least_words: int = 50,
     common_per_language: int = 16,
-    languages: int = 50,
 ) -> DataFrame:
     """Return the counts, both distances and the verdict for every row of ``docs``.
 
     ``base_failed``: fewer than 50 words, or more than half of the words in repeated three-word
     windows. ``kept`` is false if that holds or a distance exceeds its limit. Texts with fewer
     than ``least_words`` words are too short for their histograms to mean anything, so no
-    distance is held against them. A document is compared with its own language; one without a
-    language, or in one whose documents all fail, with all languages together. A null text
-    counts as empty, and repeated rows each get their verdict.
+    distance is held against them. A document is compared with its own language, and those
+    without a language with each other. A null text counts as empty, and repeated rows each get
+    their verdict.
+
+    A text without any common word is always too far from its language: the limit for words is
+    at most ``WORD_SHARE`` of such a text's distance. Where that is under ``LEAST_CONTRAST``, the
+    language has no words common enough to miss, and ``max_word_distance`` alone holds.
     """
-    common = common_words(docs, text, lang, common_per_language, languages)
+    common = common_words(docs, text, lang, common_per_language)
     counted = stored(count_text(docs, common, id, text, lang), "text-counts")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed)
-    cells = {"characters": len(CHARACTER_CLASSES) + 1, "common": len(common) + 1}
-    medians = [
-        F.percentile_approx(F.get(c, F.lit(i)), 0.5, 1000).alias(f"{c}{i}") for c, n in cells.items() for i in range(n)
-    ]
-    fair = counted.where(~F.col("base_failed")).withColumns({c: _shares(F.col(c)) for c in cells})
-    named = fair.groupBy("lang").agg(F.count("*").alias("n"), *medians)
-    references = named.orderBy(F.desc("n"), "lang").limit(languages).collect()
+    cells = {"characters": len(CHARACTER_CLASSES) + 1, "common": common_per_language + 1}
 
-    def reference(column: str) -> Column:
-        rows = [[r[f"{column}{i}"] for i in range(cells[column])] for r in references]
-        everything = [sum(r["n"] * row[i] for r, row in zip(references, rows)) for i in range(cells[column])]
-        own = [(F.col("lang") == r["lang"], F.lit(row)) for r, row in zip(references, rows) if r["lang"] is not None]
-        return reduce(lambda rest, x: F.when(x[0], x[1]).otherwise(rest), own, F.lit(everything))
+    def medians(column: str) -> Column:
+        shares = [F.percentile_approx(F.get(column, F.lit(i)), 0.5, 1000) for i in range(cells[column])]
+        return F.filter(F.array(*shares), lambda x: x.isNotNull())  # some languages have fewer words
+
+    fair = counted.where(~F.col("base_failed")).withColumns({c: _shares(F.col(c)) for c in cells})
+    references = fair.groupBy("lang").agg(*[medians(c).alias(f"usual_{c}") for c in cells])
+    usual = F.col("usual_common")
+    without = _distance(F.transform(usual, lambda _, i: (i == F.size(usual) - 1).cast("double")), usual)
+    limit = F.when(without >= LEAST_CONTRAST, F.least(F.lit(max_word_distance), WORD_SHARE * without))
+    references = references.withColumn("word_limit", F.coalesce(limit, F.lit(max_word_distance)))
 
     long_enough = F.col("n_words") >= least_words
-    distances = {c: F.when(long_enough, _distance(F.col(c), reference(c))) for c in cells}
-    fits = (F.col("character_distance") <= max_character_distance) & (F.col("word_distance") <= max_word_distance)
+    distances = {c: F.when(long_enough, _distance(F.col(c), F.col(f"usual_{c}"))) for c in cells}
+    fits = (F.col("character_distance") <= max_character_distance) & (F.col("word_distance") <= F.col("word_limit"))
     return (
-        counted.withColumn("character_distance", distances["characters"])
+        _by_language(counted, stored(references, "language-references"))
+        .withColumn("character_distance", distances["characters"])
         .withColumn("word_distance", distances["common"])
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(True)))
-        .drop("characters", "common", "lang")
+        .drop("characters", "common", "lang", "usual_characters", "usual_common", "word_limit")
     )

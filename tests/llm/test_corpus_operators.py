@@ -147,6 +147,22 @@ def test_quality_counts(docs):
     assert rows[texts.index("word " * 5000)]["base_failed"] and not rows[42]["kept"]
 
 
+def test_quality_of_many_languages_and_of_texts_without_common_words(spark):
+    # Made-up languages: a few common words among many rare ones. The last has no lower case.
+    rng = random.Random(9)
+    rows = []
+    for k in range(61):
+        letters = "กขคงจฉชซ" if k == 60 else "abcdefghijklmnop"
+        word = lambda n: "".join(rng.choices(letters, k=n))
+        common = [word(3) for _ in range(8)]
+        text = lambda share: " ".join(rng.choice(common) if rng.random() < share else word(7) for _ in range(300))
+        rows += [(f"{k}", text(0.4), f"l{k}") for _ in range(4 if k == 60 else 8)]
+        rows += [("junk", text(0), f"l{k}")] if k < 60 else []
+    judged = judge_documents(spark.createDataFrame(rows, "doc_id string, text string, lang string")).collect()
+    assert len(judged) == len(rows)
+    assert all(r["kept"] == (r["doc_id"] != "junk") for r in judged)
+
+
 def test_base_scores(docs):
     rows = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") % 2 == 0, least_share=20).collect()}
     texts = [(t or "").lower().split() + [None] for t in _texts()]
