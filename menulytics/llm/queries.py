@@ -21,6 +21,7 @@ from menulytics.llm.personal_data import KINDS, find_personal_data, fit_span_mod
 from menulytics.llm.piece_viterbi import PieceCodec, encode_pieces
 from menulytics.llm.simhash_groups import near_duplicate_groups
 from menulytics.llm.suffix_matches import benchmark_matches, hit_words
+from menulytics.llm.vector_codes import encode_vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -129,3 +130,8 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Judge every document by its distance from its language's histograms."""
     return judge_documents(_table(spark, root, "documents"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Compress every embedding to four bytes and tell how much is lost, also by label."""
+    return encode_vectors(_table(spark, root, "embeddings"), id="vec_id", vector="embedding", label="label")
