@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menulytics.llm.byte_shards import byte_balanced_shards
@@ -19,6 +19,8 @@ from menulytics.llm.license_alignment import scan_licenses
 from menulytics.llm.maxent_scores import score_texts
 from menulytics.llm.personal_data import KINDS, find_personal_data, fit_span_model
 from menulytics.llm.piece_viterbi import PieceCodec, encode_pieces
+from menulytics.llm.secret_owners import KINDS as SECRET_KINDS
+from menulytics.llm.secret_owners import find_secrets
 from menulytics.llm.simhash_groups import near_duplicate_groups
 from menulytics.llm.suffix_matches import benchmark_matches, hit_words
 from menulytics.llm.vector_codes import encode_vectors
@@ -33,6 +35,12 @@ def _remainder(modulus: int):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
 
 
+def _listed(spans: str | Column, kinds: tuple[str, ...]) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    names = F.array(*[F.lit(k) for k in kinds])
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+
 def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
     """Deal all documents into 16 contiguous shards of nearly equal size in bytes."""
     return byte_balanced_shards(_table(spark, root, "documents"), shards=16).select(
@@ -83,18 +91,11 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     found = docs.select("doc_id", find_personal_data(F.col("text"), fit_span_model(docs)).alias("found"))
     found = found.select("doc_id", "found.*")
-
-    def listed(spans: str):
-        kinds = F.array(*[F.lit(k) for k in KINDS])
-        return F.array_join(
-            F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ","
-        )
-
     counts = [
         F.size(F.filter("exact", lambda s: s["kind"] == i)).cast("long").alias(f"n_{kind}")
         for i, kind in enumerate(KINDS)
     ]
-    return found.select("doc_id", *counts, F.sha2(listed("exact"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(_listed("exact", KINDS), 256).alias("base_sha256"), _listed("spans", KINDS).alias("spans"))
 
 
 def piece_codec() -> PieceCodec:
@@ -135,3 +136,25 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def vector_codes(spark: SparkSession, root: str) -> DataFrame:
     """Compress every embedding to four bytes and tell how much is lost, also by label."""
     return encode_vectors(_table(spark, root, "embeddings"), id="vec_id", vector="embedding", label="label")
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Find secrets in every document and tell live ones from those that several sources share.
+
+    Documents name no repository, so each counts as one of its source.
+    """
+    docs = _table(spark, root, "documents")
+    found = find_secrets(docs, keep=["doc_id"], repository=F.col("doc_id"), owner=F.col("source"))
+    exact = F.filter("spans", lambda s: s["kind"] < SECRET_KINDS.index("other"))
+    counts = [
+        F.size(F.filter("spans", lambda s: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+        for i, kind in enumerate(SECRET_KINDS)
+    ]
+    return found.select(
+        "row.doc_id",
+        *counts[:3],
+        F.sha2(_listed(exact, SECRET_KINDS), 256).alias("base_sha256"),
+        _listed("spans", SECRET_KINDS).alias("spans"),
+        _listed(F.filter("spans", lambda s: s["live"]), SECRET_KINDS).alias("live"),
+        counts[3],
+    )

@@ -19,33 +19,49 @@ from pyspark.sql import functions as F
 from menulytics.llm.storage import stored
 from menulytics.llm.vectors import usual_length, whole_numbers
 
+_TOGETHER = 256
+_STEP = 16
+
 
 def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each part's nearest entry (of several the first) and the squared distance to it.
 
     The search starts where the part's sum falls among the entries' sorted sums and goes outward
     on both sides, until the squared gap of the sums over the dimension exceeds the best distance.
+    Parts with similar sums are searched together, a few entries at a time.
     """
     dimension = parts.shape[1]
     order = np.argsort(entries.sum(axis=1), kind="stable")
     sums = entries.sum(axis=1)[order]
+    ranked = entries[order].astype(np.float64)  # exact: distances stay below 2^53
+    squares = (ranked**2).sum(axis=1)
     own = parts.sum(axis=1)
-    place = np.searchsorted(sums, own)
-    best = np.full(len(parts), np.iinfo(np.int64).max // max(dimension, 1))
-    nearest = np.full(len(parts), len(entries))
-    sides = [(place - 1, -1, np.arange(len(parts))), (place, 1, np.arange(len(parts)))]
-    while any(len(open_) for _, _, open_ in sides):
-        for i, (at, step, open_) in enumerate(sides):
-            open_ = open_[(at[open_] >= 0) & (at[open_] < len(entries))]
-            gap = own[open_] - sums[at[open_]]
-            open_ = open_[gap * gap <= best[open_] * dimension]
-            entry = order[at[open_]]
-            distance = ((parts[open_] - entries[entry]) ** 2).sum(axis=1)
-            closer = (distance < best[open_]) | ((distance == best[open_]) & (entry < nearest[open_]))
-            best[open_[closer]], nearest[open_[closer]] = distance[closer], entry[closer]
-            at[open_] += step
-            sides[i] = at, step, open_
-    return nearest, best
+    best = np.empty(len(parts), np.int64)  # a distance and, for ties, the entry's number
+    by_sum = np.argsort(own, kind="stable")
+    for start in range(0, len(parts), _TOGETHER):
+        rows = by_sum[start : start + _TOGETHER]
+        some, mine = parts[rows].astype(np.float64), own[rows]
+        length = (some**2).sum(axis=1)[:, None]
+        found = np.full(len(rows), np.iinfo(np.int64).max)
+        left = right = int(np.searchsorted(sums, mine[len(rows) // 2]))
+
+        def within(gap: np.ndarray, found=found) -> bool:
+            return bool((np.maximum(gap, 0) ** 2 <= found // len(entries) * dimension).any())
+
+        def compare(low: int, high: int, found=found, some=some, length=length) -> None:
+            distance = length - 2 * (some @ ranked[low:high].T) + squares[low:high]
+            np.minimum(found, (distance.astype(np.int64) * len(entries) + order[low:high]).min(axis=1), out=found)
+
+        compare(max(left - _STEP, 0), min(right + _STEP, len(entries)))
+        left, right = left - _STEP, right + _STEP
+        while left > 0 and within(mine - sums[left - 1]):
+            compare(max(left - _STEP, 0), left)
+            left -= _STEP
+        while right < len(entries) and within(sums[right] - mine):
+            compare(right, min(right + _STEP, len(entries)))
+            right += _STEP
+        best[rows] = found
+    return best % len(entries), best // len(entries)
 
 
 def _digest(codebooks: np.ndarray) -> str:
@@ -82,7 +98,7 @@ def encode_vectors(
     if length % parts:
         raise ValueError(f"vectors of {length} components can't be cut into {parts} equal parts")
     size = length // parts
-    largest = (1 << 30) // max(size, 1)
+    largest = int(((1 << 51) // max(size, 1)) ** 0.5)
     source = rows.select(F.col(id).alias("id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
 
     whole = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
