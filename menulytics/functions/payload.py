@@ -8,9 +8,7 @@ the key ``event_type`` (whatever its value, even JSON null).
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -28,19 +26,38 @@ def parse_payload(text: Column) -> Column:
 
     The parser stops after the first value, so the text is read as the first
     element of an array whose second is a mark: anything else in the text
-    makes the array invalid or moves the mark. Objects that repeat a key and
-    text that is not UTF-8 are treated as invalid JSON.
+    makes the array invalid, moves the mark or adds to it. Text that is not UTF-8
+    is treated as invalid JSON, and so are objects that repeat a key, unless the
+    session allows them (see ``allow_repeated_keys``).
     """
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
 
     def payload(array: Column) -> Column:
         whole = F.try_variant_get(array, "$[1]", "string") == _END
-        return F.when(whole, F.try_variant_get(array, "$[0]", "variant"))
+        more = F.try_variant_get(array, "$[2]", "variant")
+        return F.when(whole & more.isNull(), F.try_variant_get(array, "$[0]", "variant"))
 
     # Inside the function the parsed array is a value, computed once.
     return F.when(F.is_valid_utf8(text), F.element_at(F.transform(F.array(parsed), payload), 1))
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let this session's JSON parser keep the last value of a key that an object repeats."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _quote_numbers(text: Column) -> Column:
+    """JSON text with every number turned into a string, so that a parser keeps it as written.
+
+    Whole strings and numbers are matched in turn and a mark, which JSON can't hold, is put around
+    the numbers; after strings there are two marks in a row, which go. Escapes are masked first, as
+    only numbers are read from the result.
+    """
+    masked = F.regexp_replace(text, r"\\.", "?")
+    marked = F.regexp_replace(masked, r'("[^"]*+")|(-?[0-9][0-9.eE+-]*+)', "$1\x01$2\x01")
+    return F.translate(F.replace(marked, F.lit("\x01\x01"), F.lit("")), "\x01", '"')
+
+
 def _path(key: str) -> str:
     # Bracket syntax so keys such as User-Agent can be addressed; key lookup
     # is exact (case-sensitive).
@@ -63,19 +80,19 @@ def json_text(payload: Column, key: str, text: Column) -> Column:
     written in ``text``, the JSON text of the payload; null when absent or
     JSON null.
 
-    A VARIANT keeps a number's value but not how it was written (7.0, 1e2),
-    so the few values that are numbers are read from the text again.
+    A VARIANT keeps a number's value but not how it was written (7.00, -0,
+    1e2), so the few values that are numbers are read from the text again.
     """
     v = json_value(payload, key)
     kind = F.schema_of_variant(v)
-    written = F.from_json(text, StructType([StructField(key, StringType())]))[key]
-    # Exponents are lost there too: take the number after this key that has this value.
-    numbers = F.regexp_extract_all(text, F.lit(rf'"{re.escape(key)}"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
-    number = F.get(F.filter(numbers, lambda n: n.try_cast("double") == F.try_variant_get(v, "$", "double")), 0)
+
+    def written(source: Column) -> Column:
+        return F.from_json(source, StructType([StructField(key, StringType())]))[key]
+
     return (
         F.when(kind.isin("STRING", "BOOLEAN", "VOID"), F.try_variant_get(v, "$", "string"))
-        .when(kind == "DOUBLE", F.coalesce(number, written))
-        .when(v.isNotNull(), written)
+        .when(kind.rlike("^(OBJECT|ARRAY)"), written(text))
+        .when(v.isNotNull(), F.coalesce(written(_quote_numbers(text)), F.try_variant_get(v, "$", "string")))
     )
 
 

@@ -9,6 +9,7 @@ they bind live in :mod:`menulytics.plans`, :mod:`menulytics.operators` and
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from menulytics import schemas
-from menulytics.operators import maintenance, records, reparse, requests
-from menulytics.plans import approximate, forecast, propensity, quality, report, users
+from menulytics.operators import maintenance, pseudonyms, records, reparse, requests
+from menulytics.plans import active_ranges, approximate, forecast, menus, paths, propensity, quality, report, trends, users
 from menulytics.session import is_folder, run_dir
 from menulytics.sources import catalog, export, tables, topic
-from menulytics.streaming import ingest, live
+from menulytics.streaming import follow_up, ingest, live
 from menulytics.streaming.backfill import backfill
 from menulytics.streaming.commit import VersionedTable
 from menulytics.streaming.ingest import BOUNDED_TRIGGER, IngestLayout
@@ -216,6 +217,11 @@ def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return quality.ingest_reconciliation(_records(spark, root))
 
 
+def payload_key_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Which keys and value types the topic's payloads hold, per target."""
+    return quality.payload_key_profile(_records(spark, root))
+
+
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Routable records per event type and lateness of record time behind event time."""
     return quality.late_arrival_report(_records(spark, root))
@@ -479,9 +485,46 @@ def time_to_first_order(spark: SparkSession, root: str) -> DataFrame:
     return users.time_to_first_order(_events(spark, root), _orders(spark, root))
 
 
+def signup_order_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of new users that has ordered within n days of signing up."""
+    return trends.signup_order_curve(_events(spark, root), _orders(spark, root))
+
+
+def order_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which orders kept one level apart from the weekly rhythm."""
+    return trends.order_level_shifts(_orders(spark, root))
+
+
+def order_path_chances(spark: SparkSession, root: str) -> DataFrame:
+    """How much each kind of step in a session adds to the chance of an order."""
+    return paths.order_path_chances(_events(spark, root), _orders(spark, root))
+
+
+def menus_ordered_together(spark: SparkSession, root: str) -> DataFrame:
+    """Menus that the buyers of other menus order too, with confidence and lift."""
+    return menus.menus_ordered_together(_orders(spark, root))
+
+
+def menu_recommendations(spark: SparkSession, root: str, start: dt.date = dt.date(2024, 4, 1)) -> DataFrame:
+    """Three new menus for each buyer, learned from the orders before ``start``."""
+    return menus.menu_recommendations(_orders(spark, root), start)
+
+
+def search_menu_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The menu that each search term means, misspellings included."""
+    return menus.search_menu_matches(_events(spark, root), _orders(spark, root))
+
+
 # ---------------------------------------------------------------- approximate
 
 
+def active_users_any_range(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct users of the last 7 and 28 days for every date, from stored daily summaries."""
+    path = f"{run_dir(spark, 'active_users_any_range')}/daily_users"
+    active_ranges.add_rows(spark, path, _events(spark, root), _orders(spark, root))
+    return active_ranges.trailing_users(active_ranges.read_summaries(spark, path))
+
+
 def approx_distinct_buyers_by_menu(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct buyers per menu (HyperLogLog++, within 5%), with exact order counts."""
     return approximate.approx_distinct_buyers_by_menu(_orders(spark, root))
@@ -622,6 +665,19 @@ def reparse_landed_tables(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(rebuilt.schema).parquet(path).select(rebuilt.drop("raw_event").columns)
 
 
+def share_pseudonymous_tables(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Write both landed tables for outside analysts, with pseudonyms in place of user ids. Give the
+    same ``secret`` again to get the same pseudonyms; without one, a new one is made up and forgotten."""
+    secret = secret or secrets.token_hex(32)
+    work = run_dir(spark, "share_pseudonymous_tables")
+    parts = []
+    for name in catalog.LANDED_TABLES:
+        shared = pseudonyms.pseudonymous(tables.read_table(spark, root, name), secret)
+        shared.write.parquet(f"{work}/{name}")
+        parts.append(spark.read.schema(shared.schema).parquet(f"{work}/{name}").select(F.lit(name).alias("table_name"), "*"))
+    return parts[0].unionByName(parts[1])
+
+
 def partition_landed_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite both landed tables partitioned by UTC event date; rows per
     table and date read back from the partitioned folders."""
@@ -705,6 +761,26 @@ def stream_dedupe_retries(spark: SparkSession, root: str) -> DataFrame:
     return _target_counts(spark, layout)
 
 
+def _run_follow_up(spark: SparkSession, root: str, name: str, step, remembered: str, schema: str) -> DataFrame:
+    work = run_dir(spark, name)
+    follower = follow_up.FollowUp(work, step, remembered)
+    ingest.await_all([follower.start(topic_stream(spark, root), f"{work}/_checkpoint", BOUNDED_TRIGGER)])
+    follower.finish(spark)
+    return spark.read.schema(schema).parquet(follower.results).drop("batch_id")
+
+
+def stream_search_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Users who searched menus three times without ordering, told at the third search."""
+    return _run_follow_up(
+        spark, root, "stream_search_alerts", follow_up.search_alerts, follow_up.PENDING_SEARCHES, follow_up.ALERTS
+    )
+
+
+def stream_order_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Each order with what its user had searched for in the half hour before it."""
+    return _run_follow_up(spark, root, "stream_order_sources", follow_up.order_sources, follow_up.STEPS, follow_up.SOURCES)
+
+
 def daily_metrics_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Daily counts per event type merged from the stream batch by batch."""
     work = run_dir(spark, "daily_metrics_upsert")

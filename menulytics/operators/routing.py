@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from menulytics import schemas
 from menulytics.functions.payload import (
+    allow_repeated_keys,
     event_time,
     json_int,
     json_string,
@@ -56,8 +57,10 @@ def classify_records(records: DataFrame) -> DataFrame:
 
     Adds ``raw_event``, ``payload`` (VARIANT), ``reason`` (null for routable
     records), ``event_type`` (text) and ``target``. Keeps ``partition``,
-    ``offset``, ``timestamp`` and ``value``.
+    ``offset``, ``timestamp`` and ``value``. Of a key that a payload repeats,
+    the last value counts.
     """
+    allow_repeated_keys(records.sparkSession)
     raw = F.col("value").cast("string")
     parsed = records.select(
         "partition",

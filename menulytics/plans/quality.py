@@ -212,3 +212,32 @@ m AS (SELECT a.partition, a."offset", b.partition AS op, b."offset" AS oo,
             (b.partition < a.partition OR (b.partition = a.partition AND b."offset" < a."offset")))))
 SELECT partition, "offset", op AS original_partition, oo AS original_offset FROM m WHERE rn = 1
 """
+
+
+def payload_key_profile(records: DataFrame) -> DataFrame:
+    """Which keys the payloads of each target hold, and with values of which JSON type: records, and
+    when first and last seen. Keys inside nested values don't count."""
+    keys = F.try_variant_get("payload", "$", "map<string, variant>")
+    routable = select_rows(
+        classify_records(records), F.col("reason").isNull(), [F.col("target"), F.col("timestamp"), keys.alias("keys")]
+    )
+    found = routable.select("target", "timestamp", F.explode("keys").alias("name", "value"))
+    # The schema of a number is its SQL type; of nested values only the kind matters.
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    types = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+    json_type = F.coalesce(*[F.when(kind == k, F.lit(t)) for k, t in types.items()], F.lit("number"))
+    return found.groupBy("target", "name", json_type.alias("json_type")).agg(
+        F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+
+
+PAYLOAD_KEY_PROFILE_SQL = (
+    "WITH "
+    + ROUTED_CTE
+    + """, names AS (SELECT target, timestamp, txt, unnest(json_keys(txt)) AS name FROM routed WHERE reason IS NULL),
+kinds AS (SELECT target, timestamp, name, json_type(txt, '$."' || name || '"') AS kind FROM names)
+SELECT target, name, CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+    WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+  count(*) AS records, min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM kinds GROUP BY ALL"""
+)

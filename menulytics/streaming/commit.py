@@ -4,7 +4,10 @@ Structured Streaming may run a micro-batch again after a failure, with the
 same batch id and the same input. These helpers make writes keyed by the
 batch id, so a replay changes nothing:
 
-* ``publish_batch`` appends one batch to a plain Parquet folder. The batch
+* ``write_batch`` writes a batch to a folder of its own, which a replay
+  simply writes again. Use it for tables that hold nothing else.
+* ``publish_batch`` appends one batch to a plain Parquet folder, which may
+  hold other files. The batch
   is first written to a hidden staging folder; once that write has committed
   (``_SUCCESS``), its files are moved into the table under names that carry
   the batch id, and a marker records the batch as published. A replay skips
@@ -39,6 +42,11 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def write_batch(batch: DataFrame, table_path: str, batch_id: int) -> None:
+    """Write ``batch`` as the partition ``batch_id`` of the table at ``table_path``."""
+    batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+
+
 def publish_batch(batch: DataFrame, table_path: str, batch_id: int, tag: str) -> None:
     """Append ``batch`` to the Parquet folder ``table_path`` exactly once
     per (``tag``, ``batch_id``)."""
@@ -98,7 +106,12 @@ class VersionedTable:
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
         """The newest committed version, or an empty table with ``schema``."""
-        version = self.latest(spark)
+        return self.read_before(spark, math.inf, schema)
+
+    def read_before(self, spark: SparkSession, before: float, schema) -> DataFrame:
+        """The newest committed version of those older than ``before``, or an
+        empty table with ``schema``."""
+        version = self.latest(spark, before)
         if version is None:
             return spark.createDataFrame([], schema)
         return self.read_version(spark, version, schema)

@@ -26,7 +26,7 @@ from menulytics.functions import rounded_ratio, utc_date
 from menulytics.operators.records import dedupe_replayed_records, retries_among
 from menulytics.operators.routing import classify_records, routable_fields, to_events, to_orders, to_quarantine
 from menulytics.plans.quality import ROUTED_CTE
-from menulytics.streaming.commit import VersionedTable, publish_batch
+from menulytics.streaming.commit import VersionedTable, write_batch
 from menulytics.streaming.ingest import DEFAULT_TRIGGER, IngestLayout
 
 SEARCH = "menu_search"
@@ -208,6 +208,50 @@ RECENT_RECORDS = StructType(
 )
 
 
+class RecentRecords:
+    """Positions and payload digests of the latest records, by which later
+    micro-batches recognize re-deliveries and retries.
+
+    A record counts as a repeat when it has the position of a record sent at
+    most ``within_seconds`` + ``lateness_seconds`` before the latest one, or
+    when a byte-identical payload was sent at most ``within_seconds`` before
+    it, exactly as ``find_retries`` defines it. So a record arriving up to
+    ``lateness_seconds`` late is still compared with everything it could
+    repeat.
+    """
+
+    def __init__(self, path: str, within_seconds: int = 10, lateness_seconds: int = 600):
+        self._table = VersionedTable(path)
+        self._within = within_seconds
+        self._keep_us = (within_seconds + lateness_seconds) * 1_000_000
+
+    def split(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The batch's records that repeat no other, and what is known of all
+        recent records with this batch."""
+        previous = self._table.read_before(batch.sparkSession, batch_id, RECENT_RECORDS)
+        batch = dedupe_replayed_records(batch)
+        current = batch.select(
+            "partition",
+            "offset",
+            F.unix_micros("timestamp").alias("ts"),
+            F.when(F.length("value") > 0, F.sha2(F.col("value"), 256)).alias("digest"),
+            F.length("value").alias("size"),
+        )
+        position = ["partition", "offset"]
+        seen = current.join(previous.select(*position), position, "left_anti").unionByName(previous)
+        retries = retries_among(seen.where(F.col("digest").isNotNull()), self._within).select(*position)
+        kept = batch.join(previous.select(*position), position, "left_anti").join(retries, position, "left_anti")
+        return kept, seen
+
+    def remember(self, seen: DataFrame, batch_id: int) -> int | None:
+        """Store what later batches need; returns the latest record time in microseconds."""
+        latest = seen.agg(F.max("ts")).first()[0]
+        if not self._table.has_version(seen.sparkSession, batch_id):
+            tail = seen if latest is None else seen.where(F.col("ts") >= latest - self._keep_us)
+            self._table.write(tail, batch_id)
+        return latest
+
+
 def land_without_retries(
     records: DataFrame,
     root: str,
@@ -217,60 +261,27 @@ def land_without_retries(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Land the topic into the orders, events and quarantine tables under
-    ``root`` with broker re-deliveries and producer retries removed.
-
-    A record is dropped when it repeats the position of a record sent at most
-    ``within_seconds`` + ``lateness_seconds`` before the latest one, or when a byte-identical payload was sent at most
-    ``within_seconds`` before it, exactly as ``find_retries`` defines it.
-    Each micro-batch is checked together with the digests of the records
-    of earlier batches from the last ``within_seconds`` + ``lateness_seconds``
-    (kept as a small versioned table), so a record arriving up to that late
-    is still compared with everything it could repeat. Survivors are routed
-    and appended once per batch id; a replayed batch changes nothing.
+    ``root`` with broker re-deliveries and producer retries removed (see
+    ``RecentRecords``). Each micro-batch has its own folder in each table, so
+    a replayed batch changes nothing.
     """
     layout = IngestLayout(root)
-    recent = VersionedTable(f"{root}/_recent_records")
-    keep_us = (within_seconds + lateness_seconds) * 1_000_000
+    recent = RecentRecords(f"{root}/_recent_records", within_seconds, lateness_seconds)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = dedupe_replayed_records(batch).persist()
+        batch = batch.persist()
         try:
-            previous_version = recent.latest(spark, before=batch_id)
-            previous = (
-                recent.read_version(spark, previous_version, RECENT_RECORDS)
-                if previous_version is not None
-                else spark.createDataFrame([], RECENT_RECORDS)
-            )
-            current = batch.select(
-                "partition",
-                "offset",
-                F.unix_micros("timestamp").alias("ts"),
-                F.when(F.length("value") > 0, F.sha2(F.col("value"), 256)).alias("digest"),
-                F.length("value").alias("size"),
-            )
-            fresh = current.join(previous.select("partition", "offset"), ["partition", "offset"], "left_anti")
-            seen = fresh.unionByName(previous)
-            retries = retries_among(seen.where(F.col("digest").isNotNull()), within_seconds).select(
-                "partition", "offset"
-            )
-            kept = (
-                batch.join(previous.select("partition", "offset"), ["partition", "offset"], "left_anti")
-                .join(retries, ["partition", "offset"], "left_anti")
-            )
+            kept, seen = recent.split(batch, batch_id)
             # The three tables are written from one evaluation of the
             # surviving, classified records.
             classified = classify_records(kept).persist()
             try:
-                publish_batch(to_orders(classified), layout.orders, batch_id, "deduped")
-                publish_batch(to_events(classified), layout.events, batch_id, "deduped")
-                publish_batch(to_quarantine(classified), layout.quarantine, batch_id, "deduped")
+                write_batch(to_orders(classified), layout.orders, batch_id)
+                write_batch(to_events(classified), layout.events, batch_id)
+                write_batch(to_quarantine(classified), layout.quarantine, batch_id)
             finally:
                 classified.unpersist()
-            if not recent.has_version(spark, batch_id):
-                horizon = seen.agg(F.max("ts")).first()[0]
-                tail = seen if horizon is None else seen.where(F.col("ts") >= horizon - keep_us)
-                recent.write(tail, batch_id)
+            recent.remember(seen, batch_id)
         finally:
             batch.unpersist()
 
@@ -348,15 +359,37 @@ SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date, event_type, co
 FROM routed WHERE reason IS NULL GROUP BY ALL
 """)
 
-STREAM_DEDUPE_RETRIES_SQL = _routed_sql("""
-, d AS (SELECT DISTINCT ON (partition, "offset") partition, "offset", timestamp, value, target FROM routed),
+_DEDUPED_CTE = """
+, d AS (SELECT DISTINCT ON (partition, "offset") * FROM routed),
 v AS (SELECT * FROM d WHERE value IS NOT NULL AND octet_length(value) > 0),
 rt AS (SELECT DISTINCT a.partition, a."offset" FROM v a JOIN v b ON a.value = b.value
         AND b.timestamp >= a.timestamp - INTERVAL 10 SECOND AND b.timestamp <= a.timestamp
         AND (b.timestamp < a.timestamp OR (b.timestamp = a.timestamp AND
              (b.partition < a.partition OR (b.partition = a.partition AND b."offset" < a."offset"))))),
-kept AS (SELECT d.target FROM d LEFT JOIN rt ON d.partition = rt.partition AND d."offset" = rt."offset"
-         WHERE rt.partition IS NULL),
+kept AS (SELECT d.* FROM d LEFT JOIN rt ON d.partition = rt.partition AND d."offset" = rt."offset"
+         WHERE rt.partition IS NULL)
+"""
+
+STREAM_DEDUPE_RETRIES_SQL = _routed_sql(_DEDUPED_CTE + """,
 tg AS (SELECT * FROM (VALUES ('orders'), ('events'), ('rejected')) x(target))
 SELECT tg.target, count(kept.target) AS cnt FROM tg LEFT JOIN kept ON tg.target = kept.target GROUP BY tg.target
 """)
+
+# Alerts and sources in order of arrival.
+_ARRIVAL = 'timestamp, partition, "offset"'
+
+STREAM_SEARCH_ALERTS_SQL = _routed_sql(_DEDUPED_CTE + f""",
+u AS (SELECT *, count(*) FILTER (WHERE target = 'orders') OVER (PARTITION BY uid ORDER BY {_ARRIVAL}) AS orders_before
+      FROM kept WHERE uid IS NOT NULL AND uid <> 'na' AND (target = 'orders' OR event_type = 'menu_search')),
+n AS (SELECT *, count(*) FILTER (WHERE target = 'events') OVER (PARTITION BY uid, orders_before ORDER BY {_ARRIVAL}) AS searches FROM u)
+SELECT partition, "offset", uid, timestamp AS alert_time, description AS menu FROM n WHERE target = 'events' AND searches % 3 = 0
+""")
+
+STREAM_ORDER_SOURCES_SQL = _routed_sql(_DEDUPED_CTE + f""",
+s AS (SELECT *, CASE WHEN target = 'events' AND event_type = 'menu_search' AND uid <> 'na'
+        THEN struct_pack(t := timestamp, p := partition, o := "offset", d := description) END AS search FROM kept),
+l AS (SELECT *, last_value(search IGNORE NULLS) OVER (PARTITION BY uid ORDER BY {_ARRIVAL}) AS source FROM s),
+o AS (SELECT *, coalesce(uid IS NOT NULL AND source.t >= timestamp - INTERVAL 30 MINUTE, false) AS has_source FROM l WHERE target = 'orders')
+SELECT partition, "offset", uid, description AS menu, CASE WHEN has_source THEN source.p END AS search_partition,
+  CASE WHEN has_source THEN source.o END AS search_offset, CASE WHEN has_source THEN source.d END AS searched_for FROM o
+""")

@@ -20,7 +20,8 @@ BATCH_QUERIES = [
     "distinct_user_conversion", "searchers_without_orders", "idle_logins", "weekly_retention_cohorts",
     "time_to_first_order", "uid_quality", "events_by_client", "quarantine_bad_records", "late_arrival_report",
     "event_time_quality", "ingest_reconciliation", "retry_duplicates", "requests_to_events", "merge_headers",
-    "approx_distinct_buyers_by_menu", "approx_daily_active_users",
+    "approx_distinct_buyers_by_menu", "approx_daily_active_users", "signup_order_curve", "search_menu_matches",
+    "payload_key_profile", "active_users_any_range", "menus_ordered_together", "menu_recommendations",
 ]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
@@ -33,6 +34,7 @@ def test_only_whole_json_texts_are_payloads(spark):
         '{"event_type":"login"}{"event_type":"login"}': "not_json",
         '{"event_type":"login"},{"event_type":"login"}': "not_json",
         '{"event_type":"lo': "not_json",
+        '{"event_type":"login"},"end of payload"': "not_json",
         "[1]": "not_object",
         "{}": "no_event_type",
         "": "empty",
@@ -42,6 +44,22 @@ def test_only_whole_json_texts_are_payloads(spark):
     assert {r["value"]: r["reason"] for r in rows} == expected
 
 
+def test_values_land_as_written(spark):
+    # Made-up payloads with numbers where texts are expected.
+    expected = {
+        '{"event_type":"x","uid":7.00}': ("x", "7.00"),
+        '{"event_type":"x","uid": -0 }': ("x", "-0"),
+        '{"uid":{"uid":1.0},"event_type":1E+2,"uid":12345678901234567890.10}': ("1E+2", "12345678901234567890.10"),
+        r'{"a\\":"\"uid\":5","event_type":"x","n":{"uid":3.0},"uid":3.00}': ("x", "3.00"),
+        '{"event_type":"x","event_type":"y","uid":null}': ("y", None),
+        '{"event_type":true,"uid":"007"}': ("true", "007"),
+    }
+    now = dt.datetime(2024, 5, 1)
+    rows = [("t", 0, i, now, 0, None, v.encode()) for i, v in enumerate(expected)]
+    landed = route_events(spark.createDataFrame(rows, schemas.TOPIC_RECORDS)).collect()
+    assert {r["raw_event"]: (r["event_type"], r["uid"]) for r in landed} == expected
+
+
 def test_form_decoding_rejects_broken_escapes(spark):
     expected = {"100%+fresh": None, "a%2": None, "a%zz": None, "a+b%26c": "a b&c", "": ""}
     df = spark.createDataFrame([(k,) for k in expected], "x string").select("x", form_decode(F.col("x")).alias("y"))
