@@ -6,7 +6,8 @@ from menulytics.functions.payload import (
     json_int,
     json_string,
     json_text,
-    parse_payload,
+    marked_payload,
+    parse_marked,
     reject_reason,
 )
 from menulytics.functions.text import (
@@ -34,7 +35,8 @@ __all__ = [
     "json_string",
     "json_text",
     "parse_event_time",
-    "parse_payload",
+    "marked_payload",
+    "parse_marked",
     "reject_reason",
     "rounded_ratio",
     "uid_class",

@@ -21,24 +21,25 @@ REJECT_REASONS = ("empty", "not_json", "not_object", "no_event_type")
 _END = "end of payload"
 
 
-def parse_payload(text: Column) -> Column:
-    """Parse JSON text to a VARIANT; null when the text is not valid JSON.
-
-    The parser stops after the first value, so the text is read as the first
-    element of an array whose second is a mark: anything else in the text
-    makes the array invalid, moves the mark or adds to it. Text that is not UTF-8
-    is treated as invalid JSON, and so are objects that repeat a key, unless the
-    session allows them (see ``allow_repeated_keys``).
+def parse_marked(text: Column) -> Column:
+    """Parse JSON text as the first element of an array whose second is a mark.
+
+    The parser stops after the first value of a text. Here anything after it
+    makes the array invalid, moves the mark or adds to it.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
 
-    def payload(array: Column) -> Column:
-        whole = F.try_variant_get(array, "$[1]", "string") == _END
-        more = F.try_variant_get(array, "$[2]", "variant")
-        return F.when(whole & more.isNull(), F.try_variant_get(array, "$[0]", "variant"))
+def marked_payload(text: Column, parsed: Column) -> Column:
+    """The payload in what ``parse_marked`` made of ``text``; null when the
+    text is not valid JSON.
 
-    # Inside the function the parsed array is a value, computed once.
-    return F.when(F.is_valid_utf8(text), F.element_at(F.transform(F.array(parsed), payload), 1))
+    Text that is not UTF-8 is treated as invalid JSON, and so are objects
+    that repeat a key, unless the session allows them (see
+    ``allow_repeated_keys``).
+    """
+    whole = (F.try_variant_get(parsed, "$[1]", "string") == _END) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(F.is_valid_utf8(text) & whole, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:

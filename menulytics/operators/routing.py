@@ -24,7 +24,8 @@ from menulytics.functions.payload import (
     json_int,
     json_string,
     json_text,
-    parse_payload,
+    marked_payload,
+    parse_marked,
     reject_reason,
 )
 
@@ -68,8 +69,10 @@ def classify_records(records: DataFrame) -> DataFrame:
         "timestamp",
         "value",
         raw.alias("raw_event"),
-        parse_payload(raw).alias("payload"),
+        parse_marked(raw).alias("parsed"),
     )
+    # A step of its own, so that the parsed value is computed once.
+    parsed = parsed.withColumn("payload", marked_payload(F.col("raw_event"), F.col("parsed"))).drop("parsed")
     reason = reject_reason(F.col("value"), F.col("payload"))
     typed = parsed.withColumn("reason", reason).withColumn(
         "event_type", F.when(F.col("reason").isNull(), json_text(F.col("payload"), "event_type", F.col("raw_event")))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from menulytics import jobs, schemas
-from menulytics.functions.payload import parse_payload, reject_reason
+from menulytics.functions.payload import marked_payload, parse_marked, reject_reason
 from menulytics.functions.text import form_decode
 from menulytics.functions.timefn import parse_event_time
 from menulytics.operators.routing import route_events
@@ -40,7 +40,8 @@ def test_only_whole_json_texts_are_payloads(spark):
         "": "empty",
     }
     df = spark.createDataFrame([(k,) for k in expected], "value string")
-    rows = df.select("value", reject_reason(F.col("value"), parse_payload(F.col("value"))).alias("reason")).collect()
+    payload = marked_payload(F.col("value"), parse_marked(F.col("value")))
+    rows = df.select("value", reject_reason(F.col("value"), payload).alias("reason")).collect()
     assert {r["value"]: r["reason"] for r in rows} == expected
 
 
