@@ -57,8 +57,8 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predict every document's language; a quarter of the documents is held out of training."""
     docs = _table(spark, root, "documents")
-    model = fit_language_model(docs.where(_remainder(4) != 2))
-    predicted = predict_language(docs, model, keep=["doc_id"]).select("row.doc_id", "lang_pred", "score")
+    models = fit_language_model(docs.where(_remainder(4) != 2))
+    predicted = predict_language(docs, models, keep=["doc_id"]).select("row.doc_id", "lang_pred", "score")
     return predicted.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
 
 

@@ -132,6 +132,20 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     return together.mapInArrow(link, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, id: str, text: str) -> DataFrame:
+    """The result of ``near_duplicate_groups`` with a fingerprint that names the group (root), for ids
+    may be repeated in other groups."""
+    prints = stored(fingerprints(docs, shingle_words, id, text), "fingerprints")
+    first = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    roots = connected_components(near_links(first, max_bits))
+    linked = first.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn(
+        "root", F.coalesce("root", "fingerprint")
+    )
+    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    components = linked.join(smallest, "root").select("fingerprint", "component_id", "root")
+    return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -142,29 +156,30 @@ def near_duplicate_groups(
     empty. Texts without words have fingerprint 0 and are linked like others. Rows that repeat
     an id are one document each; other columns are not read.
     """
-    prints = stored(fingerprints(docs, shingle_words, id, text), "fingerprints")
-    first = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = connected_components(near_links(first, max_bits))
-    linked = first.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
-    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = linked.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, max_bits, id, text).drop("root")
 
 
 def without_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` with one document of each near-duplicate group, the one with the
-    smallest id. Of rows that repeat this id one stays. Rows without an id can't be told apart,
-    so they all stay."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits, id, text)
-    ids = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
-    ids = stored(ids.where("doc_id <> component_id or rows > 1"), "repeated-documents")
+    """The rows of ``docs`` with one document of each near-duplicate group, one with the smallest id.
+
+    Rows that repeat an id are judged one by one: each group keeps a row, the first by its text and
+    other columns if several have the group's smallest id. Rows without an id all stay.
+    """
+    groups = stored(_grouped(docs, shingle_words, max_bits, id, text), "near-duplicate-groups")
+    is_first = F.col("doc_id") == F.col("component_id")
+    ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or(is_first).alias("kept"))
+    ids = stored(ids.where("not kept or rows > 1"), "repeated-documents")
     plain = docs.join(ids, docs[id] == ids["doc_id"], "left_anti")
-    again = ids.where("doc_id = component_id").select("doc_id")
-    row = docs.select(F.struct("*").alias("row"), F.col(id).alias("id"))
-    row = row.join(again, row["id"] == again["doc_id"], "left_semi")
-    one = row.withColumn("nth", F.row_number().over(Window.partitionBy("id").orderBy("id"))).where("nth = 1")
+
+    # Few rows repeat an id. Their fingerprints tell to which group each of them belongs.
+    repeated = ids.where("kept").select("doc_id")
+    rows = docs.join(repeated, docs[id] == repeated["doc_id"], "left_semi")
+    rows = fingerprints(rows.select(F.struct("*").alias("row"), F.col(text).alias("text")), shingle_words, "row", "text")
+    rows = rows.select(F.col("doc_id").alias("row"), F.col("fingerprint").alias("print"), F.col(f"doc_id.`{id}`").alias("id"))
+    roots = groups.where(is_first).select("doc_id", "fingerprint", "root").distinct()
+    rows = rows.join(roots, (F.col("id") == F.col("doc_id")) & (F.col("print") == F.col("fingerprint")))
+    in_order = Window.partitionBy("root").orderBy("print", F.to_json("row"))
+    one = rows.withColumn("nth", F.row_number().over(in_order)).where("nth = 1")
     return plain.unionAll(one.select("row.*"))

@@ -119,26 +119,29 @@ def _matches(block: pa.RecordBatch, items: ItemWords, window: int) -> tuple[np.n
     suffixes = suffix_array(tokens, window)
     low, high = search(tokens, suffixes, items, window)
     found = np.flatnonzero(low < high)
+    wanted = np.minimum(items.whole[found], window)
+    # Equal windows of an item occur at the same places, so one of them stands for all.
+    one = np.unique(np.stack([items.name[found], low[found], wanted]), axis=1, return_index=True)[1]
+    found, wanted = found[one], wanted[one]
     times = high[found] - low[found]
-    item = np.repeat(found, times)
+    name, size = np.repeat(items.name[found], times), np.repeat(wanted, times)
     at = suffixes[np.repeat(low[found] - np.cumsum(times) + times, times) + np.arange(times.sum())]
-    # Windows that follow one another in both the text and the item are one longer match.
-    order = np.lexsort((at, at - item))
-    item, at = item[order], at[order]
+    # Windows of an item that follow one another in the text are one longer match.
+    order = np.lexsort((at, size, name))
+    name, at, size = name[order], at[order], size[order]
     starts = np.ones(len(at), bool)
-    starts[1:] = (np.diff(at) != 1) | (np.diff(item) != 1)
+    starts[1:] = (np.diff(at) != 1) | (np.diff(name) != 0) | (np.diff(size) != 0) | (size[1:] < window)
     ends = np.append(starts[1:], True)[: len(at)]
-    size = at[ends] + np.minimum(items.whole[item[ends]], window) - at[starts]
-    item, at = item[starts], at[starts]
-    order = np.lexsort((item, at))
-    item, at, size = item[order], at[order], size[order]
+    name, at, size = name[starts], at[starts], at[ends] + size[ends] - at[starts]
+    order = np.lexsort((name, at))
+    name, at, size = name[order], at[order], size[order]
     text_starts = first + np.arange(texts + 1)
     text = np.searchsorted(text_starts, at, side="right") - 1
     values = pa.StructArray.from_arrays(
         [
             pa.array(at - text_starts[text]),
             pa.array(size),
-            pa.array(items.names, pa.string()).take(pa.array(items.name[item])),
+            pa.array(items.names, pa.string()).take(pa.array(name)),
         ],
         ["start", "words", "item_id"],
     )
@@ -159,9 +162,10 @@ def benchmark_matches(
     """Return row (a struct of the columns ``keep``), n_words and matches for every row of ``docs``.
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case. A match
-    is a passage that a text shares with an item, word for word, of at least ``window`` words or
-    the whole of a shorter item; it has the item's id as a string, the first word's place in the
-    text, and the number of words. A null text has no words; a null item and one without words
+    is a longest passage that a text shares with an item, of at least ``window`` words or the whole
+    of a shorter item; it has the item's id as a string, the first word's place in the text, and the
+    number of words. Every ``window`` words in a row of a passage stand in the item, so it is a word
+    for word copy unless the item repeats itself. A null text has no words; a null item and one without words
     match nothing, and an item without an id is named ''. Repeated documents each get their row.
 
     Items are searched in blocks of about ``items_bytes``, one after the other, so the executors

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+from collections import Counter
 from importlib.resources import files
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -25,6 +28,7 @@ from menulytics.llm.personal_data import KINDS, find_personal_data, redact
 from menulytics.llm.piece_viterbi import PieceCodec, encode_pieces
 from menulytics.llm.simhash_groups import near_duplicate_groups, near_links, without_near_duplicates
 from menulytics.llm.suffix_matches import benchmark_matches, hit_words
+from menulytics.llm.texts import utf8
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, shard string"
 WORDS = "the cat sat on a mat and then it ran off to find some food near old barns by rivers".split()
@@ -104,6 +108,14 @@ def test_near_duplicate_removal_keeps_one_of_each(docs):
     assert {texts[i] for i in kept} >= set(texts[:2])
 
 
+def test_each_group_keeps_a_row_though_ids_repeat(spark):
+    texts = ["one text of some words about cats", "another one on boats and the sea", "a third that speaks of old trains"]
+    rows = [(3, texts[0]), (5, texts[0]), (5, texts[1]), (6, texts[1]), (7, texts[2]), (5, texts[2]), (5, texts[2]), (None, texts[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(map(tuple, without_near_duplicates(docs).collect()), key=str)
+    assert kept == sorted([(3, texts[0]), (5, texts[1]), (5, texts[2]), (None, texts[0])], key=str)
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(1)
     sounds = {"aa": "ba na ta ra".split(), "bb": "sch ung ker zwi".split()}
@@ -126,13 +138,60 @@ def test_texts_without_any_label_stay_in_the_corpus(spark):
     assert {r["text"] for r in identify_language(spark, docs, "").collect()} == {"some words", "日本"}
 
 
-def test_language_sample_is_bounded_and_without_copies(spark, monkeypatch):
-    learned: dict[str, list[str]] = {}
-    monkeypatch.setattr(language_ppm, "build_model", learned.update)
+def test_language_sample_is_bounded_and_without_copies(spark):
     # No row has an id, and most share one text.
     rows = [(None, f"text {max(0, i - 5000)}", "aa") for i in range(9000)]
-    fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), texts_per_language=20)
-    assert 5 < len(learned["aa"]) == len(set(learned["aa"])) <= 20
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    learned = [r["text"] for r in language_ppm.training_sample(docs, "lang", "text", 20, 16_384).collect()]
+    assert 5 < len(learned) == len(set(learned)) <= 20
+
+
+def _plain_code_length(text: str, learned: list[str], width: int) -> float:
+    """Bits of a text by the same rules, one byte at a time, with counts kept in dictionaries."""
+    follows: dict[bytes, Counter] = {}
+    for t in learned:
+        data = b"   " + t.encode()
+        for i in range(3, len(data)):
+            for order in range(4):
+                follows.setdefault(data[i - order : i], Counter())[data[i]] += 1
+
+    def chance(context: bytes | None, byte: int, taken: frozenset = frozenset()) -> float:
+        if context is None:
+            return 1 / width
+        seen, shorter = follows.get(context), context[1:] if context else None
+        if not seen:
+            return chance(shorter, byte)
+        total = sum(seen.values()) + len(seen)
+        if byte in seen:
+            return seen[byte] / total
+        rest = 1 - sum(chance(shorter, b) for b in seen)
+        return len(seen) / total * chance(shorter, byte) / rest
+
+    data = b"   " + text.encode()
+    return -sum(math.log2(chance(data[i - 3 : i], data[i])) for i in range(3, len(data)))
+
+
+def test_code_lengths_equal_a_plain_version(spark):
+    learned = {"aa": ["ba na ta", "na ba ra é"], "bb": ["sch ung ker", "zwi ung"]}
+    docs = spark.createDataFrame([(t, k) for k, texts in learned.items() for t in texts], "text string, lang string")
+    models = fit_language_model(docs)
+    width = models[0].width
+    texts = ["ba ta", "ung nah", "é"]
+    found = language_ppm.code_lengths(*utf8(pa.array(texts)), models[0])
+    expected = [[_plain_code_length(t, learned[k], width) for k in ("aa", "bb")] for t in texts]
+    assert np.allclose(found, expected, rtol=1e-3)
+
+
+@pytest.mark.parametrize("max_cells", [1 << 20, 1 << 27])
+def test_every_one_of_many_languages_is_learned(spark, max_cells):
+    rng = random.Random(9)
+    words = {f"l{i:03d}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(4)] for i in range(230)}
+    docs = spark.createDataFrame([(" ".join(w * 3), k) for k, w in words.items()], "text string, lang string")
+    models = fit_language_model(docs, max_cells=max_cells)
+    assert sum(len(m.languages) for m in models) == 230 and (len(models) > 1) == (max_cells < 1 << 27)
+    rows = predict_language(docs, models[:4], keep=["lang"]).collect()
+    known = {x for m in models[:4] for x in m.languages}
+    assert all((r["row"]["lang"] == r["lang_pred"]) == (r["row"]["lang"] in known) and 0 < r["score"] <= 1 for r in rows)
 
 
 def test_quality_counts(docs):
@@ -189,6 +248,14 @@ def test_benchmark_passages(spark, docs, items_bytes):
         assert rows[i]["hit"] == len(hit), i
 
 
+def test_a_repetitive_item_in_a_repetitive_text(spark):
+    """All windows of item and text are equal, so pairing them would take hundreds of millions of rows."""
+    docs = spark.createDataFrame([(1, "no " * 1_000_000), (2, "yes and " * 8 + "no " * 12)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "no " * 400), ("b", "no no no")], "item_id string, text string")
+    found = benchmark_matches(docs, items, keep=["doc_id"]).select("row.doc_id", "n_words", hit_words().alias("hit"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1_000_000, 1_000_000), (2, 28, 12)]
+
+
 def test_length_histogram(spark):
     sizes = [0, 3, 3, 1500, 5000]
     rows = length_histogram(spark.createDataFrame([(n,) for n in sizes], "tokens long")).collect()
