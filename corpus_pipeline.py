@@ -21,10 +21,10 @@ from menulytics.llm.suffix_matches import benchmark_matches
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents whose text is in one of the languages learned from the labels, or if no
     text has a label, those with a letter."""
-    model = fit_language_model(docs)
-    if model is None:
+    models = fit_language_model(docs)
+    if not models:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    predicted = predict_language(docs, model, keep=docs.columns)
+    predicted = predict_language(docs, models, keep=docs.columns)
     return predicted.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
 
 
