@@ -24,7 +24,7 @@ from menulytics.llm.language_ppm import fit_language_model, predict_language
 from menulytics.llm.length_histogram import length_histogram
 from menulytics.llm.license_alignment import TEXTS, LicenseScanner, align, scan_licenses
 from menulytics.llm.maxent_scores import score_texts
-from menulytics.llm.personal_data import KINDS, find_personal_data, redact
+from menulytics.llm.personal_data import KINDS, find_personal_data, fit_span_model, redact
 from menulytics.llm.piece_viterbi import PieceCodec, encode_pieces
 from menulytics.llm.simhash_groups import near_duplicate_groups, near_links, without_near_duplicates
 from menulytics.llm.suffix_matches import benchmark_matches, hit_words
@@ -322,6 +322,39 @@ def test_personal_data_is_found_and_redacted(spark):
     assert [([KINDS[k] for k in r["kinds"]], r["text"]) for r in got] == [(k, t) for _, k, t in rows]
 
 
+def test_trees_add_loose_forms_but_no_look_alikes(spark):
+    """Made-up contacts, the ones with cue words in exact form, and order numbers of the same shape."""
+    rng = random.Random(12)
+
+    def number(*sizes: int) -> str:
+        return " ".join("".join(rng.choices("123456789", k=n)) for n in sizes)
+
+    texts = []
+    for i in range(900):
+        who = "".join(rng.choices("abcdefg", k=6))
+        texts += [
+            f"Please call +1 {number(3, 3, 4)} today",
+            f"order {number(3, 3, 4)} was sent",
+            f"write to {who}@{who}.example.org soon",
+            f"{i} pieces @ {i % 90 + 10}.{i % 90 + 10} each",
+        ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    added = fit_span_model(docs)
+    asked = {
+        "Please call 555 555 0100 today": ["phone"],
+        "order 555 555 0100 was sent": [],
+        "write to jane [at] mail [dot] example [dot] org soon": ["email"],
+        "7 pieces @ 12.50 each": [],
+        "call +1 555 555 0100 or 4111 1111 1111 1111": ["phone", "card"],
+    }
+    df = spark.createDataFrame([(t,) for t in asked], "text string")
+    found = find_personal_data(F.col("text"), added)
+    rows = df.select("text", found.alias("found"), redact(F.col("text"), found["spans"]).alias("redacted")).collect()
+    assert {r["text"]: [KINDS[s["kind"]] for s in r["found"]["spans"]] for r in rows} == asked
+    assert {r["text"]: [tuple(s) for s in r["found"]["exact"]] for r in rows} == {t: _plain_spans(t) for t in asked}
+    assert "Please call <phone> today" in {r["redacted"] for r in rows}
+
+
 def _plain_spans(text: str) -> list[tuple[int, int, int]]:
     """What the exact rules find, by the plain patterns."""
 
