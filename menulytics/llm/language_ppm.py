@@ -134,7 +134,8 @@ def training_sample(docs: DataFrame, lang: str, text: str, texts_per_language: i
     the text."""
     named = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND text <> ''")
     named = named.withColumn("hash", F.xxhash64("text"))
-    texts = named.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
+    # Written down, this small table has a known size, so texts are joined with it where they are.
+    texts = stored(named.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")), "language-sizes")
     rate = F.least(F.lit(1.0), 2 * texts_per_language / F.col("texts")) * 1_000_003
     sample = named.join(texts, "lang").where(F.pmod("hash", F.lit(1_000_003)) < rate)
     # Copies of a text have the same excerpts, so no more than one of them leaves each partition.
