@@ -4,6 +4,7 @@ Words that occur once in both a template and a stretch of text are anchors. The
 anchors in the same order on both sides is kept, and the gaps between them are aligned the same
 way. The share of the template's words that find a partner is the coverage. The words that
 name the license and its version must stand in the text as they are, whatever the coverage.
+A short notice that the text denies ("not licensed under ...") doesn't count.
 """
 
 from __future__ import annotations
@@ -45,6 +46,17 @@ for _kind, _name in {
             f"Creative Commons {_name} {_version}",
         ]
 
+# Names that stand for a license only where something is said to be licensed.
+SHORT_NAMES = {
+    "MIT": ["MIT"],
+    "ISC": ["ISC"],
+    "BSD": ["BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause", "BSD-2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause", "BSD-3-Clause"],
+    "Apache-2.0": ["Apache 2.0", "Apache-2.0", "Apache 2"],
+    "MPL-2.0": ["MPL-2.0", "MPLv2"],
+}
+
 _GNU = {
     ("GPL", "2"): "General",
     ("GPL", "3"): "General",
@@ -70,9 +82,15 @@ TEXTS = {
 }
 
 
+_CLAIMS = ("Licensed under", "Released under", "Distributed under", "Available under")
+_TAG = "SPDX-License-Identifier"
+
+
 def usual_notices() -> list[tuple[str, str, str]]:
     """The identifier, the wording and the words that name the license, for every usual notice."""
     names = [(license, name) for license, names in NAMES.items() for name in names]
+    short_names = [(license, name) for license, names in SHORT_NAMES.items() for name in names]
+    tags = [(license, license) for license in [*NAMES, *(x for x in TEXTS if x not in NAMES), "AGPL-3.0"]]
     out = [
         (
             "MIT",
@@ -95,21 +113,27 @@ def usual_notices() -> list[tuple[str, str, str]]:
         spelled += [f"{long}, version {version}.0", f"{long} v{version}.0"] if "." not in version else []
         names += [(license, x) for x in spelled] + [(f"{license}-or-later", f"{x} or later") for x in spelled]
         names += [(f"{license}-or-later", f"{x} or any later version") for x in spelled]
+        short_names.append((license, f"{short}v{version}"))
+        tags += [(license, f"{license}-only"), (f"{license}-or-later", f"{license}-or-later")]
         start = "This program is free software: you can redistribute it and/or modify it under the terms of the"
         by = f"{long} as published by the Free Software Foundation"
         key = f"{by}, either version {version} of the License, or (at your option) any later version"
         out.append((f"{license}-or-later", f"{start} {key}", key))
         out += [(license, f"{start} {key}", key) for key in (f"{by}, version {version}", f"{long} version {version} as published by")]
     for license, name in names:
-        article = "" if name.startswith("CC") else "the "
-        starts = ("Licensed under", "Released under", "subject to the terms of")
-        out += [(license, f"{start} {article}{name}", name) for start in starts]
+        out += [(license, f"{start} {name}", name) for start in (*_CLAIMS, "subject to the terms of")]
+    for license, name in short_names:
+        out += [(license, x, x) for start in _CLAIMS[:2] for x in (f"{start} {name}", f"{start} the {name}")]
+        out += [(license, x, x) for x in (f"is {name} licensed", f"are {name} licensed", f"{name}-licensed")]
+    out += [(license, x, x) for license, tag in tags for x in [f"{_TAG}: {tag}"]]
     folder = files("menulytics.llm") / "licenses"
     for license, key in TEXTS.items():
         text = (folder / f"{license}.txt").read_text("utf-8").split("END OF TERMS AND CONDITIONS")[0]
         out.append((license, text, key))
         if license == "GPL-3.0":  # the Affero license has the same terms but for its section 13
             affero = re.sub(r"(?i)GNU General", "GNU Affero General", text)
+            section = (folder / "AGPL-3.0-section-13.txt").read_text("utf-8")
+            affero = re.sub(r"(?s)  13\. Use with.*?(?=  14\. )", lambda _: section, affero)
             out.append(("AGPL-3.0", affero, "version 3 of the GNU Affero General Public License"))
     return out
 
@@ -117,6 +141,11 @@ def usual_notices() -> list[tuple[str, str, str]]:
 _WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 
 
+_CLAIM_WORDS = {"licensed", "released", "distributed", "available", "subject"}
+_BEFORE_CLAIMS = _CLAIM_WORDS | {"be", "been", "being", "longer", "currently", "yet", "under", "the", "to"}
+_DENIALS = {"not", "never", "cannot", "no", "t"}  # t: as in isn't
+
+
 class Match(NamedTuple):
     license: str
     start: int  # place of the first aligned word among the text's words
@@ -172,6 +201,13 @@ def _find(words: Sequence[str], part: Sequence[str], places: dict[str, list[int]
     return [p - k for p in places[part[k]] if p >= k and words[p - k : p - k + len(part)] == part]
 
 
+def _denied(words: Sequence[str], at: int) -> bool:
+    """Whether the words before a claim deny it, as in "may not be" or "is no longer"."""
+    while at and words[at - 1] in _BEFORE_CLAIMS:
+        at -= 1
+    return at > 0 and words[at - 1] in _DENIALS
+
+
 class LicenseScanner:
     """notices: the license, the wording and the words in it that must stand in a text without
     change; if there are none, any words may be missing up to the coverage."""
@@ -183,6 +219,7 @@ class LicenseScanner:
             at = next(i for i in range(len(words)) if words[i : i + len(named)] == named)
             self.notices.append((name, words, at, named))
         self.least_coverage = least_coverage
+        self.tags = {words[1]: name for name, words, _, _ in self.notices if words[0] == _TAG.lower() and len(words) == 2}
         self.vocabulary = {w for _, words, _, named in self.notices for w in named or words}
 
     def scan(self, text: str | None) -> list[Match]:
@@ -222,7 +259,15 @@ class LicenseScanner:
                     pairs = [(i, low + j) for i, j in align(notice, words[low:high])]
                 if pairs and len(pairs) >= self.least_coverage * len(notice) - 1e-9:
                     start, end = pairs[0][1], pairs[-1][1]
+                    if (notice[0] in _CLAIM_WORDS or notice[0].endswith("-licensed")) and _denied(words, start):
+                        continue
                     found.append(Match(name, start, end - start + 1, len(pairs), len(pairs) / len(notice)))
+                    # A tag may name further licenses: MIT OR Apache-2.0.
+                    while notice[0] == _TAG.lower() and words[end + 1 : end + 2] in (["or"], ["and"]):
+                        if end + 2 == len(words) or words[end + 2] not in self.tags:
+                            break
+                        found.append(Match(self.tags[words[end + 2]], end + 1, 2, 2, 1.0))
+                        end += 2
         kept: list[Match] = []
         for m in sorted(found, key=lambda m: (-m.aligned, -m.coverage, m.start, m.license)):
             if all(m.start >= k.start + k.words or k.start >= m.start + m.words for k in kept):

@@ -12,6 +12,8 @@ from importlib.resources import files
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -22,7 +24,7 @@ from menulytics.llm.components import connected_components
 from menulytics.llm.histogram_divergence import judge_documents
 from menulytics.llm.language_ppm import fit_language_model, predict_language
 from menulytics.llm.length_histogram import length_histogram
-from menulytics.llm.license_alignment import TEXTS, LicenseScanner, align, scan_licenses
+from menulytics.llm.license_alignment import TEXTS, LicenseScanner, align, scan_licenses, usual_notices
 from menulytics.llm.maxent_scores import score_texts
 from menulytics.llm.personal_data import KINDS, find_personal_data, fit_span_model, redact
 from menulytics.llm.piece_viterbi import PieceCodec, encode_pieces
@@ -285,6 +287,19 @@ def test_license_notices():
         ("Released under the ISC License", "ISC"),
         ("Released under CC0 1.0", "CC0-1.0"),
         ("subject to the terms of the Mozilla Public License, v. 2.0", "MPL-2.0"),
+        ("SPDX-License-Identifier: MIT", "MIT"),
+        ("SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0-or-later"),
+        ("Licensed under MIT", "MIT"),
+        ("Licensed under GPLv3", "GPL-3.0"),
+        ("Licensed under the BSD 2-Clause", "BSD-2-Clause"),
+        ("This code is MIT licensed", "MIT"),
+        ("an MIT-licensed parser", "MIT"),
+        ("MIT has licensed the patent", None),
+        ("It is not licensed under the GPL version 3", None),
+        ("It isn't released under the MIT License", None),
+        ("It may not be distributed under the GNU Lesser General Public License, version 2.1 or later", None),
+        ("It is no longer available under Apache 2.0 License", None),
     ],
 )
 def test_license_notices_are_told_apart(notice, license):
@@ -292,6 +307,39 @@ def test_license_notices_are_told_apart(notice, license):
     assert found == ([license] if license else [])
 
 
+def test_tags_may_name_several_licenses():
+    found = LicenseScanner().scan("// SPDX-License-Identifier: (MIT OR Apache-2.0) AND ISC\nint or_mit = 1;")
+    assert [m.license for m in found] == ["MIT", "Apache-2.0", "ISC"]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from("abcde"), max_size=9), st.permutations("abcdefgh"), st.integers(0, 8))
+def test_alignment_against_all_common_subsequences(a, b, cut):
+    """Aligned words are a common subsequence, and a longest one if no word is repeated."""
+
+    def longest(x, y):
+        sizes = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
+        for i, p in enumerate(x):
+            for j, q in enumerate(y):
+                sizes[i + 1][j + 1] = sizes[i][j] + 1 if p == q else max(sizes[i][j + 1], sizes[i + 1][j])
+        return sizes[-1][-1]
+
+    pairs = align(a, b)
+    assert all(a[i] == b[j] for i, j in pairs) and len(pairs) <= longest(a, b)
+    assert all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:]))
+    distinct = sorted("abcdefgh")[cut:]
+    assert len(align(distinct, b)) == longest(distinct, b)
+
+
+def test_affero_terms_differ_from_the_general_ones():
+    folder = files("menulytics.llm") / "licenses"
+    general = (folder / "GPL-3.0.txt").read_text("utf-8")
+    affero = next(text for name, text, key in usual_notices() if name == "AGPL-3.0" and len(text) > 10_000)
+    assert "interacting with it remotely" in affero and "interacting with it remotely" not in general
+    for text, license in [(general, "GPL-3.0"), (affero, "AGPL-3.0")]:
+        assert max(LicenseScanner().scan(text), key=lambda m: m.aligned).license == license
+
+
 def test_license_texts_are_told_apart():
     scanner = LicenseScanner()
     for license in TEXTS:
