@@ -4,6 +4,7 @@ Each text gets a 64-bit fingerprint of its word shingles. Fingerprints are cut i
 segments; if two differ in few bits, they differ in at most half as many within one of the
 segments. So each fingerprint is filed under its own segment values and under those in a
 small Hamming ball around them, and only fingerprints filed together are compared in full.
+Places that too many fingerprints share are split by parts of the other segment.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -80,7 +81,7 @@ def _tree(members: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.n
 
 def _links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links within each run of equal keys that holds a fingerprint with exactly this key."""
-    segment = np.where(keys >> 32, prints >> np.uint64(32), prints & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    segment = np.where(keys >> 32 & 1, prints >> np.uint64(32), prints & np.uint64(0xFFFFFFFF)).astype(np.int64)
     starts = np.flatnonzero(np.diff(keys, prepend=-1))
     sizes = np.diff(starts, append=len(keys))
     home = np.logical_or.reduceat(segment == (keys & 0xFFFFFFFF), starts)
@@ -92,19 +93,38 @@ def _links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndar
     return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
 
 
-def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
+def _parts(key: Column, max_bits: int) -> Column:
+    """``key`` joined with each of max_bits + 1 parts of the fingerprint's other segment.
+
+    Fingerprints that differ in at most ``max_bits`` bits have at least one of the parts in common.
+    """
+    other = F.when(F.shiftright(key, 32) == 0, F.shiftrightunsigned("fingerprint", 32)).otherwise(
+        F.col("fingerprint").bitwiseAND(F.lit(0xFFFFFFFF))
+    )
+    n = min(max(max_bits + 1, 2), 32)
+    edges = [32 * i // n for i in range(n + 1)]
+    values = [
+        F.shiftrightunsigned(other, low).bitwiseAND(F.lit((1 << high - low) - 1)) for low, high in zip(edges, edges[1:])
+    ]
+    # Bits of the result: 33 for the key, 16 for the part's value and those above for its number.
+    return F.array(*[key + F.shiftleft(v + F.lit(i + 1 << 16), 33) for i, v in enumerate(values)])
+
+
+def near_links(distinct: DataFrame, max_bits: int, crowd: int = 4000) -> DataFrame:
     """Links a, b that connect all fingerprints which a chain of steps of at most ``max_bits``
     bits connects. distinct: a column ``fingerprint`` without repeats.
 
     A pair whose segments differ is filed together twice, so only the fingerprint with the
-    higher differing bit set visits the other's place.
+    higher differing bit set visits the other's place. If more than ``crowd`` fingerprints have
+    the same segment, the places that they are filed under are split.
     """
     flips = F.explode(F.array(*[F.lit(x) for x in _ball(max_bits // 2)]))
     low = F.col("fingerprint").bitwiseAND(F.lit(0xFFFFFFFF))
     high = F.shiftrightunsigned("fingerprint", 32)
+    segments = distinct.select("fingerprint", F.explode(F.array(low, high.bitwiseOR(F.lit(1 << 32)))).alias("segment"))
+    crowded = stored(segments.groupBy("segment").count().where(F.col("count") > crowd).select("segment"), "crowded")
     filed = (
-        distinct.select("fingerprint", F.explode(F.array(low, high.bitwiseOR(F.lit(1 << 32)))).alias("segment"))
-        .select("fingerprint", "segment", flips.alias("flip"))
+        segments.select("fingerprint", "segment", flips.alias("flip"))
         .where("flip = 0 or (segment & cast(pow(2, floor(log2(flip))) as bigint)) <> 0")
         .select(F.col("segment").bitwiseXOR(F.col("flip")).alias("key"), "fingerprint")
     )
@@ -128,6 +148,12 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
         keys, prints = (np.concatenate(x) for x in zip((keys, prints), *waiting))
         yield rows(keys, prints)
 
+    if not crowded.isEmpty():
+        around = crowded.select("segment", flips.alias("flip"))
+        places = around.select(F.col("segment").bitwiseXOR(F.col("flip")).alias("place")).distinct()
+        filed = filed.join(places, F.col("key") == F.col("place"), "left")
+        key = F.when(F.col("place").isNull(), F.array("key")).otherwise(_parts(F.col("key"), max_bits))
+        filed = filed.select(F.explode(key).alias("key"), "fingerprint")
     together = filed.repartition("key").sortWithinPartitions("key")
     return together.mapInArrow(link, "a long, b long")
 

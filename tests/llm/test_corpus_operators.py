@@ -82,12 +82,15 @@ def test_components_of_a_long_path(spark):
     assert {r["node"]: r["root"] for r in roots} == {i: 0 for i in range(1, 61)} | {101: 100}
 
 
-def test_near_links_connect_what_brute_force_connects(spark):
+@pytest.mark.parametrize("crowd", [4000, 20])
+def test_near_links_connect_what_brute_force_connects(spark, crowd):
+    """With a low limit, the places of the segments that many fingerprints share are split."""
     rng = random.Random(3)
     centres = [rng.getrandbits(64) for _ in range(30)]
+    centres += [centres[0] ^ rng.getrandbits(32) for _ in range(10)] + [centres[0] ^ rng.getrandbits(32) << 32 for _ in range(10)]
     prints = {c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 4))) for c in centres for _ in range(12)}
     signed = [(int(np.uint64(p).astype(np.int64)),) for p in prints]
-    roots = connected_components(near_links(spark.createDataFrame(signed, "fingerprint long"), 3)).collect()
+    roots = connected_components(near_links(spark.createDataFrame(signed, "fingerprint long"), 3, crowd)).collect()
     found = {r["node"]: r["root"] for r in roots}
     left, expected = {p for p, in signed}, set()
     while left:
