@@ -20,7 +20,7 @@ from menulytics.llm.suffix_matches import benchmark_matches
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents whose text is in one of the languages learned from the labels, or if no
-    text has a label, those with a letter."""
+    text has a label, those with a letter. Null texts and texts without a letter go."""
     models = fit_language_model(docs)
     if not models:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -30,26 +30,27 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group whose fingerprints of three-word shingles differ in at
-    most three bits."""
+    most three bits. Null texts and texts without words are one group."""
     return without_near_duplicates(docs, shingle_words=3, max_bits=3)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the documents that share no ten words in a row with a benchmark item."""
+    """Keep the documents that share no ten words in a row with a benchmark item, such as null and
+    empty texts. An item of fewer words counts as a whole."""
     items = spark.read.parquet(f"{root}/benchmark.parquet")
     found = benchmark_matches(docs, items, keep=docs.columns, window=10)
     return found.where(F.size("matches") == 0).select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace e-mail and IP addresses, card and phone numbers by their kind."""
+    """Replace e-mail and IP addresses, card and phone numbers by their kind. Null texts stay null."""
     text = F.col("text")
     docs = docs.withColumn("text", redact(text, find_personal_data(text, fit_span_model(docs))["spans"]))
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Turn every document's text into token ids."""
+    """Turn every document's text into token ids. Null and empty texts have none."""
     encoded = encode_pieces(docs, piece_codec(), keep=["doc_id", "lang", "source"])
     return encoded.select("row.*", F.size("pieces").alias("n_pieces"), "pieces", "round_trip")
 
