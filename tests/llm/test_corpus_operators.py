@@ -82,6 +82,20 @@ def test_components_of_a_long_path(spark):
     assert {r["node"]: r["root"] for r in roots} == {i: 0 for i in range(1, 61)} | {101: 100}
 
 
+def test_components_of_links_spread_over_many_tasks(spark):
+    """No task holds a whole component, and negative and repeated nodes occur."""
+    rng = random.Random(5)
+    links = [(rng.randint(-400, 400), rng.randint(-400, 400)) for _ in range(450)]
+    links += [(n, 1000) for n in range(1001, 1100)] + links[:20] + [(None, 3), (5, None)]
+    root = {n: n for link in links[:-2] for n in link}
+    while any(root[a] != root[b] for a, b in links[:-2]):
+        for a, b in links[:-2]:
+            root[a] = root[b] = min(root[a], root[b])
+    rows = connected_components(spark.createDataFrame(links, "a long, b long").repartition(40)).collect()
+    assert len(rows) == len({r["node"] for r in rows})
+    assert {r["node"]: r["root"] for r in rows} == {n: r for n, r in root.items() if n != r}
+
+
 @pytest.mark.parametrize("crowd", [4000, 20])
 def test_near_links_connect_what_brute_force_connects(spark, crowd):
     """With a low limit, the places of the segments that many fingerprints share are split."""
