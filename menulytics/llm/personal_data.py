@@ -236,16 +236,12 @@ def _all_signatures(spark: SparkSession) -> DataFrame:
 
 
 def fit_span_model(
-    docs: DataFrame,
-    text: str = "text",
-    id: str = "doc_id",
-    sample_docs: int = 40_000,
-    precision: float = 0.95,
-    least_support: int = 30,
+    docs: DataFrame, text: str = "text", precision: float = 0.95, least_support: int = 30
 ) -> list[int]:
     """Train the trees and return the signatures of spans to add, 64 in each number.
 
-    The examples come from about ``sample_docs`` documents, picked by a hash of the id. Three
+    The examples come from all documents. Those with the same features and label are counted as
+    one weighted row, so that the trees' input stays small however many documents there are. Three
     quarters of them train the trees; on the rest, each kind gets the lowest score above which at
     least ``precision`` of ``least_support`` or more examples are real. A kind without such a score
     gets no added spans. This happens where a corpus gives nothing to tell its loose forms from
@@ -254,29 +250,29 @@ def fit_span_model(
     """
     spark = docs.sparkSession
     words = -(-reduce(lambda a, b: a * b, FEATURES.values()) // 64)
-    rate = min(1.0, sample_docs / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64(F.col(id)), F.lit(1_000_003)) < int(rate * 1_000_003))
     examples = [_examples(kind, F.col(text)) for kind in KINDS if kind != "ip"]
-    rows = stored(sample.select(F.inline(F.concat(*examples))), "span-examples")
+    rows = docs.select(F.inline(F.concat(*examples))).groupBy(*FEATURES, "label", "part")
+    rows = stored(rows.agg(F.count("*").cast("double").alias("weight")), "span-examples")
     train = rows.where("part > 0")
     labels = train.groupBy("kind").agg(F.min("label"), F.max("label")).collect()
     mixed = [int(kind) for kind, least, most in labels if least < most]
     if not mixed:
         return [0] * words
     assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    trees = GBTClassifier(maxIter=10, maxDepth=4, maxBins=32, seed=7).fit(assemble.transform(train))
+    trees = GBTClassifier(maxIter=10, maxDepth=4, maxBins=32, seed=7, weightCol="weight").fit(assemble.transform(train))
 
     def scored(df: DataFrame) -> DataFrame:
         share = vector_to_array("probability")[1]
         return trees.transform(assemble.transform(df)).withColumn("score", F.floor(share * 100).cast("int"))
 
-    held = scored(rows.where("part = 0")).groupBy("kind", "score").agg(F.sum("label"), F.count("*")).collect()
+    hits = F.sum(F.col("label") * F.col("weight"))
+    held = scored(rows.where("part = 0")).groupBy("kind", "score").agg(hits, F.sum("weight")).collect()
     accepted = F.lit(False)
     for kind in mixed:
         right = all_ = 0
         lowest = None
-        for _, score, hits, n in sorted((r for r in held if r[0] == kind), key=lambda r: -r[1]):
-            right, all_ = right + hits, all_ + n
+        for _, score, real, n in sorted((r for r in held if r[0] == kind), key=lambda r: -r[1]):
+            right, all_ = right + real, all_ + n
             if all_ >= least_support and right >= precision * all_:
                 lowest = score
         if lowest is not None:

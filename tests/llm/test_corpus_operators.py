@@ -420,6 +420,17 @@ def test_trees_add_loose_forms_but_no_look_alikes(spark):
     assert "Please call <phone> today" in {r["redacted"] for r in rows}
 
 
+def test_trees_learn_from_every_document(spark):
+    """Made-up phone numbers in so few of many documents that only all of them together suffice."""
+    number = F.concat_ws(" ", *[F.lpad((F.col("doc_id") * k % 899 + 100).cast("string"), 3, "1") for k in (7, 31)], F.lit("4821"))
+    contact = F.when(F.col("doc_id") % 1600 == 0, F.concat(F.lit("Please call +1 "), number, F.lit(" today")))
+    other = F.when(F.col("doc_id") % 1600 == 1, F.concat(F.lit("order "), number, F.lit(" was sent")))
+    docs = spark.range(400_000).withColumnRenamed("id", "doc_id").withColumn("text", F.coalesce(contact, other, F.lit("")))
+    df = spark.createDataFrame([("Please call 555 555 0100 today",), ("order 555 555 0100 was sent",)], "text string")
+    spans = find_personal_data(F.col("text"), fit_span_model(docs))["spans"]
+    assert [[KINDS[s["kind"]] for s in r[0]] for r in df.select(spans).collect()] == [["phone"], []]
+
+
 def _plain_spans(text: str) -> list[tuple[int, int, int]]:
     """What the exact rules find, by the plain patterns."""
 
