@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 import zlib
 from functools import cache
 
@@ -161,3 +162,28 @@ def test_pieces_have_the_best_score_of_all_segmentations():
     for word, ids in zip(words, short):
         assert worth(ids) == pytest.approx(best(word))
         assert worth(codec._encode_long(word.encode())) == pytest.approx(best(word))
+
+
+@pytest.mark.parametrize("extra", [[], ["a▁b", "▁b▁"], ["a\n", "\n\n"]])
+def test_texts_are_cut_where_no_piece_is(extra):
+    """Parts of a text that are encoded by themselves give what the whole text gives."""
+    rng = random.Random(5)
+    text = sorted({*extra, "a", "b", "▁", "▁▁", "▁a", "ab", "é", "\n"})
+    pieces = [*text, *(f"<{b}>" for b in range(256))]
+    codec = PieceCodec(pieces, [-rng.uniform(1, 9) for _ in text] + [0.0] * 256, range(len(text), len(pieces)), [])
+    texts = ["".join(rng.choices("aabbé \n\x00x", k=rng.randrange(90))) for _ in range(500)]
+    whole = [list(codec._encode_long(f" {t}".replace(" ", "▁").encode())) for t in texts]
+    assert codec.encode(texts) == whole
+    assert [codec.decode(ids) for ids in whole] == texts
+
+
+def test_encoding_keeps_no_words():
+    """A worker's memory stays the same however many different words it has encoded."""
+    pieces = [*"0123456789▁", *(f"<{b}>" for b in range(256))]
+    codec = PieceCodec(pieces, [-1.0] * 11 + [0.0] * 256, range(11, len(pieces)), [])
+    codec.encode(["1"])
+    tracemalloc.start()
+    codec.encode([" ".join(map(str, range(20_000)))])
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 100_000
