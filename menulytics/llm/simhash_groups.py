@@ -163,7 +163,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, id: str, text:
     may be repeated in other groups."""
     prints = stored(fingerprints(docs, shingle_words, id, text), "fingerprints")
     first = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = connected_components(near_links(first, max_bits))
+    # Stored, as a task that also thinned out the links would need a second Python worker.
+    links = stored(near_links(first, max_bits), "near-links")
+    roots = connected_components(links)
     linked = first.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )

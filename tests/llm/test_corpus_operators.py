@@ -365,6 +365,19 @@ def test_license_texts_are_told_apart():
         assert longest.license == license and longest.coverage > 0.95
 
 
+def test_near_links_take_one_python_step_at_a_time(docs, monkeypatch):
+    """Two steps in a row would keep twice as many Python workers, each with its memory."""
+    plans = []
+
+    def noted(links):
+        plans.append(links._jdf.queryExecution().toString())
+        return connected_components(links)
+
+    monkeypatch.setattr("menulytics.llm.simhash_groups.connected_components", noted)
+    near_duplicate_groups(docs)
+    assert len(plans) == 1 and "MapInArrow" not in plans[0]
+
+
 def test_pieces_round_trip(docs):
     codec = PieceCodec.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["", "  a  b ", "▁x ▁", "日本\n\t😀 \x00", "a" * 300, "naïve café"]
